@@ -39,8 +39,12 @@ def write_extract_csv(extract: DataFrame, root: str, report_type: str, cycle_clo
 
 
 def _csv_reader(spark: SparkSession):
+    # An unquoted empty field is null and a quoted one ('""') is ''. Spark compares every
+    # field with ``nullValue`` after parsing, so that option gets a sentinel that never
+    # occurs; the parser itself maps unquoted empty fields to the sentinel.
     return (
         spark.read.option("header", True)
+        .option("nullValue", "\u0001")
         .option("mode", "PERMISSIVE")
         .option("timestampNTZFormat", TS_FORMAT)
         .option("dateFormat", DATE_FORMAT)
