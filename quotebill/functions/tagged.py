@@ -102,27 +102,50 @@ _SCALAR_TYPE = T.StructType(
 )
 
 
-def tagged_type(spec) -> T.DataType:
-    """The Spark type that ``from_json`` uses to read a tagged value of this shape."""
+def member_names(spec: MapOf) -> list[tuple[str, str]]:
+    """(JSON key, field name) pairs of a map's members.
+
+    Struct fields are looked up ignoring case, so a key that differs from an earlier
+    one only by case (the misspelling ``shallOrderflag``) gets a distinct field name.
+    """
+    seen: set[str] = set()
+    out = []
+    for key in spec.fields:
+        name = key if key.lower() not in seen else f"{key}_alt"
+        seen.add(key.lower())
+        out.append((key, name))
+    return out
+
+
+def tagged_type(spec, access: bool = False) -> T.DataType:
+    """The Spark type that ``from_json`` uses to read a tagged value of this shape.
+
+    With ``access`` the member fields carry their field names rather than JSON keys;
+    the two types line up field by field, so a cast renames them.
+    """
     if isinstance(spec, Scalar):
         return _SCALAR_TYPE
     if isinstance(spec, MapOf):
-        inner = T.StructType([T.StructField(k, tagged_type(v)) for k, v in spec.fields.items()])
+        inner = T.StructType(
+            [
+                T.StructField(name if access else key, tagged_type(spec.fields[key], access))
+                for key, name in member_names(spec)
+            ]
+        )
         # ``S`` lets a map that was sent as text be told apart from a missing one.
         return T.StructType([T.StructField("M", inner), T.StructField("S", T.StringType())])
     if isinstance(spec, ListOf):
-        return T.StructType([T.StructField("L", T.ArrayType(tagged_type(spec.element)))])
+        return T.StructType([T.StructField("L", T.ArrayType(tagged_type(spec.element, access)))])
     raise TypeError(spec)
 
 
-IMAGE_TYPE = T.StructType(
-    [T.StructField(k, tagged_type(v)) for k, v in IMAGE_SPEC.fields.items()]
-)
+IMAGE_TYPE = T.StructType([T.StructField(k, tagged_type(v)) for k, v in IMAGE_SPEC.fields.items()])
+IMAGE_ACCESS_TYPE = T.StructType([T.StructField(k, tagged_type(v, True)) for k, v in IMAGE_SPEC.fields.items()])
 
 
 def parse_image(text: Column) -> Column:
-    """Parse an image's JSON text with the generated schema (keys are case-sensitive)."""
-    return F.from_json(text, IMAGE_TYPE)
+    """Parse an image's JSON text (keys are case-sensitive) into accessible fields."""
+    return F.from_json(text, IMAGE_TYPE).cast(IMAGE_ACCESS_TYPE)
 
 
 def json_string(text: Column) -> Column:
@@ -154,11 +177,11 @@ def render_members(obj: Column, spec: MapOf, extra: dict | None = None) -> Colum
     """
     extra = extra or {}
     parts = []
-    for name, sub in spec.fields.items():
-        if name in extra:
+    for key, name in member_names(spec):
+        if key in extra:
             continue
-        rendered = render(obj[name], sub)
-        parts.append(F.when(rendered.isNotNull(), F.concat(json_string(F.lit(name)), F.lit(":"), rendered)))
+        rendered = render(obj[name], spec.fields[key])
+        parts.append(F.when(rendered.isNotNull(), F.concat(json_string(F.lit(key)), F.lit(":"), rendered)))
     for name, fragment in extra.items():
         parts.append(F.when(fragment.isNotNull(), F.concat(json_string(F.lit(name)), F.lit(":"), fragment)))
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))

@@ -43,3 +43,31 @@ def number_rows(df: DataFrame, order: Sequence[Column], partitions: int, name: s
         .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rank") + 1).cast("bigint"))
         .drop("_pid", "_rank", "_off")
     )
+
+
+def number_rows_within(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], partitions: int, name: str = "position"
+) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each group of ``keys`` following ``order``.
+
+    Like ``number_rows``, but per group: a window partitioned by the group would put a
+    very large group in one task, so rows are range-partitioned on (keys, order) and a
+    large group simply spans several partitions. Offsets come from a table with one row
+    per (partition, group) present in it.
+    """
+    key_cols = [F.col(k) for k in keys]
+    sorted_rows = (
+        df.repartitionByRange(partitions, *key_cols, *order)
+        .sortWithinPartitions(*key_cols, *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_rank", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
+        .checkpoint(eager=True)
+    )
+    spans = sorted_rows.groupBy(*keys, "_pid").agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select(*keys, "_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    return (
+        sorted_rows.join(offsets, [*keys, "_pid"])
+        .withColumn(name, (F.col("_off") + F.col("_rank") - F.col("_first") + 1).cast("bigint"))
+        .drop("_pid", "_rank", "_first", "_off")
+    )
