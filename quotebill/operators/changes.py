@@ -64,12 +64,13 @@ def _is_counter_item() -> Column:
     return _img("PK", "S") == F.concat(F.lit(C.COUNTER_PK_PREFIX), TG.text_of(_quote()["reportType"]))
 
 
-def kept_changes(changes: DataFrame) -> DataFrame:
+def kept_changes(changes: DataFrame, dedupe: bool = True) -> DataFrame:
     """First arrivals worth publishing: not REMOVE, with a payload, not a counter item.
 
-    A payload that is not a map is kept; it becomes a dead letter.
+    A payload that is not a map is kept; it becomes a dead letter. With ``dedupe`` off
+    every row is judged on its own (for consumers that de-duplicate elsewhere).
     """
-    rows = with_image(first_arrivals(changes))
+    rows = with_image(first_arrivals(changes) if dedupe else changes)
     ignored = (
         (F.col("event_name") == C.EVENT_REMOVE)
         | F.col("new_image").isNull()
@@ -101,9 +102,9 @@ def dead_letter_reason() -> Column:
     return reason.when(bad_date, F.lit("bad_firstOrderDate"))
 
 
-def classified(changes: DataFrame) -> DataFrame:
+def classified(changes: DataFrame, dedupe: bool = True) -> DataFrame:
     """Kept changes with ``reason`` (null for publishable ones)."""
-    return kept_changes(changes).withColumn("reason", dead_letter_reason())
+    return kept_changes(changes, dedupe).withColumn("reason", dead_letter_reason())
 
 
 def dead_letters(cls: DataFrame) -> DataFrame:
