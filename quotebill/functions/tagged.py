@@ -9,6 +9,7 @@ back into plain JSON text. Attributes outside the description are not carried ov
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -153,58 +154,80 @@ def json_string(text: Column) -> Column:
     return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
 
 
+def json_key(name: str) -> str:
+    """A member name as JSON key text followed by the colon."""
+    return json.dumps(name) + ":"
+
+
 def number_text(n_text: Column) -> Column:
-    """Shortest form of a decimal number: 5.0 -> 5, 5.50 -> 5.5, 007 -> 7."""
+    """Shortest form of a decimal number: 5.0 -> 5, 5.50 -> 5.5, 007 -> 7, -0.0 -> 0."""
     plain = n_text.try_cast("decimal(38,10)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.when(stripped == "-0", F.lit("0")).otherwise(stripped)
+    return F.regexp_replace(
+        F.regexp_replace(F.regexp_replace(plain, r"([.][0-9]*?)0+$", "$1"), r"[.]$", ""), r"^-0$", "0"
+    )
+
+
+# The renderer is generated as one SQL expression: a single call into the JVM instead
+# of one per node, which keeps planning fast for these wide nested values.
 
+def json_string_sql(x: str) -> str:
+    # to_json(array(x)) is ["..."]; the text between the brackets is the escaped string.
+    return f"regexp_extract(to_json(array({x})), '^.(.*).$', 1)"
 
-def render_scalar(value: Column) -> Column:
+
+def number_text_sql(x: str) -> str:
+    plain = f"cast(try_cast({x} AS decimal(38,10)) AS string)"
     return (
-        F.when(value["S"].isNotNull(), json_string(value["S"]))
-        .when(value["N"].isNotNull(), number_text(value["N"]))
-        .when(value["BOOL"].isNotNull(), F.when(value["BOOL"], F.lit("true")).otherwise(F.lit("false")))
-        .when(value["NULL"].isNotNull(), F.lit("null"))
+        f"regexp_replace(regexp_replace(regexp_replace({plain}, '([.][0-9]*?)0+$', '$1'), '[.]$', ''), "
+        f"'^-0$', '0')"
     )
 
 
-def render_members(obj: Column, spec: MapOf, extra: dict | None = None) -> Column:
-    """Render the fields of an (untagged) struct of tagged values as JSON object text.
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    ``extra`` maps a member name to a ready JSON fragment; it replaces or adds that member.
-    Absent members are left out.
-    """
+
+def render_scalar_sql(v: str) -> str:
+    return (
+        f"CASE WHEN {v}.S IS NOT NULL THEN {json_string_sql(v + '.S')} "
+        f"WHEN {v}.N IS NOT NULL THEN {number_text_sql(v + '.N')} "
+        f"WHEN {v}.BOOL IS NOT NULL THEN IF({v}.BOOL, 'true', 'false') "
+        f"WHEN {v}.`NULL` IS NOT NULL THEN 'null' END"
+    )
+
+
+def render_members_sql(obj: str, spec: MapOf, extra: dict | None = None, depth: int = 0) -> str:
+    """SQL for the JSON object text of a struct of tagged members; ``extra`` maps a
+    member name to a SQL fragment that replaces or adds it. Absent members drop out:
+    ``concat`` is null when a part is, and ``concat_ws`` skips nulls."""
     extra = extra or {}
-    parts = []
-    for key, name in member_names(spec):
-        if key in extra:
-            continue
-        rendered = render(obj[name], spec.fields[key])
-        parts.append(F.when(rendered.isNotNull(), F.concat(json_string(F.lit(key)), F.lit(":"), rendered)))
-    for name, fragment in extra.items():
-        parts.append(F.when(fragment.isNotNull(), F.concat(json_string(F.lit(name)), F.lit(":"), fragment)))
-    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
-
-
-def render(value: Column, spec) -> Column:
-    """Plain JSON text of a tagged value; null when the value is absent or wrongly tagged."""
+    parts = [
+        f"concat({_sql_str(json_key(key))}, {render_sql(f'{obj}.`{name}`', spec.fields[key], depth)})"
+        for key, name in member_names(spec)
+        if key not in extra
+    ]
+    parts += [f"concat({_sql_str(json_key(k))}, {frag})" for k, frag in extra.items()]
+    return f"concat('{{', concat_ws(',', {', '.join(parts)}), '}}')"
+
+
+def render_sql(v: str, spec, depth: int = 0) -> str:
     if isinstance(spec, Scalar):
-        return render_scalar(value)
+        return render_scalar_sql(v)
     if isinstance(spec, MapOf):
-        return F.when(value["M"].isNotNull(), render_members(value["M"], spec))
+        return f"CASE WHEN {v}.M IS NOT NULL THEN {render_members_sql(v + '.M', spec, None, depth)} END"
     if isinstance(spec, ListOf):
-        return F.when(
-            value["L"].isNotNull(),
-            F.concat(
-                F.lit("["),
-                F.array_join(F.transform(value["L"], lambda e: render(e, spec.element)), ","),
-                F.lit("]"),
-            ),
+        var = f"e{depth}"
+        return (
+            f"concat('[', array_join(transform({v}.L, {var} -> {render_sql(var, spec.element, depth + 1)}), ','), ']')"
         )
     raise TypeError(spec)
 
 
+def render(value: str, spec) -> Column:
+    """Plain JSON text of the tagged value at SQL path ``value``; null when absent."""
+    return F.expr(render_sql(value, spec))
+
+
 def text_of(value: Column) -> Column:
     """The ``S`` value of a tagged scalar (null when absent or not tagged S)."""
     return value["S"]

@@ -120,38 +120,42 @@ def dead_letters(cls: DataFrame) -> DataFrame:
         TG.text_of(_quote()["quoteID"]).alias("QuoteId"),
         F.col("new_image").alias("Input"),
         F.col("created_at").alias("sk_utc"),
-        TG.render(_img("payload"), TG.PAYLOAD).alias("Payload"),
+        TG.render(f"`{_IMG}`.payload", TG.PAYLOAD).alias("Payload"),
     )
 
 
 DEAD_LETTER_COLUMNS = ["record_id", "reason", "PK", "SK", "Status", "Event", "CorrelationID", "QuoteId", "Input"]
 
 
-def _charge(name: str) -> Column:
-    return F.coalesce(TG.number_text(_img(name, "N")), F.lit("0"))
-
-
 def event_json() -> Column:
     """The published event: the decoded payload with item keys, flag, charges and
-    correlation id added, and the payload's report type replaced by the item's."""
-    q = _quote()
-    chargeback = TG.render_members(
-        q, TG.QUOTE_FIELDS,
+    correlation id added, and the payload's report type replaced by the item's.
+
+    Built as one SQL expression from the item description (see ``functions.tagged``).
+    """
+    img = f"`{_IMG}`"
+
+    def charge(attr: str) -> str:
+        return f"coalesce({TG.number_text_sql(f'{img}.{attr}.N')}, '0')"
+
+    chargeback = TG.render_members_sql(
+        f"{img}.payload.M.{C.PAYLOAD_KEY}.M",
+        TG.QUOTE_FIELDS,
         extra={
-            "reportType": TG.json_string(_img("ReportType", "S")),
-            "currentRequestCharge": _charge("currentRequestCharge"),
-            "charge": _charge("Charge"),
-            "totalCharge": _charge("totalCharge"),
-            "costPerReport": _charge("costPerReport"),
-            "correlationID": TG.json_string(_img("CorrelationID", "S")),
+            "reportType": TG.json_string_sql(f"{img}.ReportType.S"),
+            "currentRequestCharge": charge("currentRequestCharge"),
+            "charge": charge("Charge"),
+            "totalCharge": charge("totalCharge"),
+            "costPerReport": charge("costPerReport"),
+            "correlationID": TG.json_string_sql(f"{img}.CorrelationID.S"),
         },
     )
-    flag = F.when(_img("chargeUpdatedFlag", "BOOL"), F.lit("true")).otherwise(F.lit("false"))
-    return F.concat(
-        F.lit("{"), TG.json_string(F.lit(C.PAYLOAD_KEY)), F.lit(":"), chargeback,
-        F.lit(',"PK":'), TG.json_string(_img("PK", "S")),
-        F.lit(',"SK":'), TG.json_string(_img("SK", "S")),
-        F.lit(',"chargeUpdatedFlag":'), flag, F.lit("}"),
+    key = TG.json_key(C.PAYLOAD_KEY)
+    return F.expr(
+        f"concat('{{{key}', {chargeback}, "
+        f"',\"PK\":', {TG.json_string_sql(f'{img}.PK.S')}, "
+        f"',\"SK\":', {TG.json_string_sql(f'{img}.SK.S')}, "
+        f"',\"chargeUpdatedFlag\":', IF({img}.chargeUpdatedFlag.BOOL, 'true', 'false'), '}}')"
     )
 
 
