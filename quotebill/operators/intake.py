@@ -82,7 +82,13 @@ def _reason(env: DataFrame) -> Column:
 
 
 def validated(requests: DataFrame) -> DataFrame:
-    """Envelopes with ``valid`` and the first failing check as ``reason``."""
+    """Envelopes with ``valid`` and the first failing check as ``reason``.
+
+    Accepts raw calls or calls already validated (which are returned as they are), so a
+    job can parse the bodies once, persist the result and feed it to several operators.
+    """
+    if "valid" in requests.columns:
+        return requests
     env = request_envelope(requests)
     return env.withColumn("reason", _reason(env)).withColumn("valid", F.col("reason").isNull())
 

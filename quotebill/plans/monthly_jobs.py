@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,41 +112,40 @@ def close_all_runs(spark: SparkSession, ledger: DataFrame, runs: DataFrame, out_
     if not stats["n"]:
         return spark.createDataFrame([], _ALL_RUNS_SCHEMA)
     pruned = ledger.where(F.col("ingestion_yyyymmdd").between(F.lit(stats["lo"]), F.lit(stats["hi"])))
-    txn, agg = bill_runs(pruned, good, stats["n"] <= RUNS_BROADCAST_LIMIT)
-    labelled = {
-        "transaction": txn,
-        "aggregate": agg,
-    }
-    for kind, df in labelled.items():
-        out = df.select(
-            "*",
-            F.lower(F.col("report_type")).alias("type_label"),
-            F.col("cycle_close_yyyymm").alias("ingestion_yyyymm"),
-            F.concat_ws("_", F.col("start_date"), F.col("end_date")).alias("run_label"),
-        ).drop("report_type")
+    txn, _ = bill_runs(pruned, good, stats["n"] <= RUNS_BROADCAST_LIMIT)
+    labels = [
+        F.lower(F.col("report_type")).alias("type_label"),
+        F.col("cycle_close_yyyymm").alias("ingestion_yyyymm"),
+        F.concat_ws("_", F.col("start_date"), F.col("end_date")).alias("run_label"),
+    ]
+    part_cols = ["type_label", "ingestion_yyyymm", "run_label"]
+    # The per-quote rows feed three outputs; they are computed once.
+    txn = txn.persist(StorageLevel.MEMORY_AND_DISK)
+    keys = ["report_type", "start_date", "end_date", "order_yyyymm", "cycle_close_yyyymm"]
+    agg = B.aggregate_report(txn, C.DEFAULT_THRESHOLD, keys=keys)
+    for kind, df in (("transaction", txn), ("aggregate", agg)):
         (
-            out.write.mode("overwrite")
+            df.select("*", *labels).drop("report_type")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("type_label", "ingestion_yyyymm", "run_label")
+            .partitionBy(*part_cols)
             .parquet(os.path.join(out_root, kind))
         )
+    produced = {tuple(r) for r in txn.select(*labels).distinct().collect()}
+    txn.unpersist()
+    run_keys = good.select(*labels)
     written = spark.read.parquet(os.path.join(out_root, "aggregate"))
-    run_keys = good.select(
-        F.lower("report_type").alias("type_label"),
-        F.col("cycle_close_yyyymm").alias("ingestion_yyyymm"),
-        F.concat_ws("_", "start_date", "end_date").alias("run_label"),
-    )
-    # Clear partitions of runs that produced nothing this time (the run list is small).
-    present = {tuple(r) for r in written.join(run_keys, ["type_label", "ingestion_yyyymm", "run_label"], "left_semi")
-               .select("type_label", "ingestion_yyyymm", "run_label").distinct().collect()}
-    produced = {tuple(r) for r in agg.select(F.lower("report_type"), "cycle_close_yyyymm",
-                                             F.concat_ws("_", "start_date", "end_date")).distinct().collect()}
+    # Partitions of requested runs that found no rows this time still hold an earlier
+    # result; they are overwritten with an empty report (the run list is small).
+    present = {tuple(r) for r in written.select(*part_cols).distinct()
+               .join(run_keys, part_cols, "left_semi").collect()}
     for label, month, run_label in present - produced:
-        for kind, schema in (("transaction", None), ("aggregate", None)):
-            path = os.path.join(out_root, kind, f"type_label={label}", f"ingestion_yyyymm={month}", f"run_label={run_label}")
+        for kind in ("transaction", "aggregate"):
+            path = os.path.join(out_root, kind, f"type_label={label}", f"ingestion_yyyymm={month}",
+                                f"run_label={run_label}")
             spark.createDataFrame([], AGGREGATE_FULL_SCHEMA).write.mode("overwrite").parquet(path)
     written = spark.read.parquet(os.path.join(out_root, "aggregate"))
-    written = written.join(F.broadcast(run_keys), ["type_label", "ingestion_yyyymm", "run_label"], "left_semi")
+    written = written.join(F.broadcast(run_keys), part_cols, "left_semi")
     written = written.withColumn("report_type", F.upper(F.col("type_label")))
     return written.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in _ALL_RUNS_SCHEMA.fields])
 
