@@ -187,7 +187,7 @@ def quote_upsert(flat: DataFrame) -> DataFrame:
 def quote_lookup(routed: DataFrame) -> DataFrame:
     """Answer each get with the last save of its quote and type at or before it.
 
-    An as-of join (Spark has none built in), bucketed by day so that a very busy key
+    An as-of join (Spark has none built in), bucketed by hour so that a very busy key
     does not end up in one window.
     """
     saves = routed.where(F.col("kind") == "save")
@@ -200,7 +200,7 @@ def quote_lookup(routed: DataFrame) -> DataFrame:
     gets = routed.where(F.col("kind") == "get").select("request_id", "quoteID", "reportType", "received_at")
     answered = last_at_or_before(
         gets, facts, "request_id", ["quoteID", "reportType"], "received_at", "received_at", ["request_id"],
-        "_save", F.to_date, "_answer",
+        "_save", lambda c: F.date_trunc("hour", c), "_answer",
     )
     return answered.select(
         "request_id", "quoteID", "reportType", F.col("_answer").isNotNull().alias("found"),

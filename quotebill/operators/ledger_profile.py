@@ -137,9 +137,9 @@ def running_sum_bucketed(df: DataFrame, keys: list[str], bucket: Column, order:
 def charge_accrual(ledger: DataFrame) -> DataFrame:
     """Request, running per-quote and running per-agency-month charges along the history.
 
-    Exact repeats count once. The per-quote running sum is a window per quote. The
-    per-agency-month running sum is bucketed by hour so that a very large agency is
-    spread over many tasks instead of one window per agency and month.
+    Exact repeats count once. Both running sums are bucketed (per quote by day, per
+    agency-month by hour), so a very large quote or agency is spread over many tasks
+    instead of one window per group.
     """
     rows = (
         ledger.where(F.col("quoteID").isNotNull() & F.col("currenttimestamp").isNotNull())
@@ -152,8 +152,10 @@ def charge_accrual(ledger: DataFrame) -> DataFrame:
         .withColumn("_agency", F.coalesce(F.col("producerCode"), F.lit("")))
         .withColumn("_month", yyyymm(F.col("currenttimestamp")))
     )
-    w_quote = Window.partitionBy("quoteID").orderBy(*_accrual_order(False)).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_quote_total", F.sum("_charge").over(w_quote))
+    rows = running_sum_bucketed(
+        rows, ["quoteID"], F.date_trunc("day", F.col("currenttimestamp")),
+        _accrual_order(False), "_charge", "_quote_total",
+    )
     rows = running_sum_bucketed(
         rows, ["_agency", "_month"], F.date_trunc("hour", F.col("currenttimestamp")),
         _accrual_order(True), "_charge", "_agency_total",
