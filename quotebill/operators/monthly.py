@@ -172,3 +172,37 @@ def expense_lines(txn: DataFrame, threshold=C.DEFAULT_THRESHOLD) -> DataFrame:
         F.concat(F.col("bind_ratio").cast("string"), F.lit("%")).alias("bindRatio"),
     )
     return quote_lines.unionByName(totals)
+
+
+def stale_price_quotes(txn: DataFrame, rates: DataFrame) -> DataFrame:
+    """Quotes of a run billed at a price other than the rate card's for their state and type.
+
+    The ledger carries the price of each request; an older price can survive on the
+    latest row. Each quote's price is compared with the card (state and type matched
+    after trimming and upper-casing); ``price_gap`` is the card price minus the billed
+    price and ``amount_gap`` that gap times the quote's drivers, exact to cents. Quotes
+    whose state and type have no card price are listed with a null card price. The card
+    holds one row per state and type, so it is broadcast after a size check.
+    """
+    from .intake import rate_card_keys
+    from .joins import broadcast_if_small
+
+    card = broadcast_if_small(
+        rate_card_keys(rates).select(
+            F.upper(F.trim(F.col("BaseState"))).alias("_state"),
+            F.upper(F.trim(F.col("ReportType"))).alias("_type"),
+            F.col("_rate").alias("card_price"),
+        ).groupBy("_state", "_type").agg(F.max("card_price").alias("card_price"))
+    )
+    keyed = txn.where(F.col("quoteId") != "").select(
+        "*", F.upper(F.trim(F.col("baseState"))).alias("_qs"), F.upper(F.trim(F.col("reportType"))).alias("_qt")
+    )
+    joined = keyed.join(card, (keyed["_qs"] == card["_state"]) & (keyed["_qt"] == card["_type"]), "left")
+    gap = F.col("card_price").cast("decimal(18,4)") - money(F.col("costPerReport"))
+    return joined.where(F.col("card_price").isNull() | (gap != 0)).select(
+        "quoteId", "producerCode", "baseState", "reportType", "waived", "orderedDriversForCurrReq",
+        F.col("costPerReport").alias("billed_price"),
+        F.col("card_price").cast("double").alias("card_price"),
+        gap.cast("double").alias("price_gap"),
+        cents(gap * F.col("orderedDriversForCurrReq")).alias("amount_gap"),
+    )

@@ -283,3 +283,9 @@ def report_parquet_scan(spark: SparkSession, root: str) -> DataFrame:
 
     return P.read_report_partition(spark, out, "aggregate", DEFAULT_RUN.report_type, DEFAULT_RUN.close_yyyymm,
                                    AGGREGATE_REPORT_SCHEMA)
+
+
+def stale_price_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes of the run billed at a price other than the current rate card's."""
+    txn = B.transaction_report(B.monthly_extract(read_table(spark, root, "quote_ledger"), DEFAULT_RUN))
+    return M.stale_price_quotes(txn, read_table(spark, root, "rate_card"))
