@@ -179,3 +179,8 @@ def lenient_numeric(spark: SparkSession, root: str) -> DataFrame:
         lenient_int(F.col("drivers_text")).alias("drivers"),
         lenient_double(F.col("cost_text")).alias("cost"),
     )
+
+
+def monthly_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The run's extract: all ledger columns of the rows the run bills."""
+    return _extract(spark, root)
