@@ -21,8 +21,15 @@ _IMG = "_img"
 
 
 def with_image(changes: DataFrame) -> DataFrame:
-    """Parse ``new_image`` once into the tagged struct ``_img``."""
-    return changes.withColumn(_IMG, TG.parse_image(F.col("new_image")))
+    """Parse ``new_image`` once into the tagged struct ``_img``.
+
+    The parse is produced by a generator (``inline`` of a one-element array): the
+    optimizer inlines a plain projection into every filter and expression that reads
+    it, which would parse each image once per reference; it does not move expressions
+    through a generator, so each image is parsed exactly once.
+    """
+    parsed = F.array(F.struct(TG.parse_image(F.col("new_image")).alias(_IMG)))
+    return changes.select("*", F.inline(parsed))
 
 
 def _img(*path: str) -> Column:

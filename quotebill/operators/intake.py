@@ -39,6 +39,17 @@ _DRIVER_SCHEMA = (
 )
 
 
+def _once(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    They are produced by a generator (``inline`` of a one-element array): the optimizer
+    copies a plain projection into every filter and expression that reads it, which
+    would parse each body again per reference, but it does not move expressions
+    through a generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def request_envelope(requests: DataFrame) -> DataFrame:
     """Route, body, correlation id and the two quote keys of each call.
 
@@ -48,23 +59,22 @@ def request_envelope(requests: DataFrame) -> DataFrame:
     """
     is_get = F.col("resource") == F.lit(C.GET_ROUTE)
     body = F.col("body")
-    payload_text = F.get_json_object(body, _PAYLOAD_PATH)
-    target = F.when(is_get, body).otherwise(payload_text)
-    target_keys = F.json_object_keys(target)
-    top_keys = F.json_object_keys(body)
-    parsed = F.from_json(target, "quoteID string, reportType string")
-    ok = top_keys.isNotNull() & target_keys.isNotNull()
-    return requests.select(
+    step1 = _once(requests, _top_keys=F.json_object_keys(body), _payload_text=F.get_json_object(body, _PAYLOAD_PATH))
+    target = F.when(is_get, body).otherwise(F.col("_payload_text"))
+    step2 = _once(
+        step1,
+        _payload_keys=F.json_object_keys(F.col("_payload_text")),
+        _keys=F.from_json(target, "quoteID string, reportType string"),
+    )
+    target_keys = F.when(is_get, F.col("_top_keys")).otherwise(F.col("_payload_keys"))
+    ok = F.col("_top_keys").isNotNull() & target_keys.isNotNull()
+    return step2.select(
         "request_id", "resource", F.lit(C.REQUEST_SOURCE).alias("source"), "body",
         F.coalesce(F.try_element_at(F.col("headers"), F.lit(C.CORRELATION_HEADER)), F.col("request_id")).alias(
             "correlation_id"),
-        F.when(ok, parsed["quoteID"]).alias("quoteID"),
-        F.when(ok, parsed["reportType"]).alias("reportType"),
-        "received_at",
-        "headers",
-        top_keys.alias("_top_keys"),
-        payload_text.alias("_payload_text"),
-        F.json_object_keys(payload_text).alias("_payload_keys"),
+        F.when(ok, F.col("_keys.quoteID")).alias("quoteID"),
+        F.when(ok, F.col("_keys.reportType")).alias("reportType"),
+        "received_at", "headers", "_top_keys", "_payload_text", "_payload_keys",
     )
 
 
@@ -119,12 +129,16 @@ def save_flatten(requests: DataFrame) -> DataFrame:
     The misspellings ``totalDriver`` and ``shallOrderflag`` are read when the proper
     key is absent; booleans are JSON booleans or 'true'/'false' in any case.
     """
-    saves = validated(requests).where(F.col("valid") & (F.col("resource") == F.lit(C.SAVE_ROUTE)))
-    p = F.from_json(F.col("_payload_text"), _PAYLOAD_TEXT_SCHEMA)
+    saves = _once(
+        validated(requests).where(F.col("valid") & (F.col("resource") == F.lit(C.SAVE_ROUTE))),
+        _p=F.from_json(F.col("_payload_text"), _PAYLOAD_TEXT_SCHEMA),
+        _misspelt=F.from_json(F.col("_payload_text"), _MISSPELT_SCHEMA),
+    )
+    p = F.col("_p")
     keys = F.col("_payload_keys")
     drivers = F.when(F.array_contains(keys, "totalDrivers"), p["totalDrivers"]).otherwise(p["totalDriver"])
-    misspelt = F.from_json(F.col("_payload_text"), _MISSPELT_SCHEMA)
-    flag = F.when(F.array_contains(keys, "shallOrderFlag"), p["shallOrderFlag"]).otherwise(misspelt.getField("shallOrderflag"))
+    flag = F.when(F.array_contains(keys, "shallOrderFlag"), p["shallOrderFlag"]).otherwise(
+        F.col("_misspelt").getField("shallOrderflag"))
     return saves.select(
         "request_id",
         *[p[k].alias(k) for k in SAVE_TEXT_FIELDS[:10]],

@@ -179,10 +179,11 @@ def report_order(spark: SparkSession, root: str) -> DataFrame:
     """Export order of the run's reports: quotes by timestamp (nulls last), agencies by code."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     extract = B.monthly_extract(read_table(spark, root, "quote_ledger"), DEFAULT_RUN)
-    txn = B.transaction_report(extract, extra_latest=["currenttimestamp"])
+    txn = B.transaction_report(extract, extra_latest=["currenttimestamp"]).persist(StorageLevel.MEMORY_AND_DISK)
     ts = F.col("currenttimestamp")
     quotes = number_rows(txn.select("quoteId", "currenttimestamp"), [ts.isNull(), ts, F.col("quoteId")], parts)
     agencies = number_rows(B.aggregate_report(txn).select("producerCode"), [F.col("producerCode")], parts)
+    txn.unpersist()
     return quotes.select(F.lit("transaction").alias("kind"), "position", F.col("quoteId").alias("id")).unionByName(
         agencies.select(F.lit("aggregate").alias("kind"), "position", F.col("producerCode").alias("id"))
     )
