@@ -80,11 +80,25 @@ def counter_events(stream: DataFrame) -> DataFrame:
     )
 
 
+def _months_filter(months) -> F.Column:
+    """Partition filter for the given (type, year, month) triples."""
+    cond = F.lit(False)
+    for rtype, year, month in months:
+        cond = cond | ((F.col("reportType") == rtype) & (F.col("order_year") == year) & (F.col("order_month") == month))
+    return cond
+
+
 def apply_deltas(spark: SparkSession, out_root: str):
+    """Write the new values of the groups a batch touched.
+
+    Counter rows are partitioned by type and order month, then by batch, so a batch
+    reads earlier values only from the months it touched (a short list, collected).
+    """
     def handle(deltas: DataFrame, batch_id: int) -> None:
-        touched = deltas.groupBy(*GROUP).agg(F.sum("d_orders").alias("d_o"), F.sum("d_binds").alias("d_b"))
+        touched = deltas.groupBy(*GROUP).agg(F.sum("d_orders").alias("d_o"), F.sum("d_binds").alias("d_b")).persist()
+        months = [tuple(r) for r in touched.select("reportType", "order_year", "order_month").distinct().collect()]
         earlier = read_or_empty(spark, folder(out_root, "counters"), _COUNTS_SCHEMA).where(
-            F.col("batch") < batch_name(batch_id))
+            (F.col("batch") < batch_name(batch_id)) & _months_filter(months))
         latest = earlier.join(touched.select(*GROUP), GROUP, "left_semi").withColumn(
             "_r", F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.col("batch").desc()))
         ).where(F.col("_r") == 1)
@@ -93,7 +107,11 @@ def apply_deltas(spark: SparkSession, out_root: str):
             (F.coalesce(F.col("OrderCounter"), F.lit(0)) + F.col("d_o")).cast("long").alias("OrderCounter"),
             (F.coalesce(F.col("BindCounter"), F.lit(0)) + F.col("d_b")).cast("long").alias("BindCounter"),
         )
-        new.write.mode("overwrite").parquet(folder(out_root, "counters", f"batch={batch_name(batch_id)}"))
+        (new.withColumn("batch", F.lit(batch_name(batch_id)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("reportType", "order_year", "order_month", "batch")
+         .parquet(folder(out_root, "counters")))
+        touched.unpersist()
 
     return handle
 
