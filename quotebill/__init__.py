@@ -13,4 +13,4 @@ too few quotes into policies. This package holds the jobs that do that work:
 * ``streaming`` -- Structured Streaming forms of the change feed and intake jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -69,7 +69,7 @@ def close_month(spark: SparkSession, ledger: DataFrame, run: R.Run, out_root: st
 
 def monthly_close(spark: SparkSession, root: str) -> DataFrame:
     """The full monthly billing of one run, filed under its cycle-close month."""
-    out = shared_dir(spark, "quotebill", "monthly_close")
+    out = shared_dir(spark, "monthly_close")
     result, _ = close_month(spark, read_table(spark, root, "quote_ledger"), DEFAULT_RUN, out)
     return result
 
@@ -164,7 +164,7 @@ _ALL_RUNS_SCHEMA = T.StructType(
 
 def monthly_close_all_runs(spark: SparkSession, root: str) -> DataFrame:
     """Every valid requested billing run at once, rejected runs set aside."""
-    out = shared_dir(spark, "quotebill", "monthly_close_all_runs")
+    out = shared_dir(spark, "monthly_close_all_runs")
     return close_all_runs(spark, read_table(spark, root, "quote_ledger"), read_table(spark, root, "report_runs"), out)
 
 
@@ -226,7 +226,7 @@ def expense_report(spark: SparkSession, root: str) -> DataFrame:
     run = DEFAULT_RUN
     txn = B.transaction_report(B.monthly_extract(read_table(spark, root, "quote_ledger"), run))
     lines = M.expense_lines(txn, run.threshold)
-    out = shared_dir(spark, "quotebill", "expense_report", f"report_type={run.report_type.lower()}",
+    out = shared_dir(spark, "expense_report", f"report_type={run.report_type.lower()}",
                      f"cycle={run.close_yyyymm}")
     lines.write.mode("overwrite").option("header", True).partitionBy("producerCode").csv(out)
     return spark.read.option("header", True).schema(
@@ -238,7 +238,7 @@ def expense_report(spark: SparkSession, root: str) -> DataFrame:
 def extract_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the run's extract as CSV, replacing the earlier export of that type and cycle."""
     run = DEFAULT_RUN
-    out = shared_dir(spark, "quotebill", "extract_csv_export")
+    out = shared_dir(spark, "extract_csv_export")
     n = X.write_extract_csv(B.monthly_extract(read_table(spark, root, "quote_ledger"), run), out,
                             run.report_type, run.close_yyyymm)
     return spark.createDataFrame(
@@ -250,7 +250,7 @@ def extract_csv_export(spark: SparkSession, root: str) -> DataFrame:
 def extract_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Export the run's extract and read it back typed."""
     run = DEFAULT_RUN
-    out = shared_dir(spark, "quotebill", "extract_csv_scan")
+    out = shared_dir(spark, "extract_csv_scan")
     X.write_extract_csv(B.monthly_extract(read_table(spark, root, "quote_ledger"), run), out,
                         run.report_type, run.close_yyyymm)
     back = X.read_extract_csv(spark, X.extract_csv_path(out, run.report_type, run.close_yyyymm), typed=True)
@@ -261,7 +261,7 @@ def extract_csv_scan(spark: SparkSession, root: str) -> DataFrame:
 def report_parquet_write(spark: SparkSession, root: str) -> DataFrame:
     """Write the run's transaction and aggregate reports; returns rows written per kind."""
     run = DEFAULT_RUN
-    out = shared_dir(spark, "quotebill", "report_parquet_write")
+    out = shared_dir(spark, "report_parquet_write")
     txn = B.transaction_report(B.monthly_extract(read_table(spark, root, "quote_ledger"), run))
     n_txn = P.write_report_partition(txn, out, "transaction", run.report_type, run.close_yyyymm)
     agg = B.aggregate_report(txn, run.threshold)
@@ -275,7 +275,7 @@ def report_parquet_write(spark: SparkSession, root: str) -> DataFrame:
 
 def report_parquet_scan(spark: SparkSession, root: str) -> DataFrame:
     """Write the reports of the run and of its CLUE twin, then read one cycle back."""
-    out = shared_dir(spark, "quotebill", "report_parquet_scan")
+    out = shared_dir(spark, "report_parquet_scan")
     ledger = read_table(spark, root, "quote_ledger")
     for run in (DEFAULT_RUN, R.make_run("CLUE", DEFAULT_RUN.start_date, DEFAULT_RUN.end_date)):
         agg = B.aggregate_report(B.transaction_report(B.monthly_extract(ledger, run)), run.threshold)

@@ -8,6 +8,7 @@ adds nothing.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,10 @@ def _files(root: str, table: str) -> str:
 
 
 def _out(spark: SparkSession, job: str, root: str) -> str:
-    # One output folder per input folder, so that the checkpoint matches its source.
-    tag = os.path.basename(os.path.normpath(root)) or "data"
-    return shared_dir(spark, "quotebill", job, tag)
+    # One output folder per input folder, so that a checkpoint always matches its source.
+    path = os.path.normpath(os.path.abspath(root))
+    tag = f"{os.path.basename(path) or 'data'}-{hashlib.sha1(path.encode()).hexdigest()[:10]}"
+    return shared_dir(spark, job, tag)
 
 
 def change_feed_stream(spark: SparkSession, root: str) -> DataFrame:

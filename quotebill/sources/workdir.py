@@ -33,5 +33,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the shared root, e.g. ``shared_dir(spark, "quotebill", "reports")``."""
-    return os.path.join(shared_root(spark), *parts)
+    """A folder for a job's outputs under the shared root, e.g. ``shared_dir(spark, "monthly_close")``.
+
+    The folder names the package version: stream checkpoints and batch folders written
+    by one version are never resumed by another whose layout may differ.
+    """
+    from .. import __version__
+
+    return os.path.join(shared_root(spark), f"quotebill-{__version__}", *parts)
