@@ -10,7 +10,6 @@ replayed batch sees the same history and writes the same output.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -7,8 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from quotebill.operators import changes as CH
-from quotebill.plans import change_jobs, intake_jobs, reference_sql
+from quotebill.plans import change_jobs, reference_sql
 from quotebill.sources.tables import read_table
 from quotebill.streaming.change_feed import run_change_publisher, run_ledger_landing
 from quotebill.streaming.counters import run_bind_counters
