@@ -38,8 +38,11 @@ def new_first_arrivals(spark: SparkSession, batch: DataFrame, state_root: str, b
 
 
 def _remember(fresh: DataFrame, state_root: str, batch_id: int) -> None:
-    (fresh.select("record_id").sortWithinPartitions("record_id").write.mode("overwrite")
-     .parquet(folder(state_root, "seen", f"batch={batch_name(batch_id)}")))
+    """Store the ids a batch consumed, range-partitioned and sorted, so that every file
+    covers a narrow id range and later range lookups skip most files and row groups."""
+    parts = int(fresh.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (fresh.select("record_id").repartitionByRange(parts, "record_id").sortWithinPartitions("record_id")
+     .write.mode("overwrite").parquet(folder(state_root, "seen", f"batch={batch_name(batch_id)}")))
 
 
 def publisher_batch(spark: SparkSession, out_root: str):
