@@ -221,18 +221,20 @@ def producer_state_rollup(spark: SparkSession, root: str) -> DataFrame:
 def expense_report(spark: SparkSession, root: str) -> DataFrame:
     """The agency billing spreadsheet of the run: quote lines and agency totals.
 
-    Written as one CSV sheet per agency under the close month; returns the lines.
+    Written as one CSV sheet per agency under the close month; returns the lines read
+    back. Sheets are named ``agency-<code>``: a folder named by an empty agency code
+    would read back as null, and the code itself stays a column of the sheet.
     """
     run = DEFAULT_RUN
     txn = B.transaction_report(B.monthly_extract(read_table(spark, root, "quote_ledger"), run))
     lines = M.expense_lines(txn, run.threshold)
-    out = shared_dir(spark, "expense_report", f"report_type={run.report_type.lower()}",
-                     f"cycle={run.close_yyyymm}")
-    lines.write.mode("overwrite").option("header", True).partitionBy("producerCode").csv(out)
-    return spark.read.option("header", True).schema(
-        T.StructType([f for f in lines.schema.fields if f.name != "producerCode"]
-                     + [T.StructField("producerCode", T.StringType())])
-    ).csv(out).select(*lines.columns)
+    out = shared_dir(spark, "expense_report", f"report_type={run.report_type.lower()}", f"cycle={run.close_yyyymm}")
+    (lines.withColumn("sheet", F.concat(F.lit("agency-"), F.col("producerCode")))
+     .write.mode("overwrite").option("header", True).option("timestampNTZFormat", X.TS_FORMAT)
+     .partitionBy("sheet").csv(out))
+    schema = T.StructType(lines.schema.fields + [T.StructField("sheet", T.StringType())])
+    return (X.csv_reader(spark).option("timestampNTZFormat", X.TS_FORMAT).schema(schema).csv(out)
+            .select(*lines.columns))
 
 
 def extract_csv_export(spark: SparkSession, root: str) -> DataFrame:

@@ -38,7 +38,7 @@ def write_extract_csv(extract: DataFrame, root: str, report_type: str, cycle_clo
     return int(obs.get.get("rows", 0))
 
 
-def _csv_reader(spark: SparkSession):
+def csv_reader(spark: SparkSession):
     # An unquoted empty field is null and a quoted one ('""') is ''. Spark compares every
     # field with ``nullValue`` after parsing, so that option gets a sentinel that never
     # occurs; the parser itself maps unquoted empty fields to the sentinel.
@@ -59,7 +59,7 @@ def read_extract_csv(spark: SparkSession, path: str, typed: bool = True) -> Data
     Either way an empty field is null.
     """
     text_schema = T.StructType([T.StructField(f.name.lower(), T.StringType()) for f in LEDGER_SCHEMA.fields])
-    raw = _csv_reader(spark).schema(text_schema).csv(path)
+    raw = csv_reader(spark).schema(text_schema).csv(path)
     if not typed:
         return raw
     out = []
