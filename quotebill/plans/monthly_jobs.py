@@ -123,9 +123,12 @@ def close_all_runs(spark: SparkSession, ledger: DataFrame, runs: DataFrame, out_
     txn = txn.persist(StorageLevel.MEMORY_AND_DISK)
     keys = ["report_type", "start_date", "end_date", "order_yyyymm", "cycle_close_yyyymm"]
     agg = B.aggregate_report(txn, C.DEFAULT_THRESHOLD, keys=keys)
+    data_schemas = {}
     for kind, df in (("transaction", txn), ("aggregate", agg)):
+        out = df.select("*", *labels).drop("report_type")
+        data_schemas[kind] = T.StructType([f for f in out.schema.fields if f.name not in part_cols])
         (
-            df.select("*", *labels).drop("report_type")
+            out
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*part_cols)
@@ -134,22 +137,35 @@ def close_all_runs(spark: SparkSession, ledger: DataFrame, runs: DataFrame, out_
     produced = {tuple(r) for r in txn.select(*labels).distinct().collect()}
     txn.unpersist()
     run_keys = good.select(*labels)
-    written = spark.read.parquet(os.path.join(out_root, "aggregate"))
+    requested = {tuple(r) for r in run_keys.collect()}
+    agg_schema = T.StructType(data_schemas["aggregate"].fields + [
+        T.StructField("type_label", T.StringType()), T.StructField("ingestion_yyyymm", T.IntegerType()),
+        T.StructField("run_label", T.StringType())])
+    written = spark.read.schema(agg_schema).parquet(os.path.join(out_root, "aggregate"))
     # Partitions of requested runs that found no rows this time still hold an earlier
-    # result; they are overwritten with an empty report (the run list is small).
-    present = {tuple(r) for r in written.select(*part_cols).distinct()
-               .join(run_keys, part_cols, "left_semi").collect()}
+    # result; they are overwritten with an empty report (the run list is small). The
+    # partitions present are read from the file listing, not by scanning the files.
+    present = {key for key in map(_partition_of, written.inputFiles()) if key in requested}
     for label, month, run_label in present - produced:
         for kind in ("transaction", "aggregate"):
             path = os.path.join(out_root, kind, f"type_label={label}", f"ingestion_yyyymm={month}",
                                 f"run_label={run_label}")
-            spark.createDataFrame([], AGGREGATE_FULL_SCHEMA).write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(os.path.join(out_root, "aggregate"))
+            spark.createDataFrame([], data_schemas[kind]).write.mode("overwrite").parquet(path)
+    written = spark.read.schema(agg_schema).parquet(os.path.join(out_root, "aggregate"))
     written = written.join(F.broadcast(run_keys), part_cols, "left_semi")
     written = written.withColumn("report_type", F.upper(F.col("type_label")))
     return written.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in _ALL_RUNS_SCHEMA.fields])
 
 
+def _partition_of(path: str):
+    """(type label, close month, run label) of a file written under the run partitions."""
+    values = dict(part.split("=", 1) for part in path.split("/") if "=" in part)
+    try:
+        return values["type_label"], int(values["ingestion_yyyymm"]), values["run_label"]
+    except (KeyError, ValueError):
+        return None
+
+
 _ALL_RUNS_SCHEMA = T.StructType(
     [
         T.StructField("report_type", T.StringType()),

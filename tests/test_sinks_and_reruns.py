@@ -70,3 +70,21 @@ def test_audit_batches_rewrite_without_adding_rows(spark, scratch):
     write_audit_batch(rows, scratch, "b2")
     log = read_audit_log(spark, scratch)
     assert log.count() == 1 and log.first()["Payload"] is None
+
+
+def test_all_runs_rerun_clears_runs_that_lost_their_rows(spark, scratch):
+    from quotebill.plans.monthly_jobs import close_all_runs
+
+    runs = spark.createDataFrame(
+        [(1, "MVR", "20230101", "20230331", None), (2, "mvr", "20230101", "20230331", None),
+         (3, "MVR", "20230230", "20230331", None)],
+        "run_id long, report_type string, start_date string, end_date string, requested_at timestamp_ntz",
+    )
+    small = ledger(spark, SMALL)
+    first = sorted(map(tuple, close_all_runs(spark, small, runs, scratch).collect()))
+    assert len(first) == 4 and {r[0] for r in first} == {"MVR"}
+    assert spark.read.parquet(os.path.join(scratch, "rejected_runs")).count() == 1
+    assert close_all_runs(spark, small.limit(0), runs, scratch).count() == 0
+    assert spark.read.parquet(os.path.join(scratch, "transaction")).count() == 0
+    again = sorted(map(tuple, close_all_runs(spark, small, runs, scratch).collect()))
+    assert again == first
