@@ -276,14 +276,23 @@ def request_volume_daily(requests: DataFrame) -> DataFrame:
 
 
 def payload_date_parse(flat: DataFrame) -> DataFrame:
-    """Payload dates and times of each save as dates and zone-free timestamps."""
-    return flat.select(
+    """Payload dates and times of each save as dates and zone-free timestamps.
+
+    Each date is parsed once; combining it with its time reads the parsed value.
+    """
+    dates = _once(
+        flat,
+        _order_day=parse_mdy(F.col("orderDate")),
+        _quote_day=parse_mdy(F.col("quoteDate")),
+        _issue_day=parse_mdy(F.col("policyIssueDate")),
+    )
+    return dates.select(
         "request_id",
         parse_mdy(F.col("_firstOrderDate")).alias("first_order_date"),
         parse_mdy(F.col("startDate")).alias("start_date"),
-        combine_date_time(parse_mdy(F.col("orderDate")), F.col("orderTime")).alias("order_ts"),
-        combine_date_time(parse_mdy(F.col("quoteDate")), F.col("quoteTime")).alias("quote_ts"),
-        combine_date_time(parse_mdy(F.col("policyIssueDate")), F.col("policyIssueTime")).alias("policy_issue_ts"),
+        combine_date_time(F.col("_order_day"), F.col("orderTime")).alias("order_ts"),
+        combine_date_time(F.col("_quote_day"), F.col("quoteTime")).alias("quote_ts"),
+        combine_date_time(F.col("_issue_day"), F.col("policyIssueTime")).alias("policy_issue_ts"),
     )
 
 
