@@ -188,9 +188,11 @@ def quote_upsert(flat: DataFrame) -> DataFrame:
     Order is (received_at, request_id); null keys form their own key. The result is
     the same for any split of the saves into batches, and for repeated saves.
     """
+    # Saves are counted by request id: a retried call has its own id and counts, while
+    # the same call applied twice counts once.
     return flat.groupBy("quoteID", "reportType").agg(
         F.max(F.struct("received_at", "request_id")).alias("_last"),
-        F.count(F.lit(1)).alias("saves"),
+        F.count_distinct("request_id").alias("saves"),
     ).select(
         "quoteID", "reportType", F.col("_last.request_id").alias("request_id"),
         F.col("_last.received_at").alias("received_at"), F.col("saves").cast("bigint"),
@@ -342,7 +344,7 @@ def current_items(priced: DataFrame) -> DataFrame:
         )
     )
     g = priced.groupBy("quoteID", "reportType").agg(
-        cur.alias("_c"), F.count(F.lit(1)).alias("saves"), F.min("received_at").alias("first_received_at")
+        cur.alias("_c"), F.count_distinct("request_id").alias("saves"), F.min("received_at").alias("first_received_at")
     )
     return g.select(
         "quoteID", "reportType",

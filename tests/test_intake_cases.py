@@ -60,3 +60,18 @@ def test_failed_saves_are_audited_with_unknown_type(spark):
     # 06:30 UTC on the day clocks go forward is 01:30 in New York (still standard time).
     assert rows["r5"]["SK"] == "2023-03-12 01:30:00.000000"
     assert rows["r6"]["Payload"] is None
+
+
+def test_upsert_is_the_same_when_saves_are_applied_twice(spark):
+    # Made-up saves of one quote: a call, its retry under a new id, and a later save.
+    saves = [
+        ("s1", T0, "/saveChargeback", {"x-correlation-id": "c9"}, '{"chargeback":{"quoteID":"0009","reportType":"MVR"}}'),
+        ("s2", T0 + dt.timedelta(seconds=3), "/saveChargeback", {"x-correlation-id": "c9"},
+         '{"chargeback":{"quoteID":"0009","reportType":"MVR"}}'),
+        ("s3", T0 + dt.timedelta(days=1), "/saveChargeback", {}, '{"chargeback":{"quoteID":"0009","reportType":"MVR"}}'),
+    ]
+    once = spark.createDataFrame(saves, REQUESTS_SCHEMA)
+    twice = spark.createDataFrame(saves + saves, REQUESTS_SCHEMA)
+    a = [tuple(r) for r in I.quote_upsert(I.save_flatten(once)).collect()]
+    b = [tuple(r) for r in I.quote_upsert(I.save_flatten(twice)).collect()]
+    assert a == b and a[0][2] == "s3" and a[0][4] == 3 and a[0][5] == "MODIFY"
