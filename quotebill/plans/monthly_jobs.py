@@ -245,7 +245,11 @@ def expense_report(spark: SparkSession, root: str) -> DataFrame:
     txn = B.transaction_report(B.monthly_extract(read_table(spark, root, "quote_ledger"), run))
     lines = M.expense_lines(txn, run.threshold)
     out = shared_dir(spark, "expense_report", f"report_type={run.report_type.lower()}", f"cycle={run.close_yyyymm}")
+    # Range-partitioned by sheet: each task writes a contiguous run of agencies (few
+    # files) and a very large agency is split over several tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (lines.withColumn("sheet", F.concat(F.lit("agency-"), F.col("producerCode")))
+     .repartitionByRange(parts, "sheet", "line_type", "quoteId")
      .write.mode("overwrite").option("header", True).option("timestampNTZFormat", X.TS_FORMAT)
      .partitionBy("sheet").csv(out))
     schema = T.StructType(lines.schema.fields + [T.StructField("sheet", T.StringType())])
