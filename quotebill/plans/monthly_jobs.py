@@ -124,11 +124,14 @@ def close_all_runs(spark: SparkSession, ledger: DataFrame, runs: DataFrame, out_
     keys = ["report_type", "start_date", "end_date", "order_yyyymm", "cycle_close_yyyymm"]
     agg = B.aggregate_report(txn, C.DEFAULT_THRESHOLD, keys=keys)
     data_schemas = {}
-    for kind, df in (("transaction", txn), ("aggregate", agg)):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for kind, df, key in (("transaction", txn, "quoteId"), ("aggregate", agg, "producerCode")):
         out = df.select("*", *labels).drop("report_type")
         data_schemas[kind] = T.StructType([f for f in out.schema.fields if f.name not in part_cols])
         (
-            out
+            # Each task writes a contiguous range of runs (files grow with tasks plus
+            # runs, not their product) and a very large run is split over tasks.
+            out.repartitionByRange(parts, *part_cols, key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*part_cols)
