@@ -71,7 +71,10 @@ def landing_batch(spark: SparkSession, out_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_first_arrivals(spark, batch, out_root, batch_id).persist()
         rows = CH.ledger_landing(CH.published(CH.classified(fresh))).withColumn("batch", F.lit(batch_name(batch_id)))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Range-partitioned by landing day, so each task writes a few days' files.
+        (rows.repartitionByRange(parts, "ingestion_yyyymmdd", "record_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ingestion_yyyymmdd", "batch").parquet(folder(out_root, "ledger")))
         _remember(fresh, out_root, batch_id)
         fresh.unpersist()
