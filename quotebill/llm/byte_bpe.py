@@ -14,6 +14,7 @@ import base64
 import codecs
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -223,6 +224,17 @@ class Decoder:
             return text
 
 
+@lru_cache(maxsize=1)
+def _encoder(ranks_path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that later ones find its states."""
+    return Encoder(read_ranks(ranks_path))
+
+
+@lru_cache(maxsize=1)
+def _decoder(ranks_path: str) -> Decoder:
+    return Decoder(read_ranks(ranks_path))
+
+
 def _map_column(docs: DataFrame, column: str, name: str, kind: T.DataType, make) -> DataFrame:
     """``docs`` with ``column`` replaced by ``name``; ``make()`` gives a task its function from
     one Arrow array to another."""
@@ -244,7 +256,7 @@ def encode_texts(docs: DataFrame, text: str, ranks_path: str, name: str = "ids")
     is encoded like an empty one: no ids."""
 
     def make():
-        encoder = Encoder(read_ranks(ranks_path))
+        encoder = _encoder(ranks_path)
 
         def change(texts: pa.Array) -> pa.Array:
             encoded = [encoder.encode(t.as_py() or "") for t in texts]
@@ -261,7 +273,7 @@ def decode_ids(docs: DataFrame, ids: str, ranks_path: str, name: str = "text") -
     and empty ids are an empty text; bytes that aren't UTF-8 become U+FFFD."""
 
     def make():
-        decoder = Decoder(read_ranks(ranks_path))
+        decoder = _decoder(ranks_path)
 
         def change(rows: pa.Array) -> pa.Array:
             lists = ([] if not r.is_valid else r.values.to_numpy().tolist() for r in rows)
