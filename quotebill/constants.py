@@ -29,7 +29,6 @@ EVENT_CHANGE_FEED = "SaveChargeback/Kinesis"
 
 # Audit keys are wall-clock text in this zone, with microseconds.
 AUDIT_ZONE = "America/New_York"
-AUDIT_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # Change feed event names.
 EVENT_INSERT = "INSERT"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 _YYYYMMDD = r"^[0-9]{8}$"
 _MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_HMS = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_HMS = r"^([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 
 
 def parse_yyyymmdd(text: Column) -> Column:

@@ -149,9 +149,15 @@ def parse_image(text: Column) -> Column:
     return F.from_json(text, IMAGE_TYPE).cast(IMAGE_ACCESS_TYPE)
 
 
+_PLAIN_NUMBER = "^[-]?[0-9]+([.][0-9]+)?$"
+#: Zeros that say nothing, a point with nothing behind it, and the sign of zero.
+_SHORTEN = (("^(-?)0+([0-9])", "$1$2"), ("([.][0-9]*?)0+$", "$1"), ("[.]$", ""), ("^-0$", "0"))
+
+
 def json_string(text: Column) -> Column:
     """JSON string literal for a text value, escaped as JSON requires."""
-    return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
+    written = F.to_json(F.array(text))
+    return F.substring(written, F.lit(2), F.length(written) - 2)
 
 
 def json_key(name: str) -> str:
@@ -160,11 +166,13 @@ def json_key(name: str) -> str:
 
 
 def number_text(n_text: Column) -> Column:
-    """Shortest form of a decimal number: 5.0 -> 5, 5.50 -> 5.5, 007 -> 7, -0.0 -> 0."""
-    plain = n_text.try_cast("decimal(38,10)").cast("string")
-    return F.regexp_replace(
-        F.regexp_replace(F.regexp_replace(plain, r"([.][0-9]*?)0+$", "$1"), r"[.]$", ""), r"^-0$", "0"
-    )
+    """Shortest form of a decimal number: 5.0 -> 5, 5.50 -> 5.5, 007 -> 7, -0.0 -> 0. Plain
+    numbers keep all their digits; exponents are worked out to ten places."""
+    text = F.trim(n_text)
+    plain = F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(text.try_cast("decimal(38,10)").cast("string"))
+    for pattern, kept in _SHORTEN:
+        plain = F.regexp_replace(plain, pattern, kept)
+    return plain
 
 
 # The renderer is generated as one SQL expression: a single call into the JVM instead
@@ -172,15 +180,14 @@ def number_text(n_text: Column) -> Column:
 
 def json_string_sql(x: str) -> str:
     # to_json(array(x)) is ["..."]; the text between the brackets is the escaped string.
-    return f"regexp_extract(to_json(array({x})), '^.(.*).$', 1)"
+    return f"substring(to_json(array({x})), 2, length(to_json(array({x}))) - 2)"
 
 
 def number_text_sql(x: str) -> str:
-    plain = f"cast(try_cast({x} AS decimal(38,10)) AS string)"
-    return (
-        f"regexp_replace(regexp_replace(regexp_replace({plain}, '([.][0-9]*?)0+$', '$1'), '[.]$', ''), "
-        f"'^-0$', '0')"
-    )
+    plain = f"IF(trim({x}) RLIKE '{_PLAIN_NUMBER}', trim({x}), cast(try_cast({x} AS decimal(38,10)) AS string))"
+    for pattern, kept in _SHORTEN:
+        plain = f"regexp_replace({plain}, '{pattern}', '{kept}')"
+    return plain
 
 
 def _sql_str(text: str) -> str:

@@ -53,7 +53,10 @@ def decode_images(changes: DataFrame) -> DataFrame:
         _img("chargeUpdatedFlag", "BOOL").alias("chargeUpdatedFlag"),
         *[TG.decimal_of(_img(k)).alias(k) for k in ("Charge", "currentRequestCharge", "totalCharge", "costPerReport")],
         _img("payload", "M").isNotNull().alias("payload_is_map"),
-        *[TG.text_of(q[k]).alias(k) for k in ("quoteID", "producerCode", "reportType", "firstOrderDate", "policyNumber")],
+        *[TG.text_of(q[k]).alias(k) for k in ("quoteID", "producerCode")],
+        # Column names don't differ by case alone, or the result could not be saved.
+        TG.text_of(q["reportType"]).alias("payloadReportType"),
+        *[TG.text_of(q[k]).alias(k) for k in ("firstOrderDate", "policyNumber")],
         lenient_int(q["totalOrderedDrivers"]["N"]).alias("totalOrderedDrivers"),
         TG.drivers_of(q).alias("driver"),
     )
@@ -210,10 +213,12 @@ def record_age_filter(changes: DataFrame, max_age_seconds: int = 24 * 3600) -> D
     The age is measured between two zone-free values, so it does not depend on the
     session time zone; this is the age when consumed, not an event-time watermark.
     """
-    micros = F.expr("timestampdiff(MICROSECOND, created_at, arrived_at)")
-    return changes.where(micros <= F.lit(max_age_seconds * 1_000_000)).select(
+    age = F.col("arrived_at").cast("timestamp_ntz") - F.col("created_at").cast("timestamp_ntz")
+    part = lambda unit: F.extract(F.lit(unit), age)
+    seconds = part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")
+    return changes.where(seconds <= max_age_seconds).select(
         "record_id", "seq", "created_at", "arrived_at", "event_name",
-        F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("age_seconds"),
+        F.floor(seconds).cast("bigint").alias("age_seconds"),
     )
 
 

@@ -50,6 +50,12 @@ def _once(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
 
 
+def _object_at(body: Column, path: str) -> Column:
+    """JSON text of the object at ``path``; null for any other value, such as an object's text."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), path, "variant"))
+    return F.when(kind.startswith("OBJECT"), F.get_json_object(body, path))
+
+
 def request_envelope(requests: DataFrame) -> DataFrame:
     """Route, body, correlation id and the two quote keys of each call.
 
@@ -59,7 +65,7 @@ def request_envelope(requests: DataFrame) -> DataFrame:
     """
     is_get = F.col("resource") == F.lit(C.GET_ROUTE)
     body = F.col("body")
-    step1 = _once(requests, _top_keys=F.json_object_keys(body), _payload_text=F.get_json_object(body, _PAYLOAD_PATH))
+    step1 = _once(requests, _top_keys=F.json_object_keys(body), _payload_text=_object_at(body, _PAYLOAD_PATH))
     target = F.when(is_get, body).otherwise(F.col("_payload_text"))
     step2 = _once(
         step1,

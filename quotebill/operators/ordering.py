@@ -66,8 +66,10 @@ def number_rows_within(
     spans = sorted_rows.groupBy(*keys, "_pid").agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.select(*keys, "_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    # Null keys are a group of their own.
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in [*keys, "_pid"]]
     return (
-        sorted_rows.join(offsets, [*keys, "_pid"])
+        sorted_rows.join(offsets.withColumnsRenamed({k: f"_of_{k}" for k in [*keys, "_pid"]}), same)
         .withColumn(name, (F.col("_off") + F.col("_rank") - F.col("_first") + 1).cast("bigint"))
-        .drop("_pid", "_rank", "_first", "_off")
+        .drop("_pid", "_rank", "_first", "_off", *[f"_of_{k}" for k in [*keys, "_pid"]])
     )

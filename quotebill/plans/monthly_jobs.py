@@ -253,7 +253,7 @@ def expense_report(spark: SparkSession, root: str) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (lines.withColumn("sheet", F.concat(F.lit("agency-"), F.col("producerCode")))
      .repartitionByRange(parts, "sheet", "line_type", "quoteId")
-     .write.mode("overwrite").option("header", True).option("timestampNTZFormat", X.TS_FORMAT)
+     .write.mode("overwrite").options(**X.EXACT_TEXT).option("header", True).option("timestampNTZFormat", X.TS_FORMAT)
      .partitionBy("sheet").csv(out))
     schema = T.StructType(lines.schema.fields + [T.StructField("sheet", T.StringType())])
     return (X.csv_reader(spark).option("timestampNTZFormat", X.TS_FORMAT).schema(schema).csv(out)

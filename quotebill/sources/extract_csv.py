@@ -12,6 +12,8 @@ from ..schemas import LEDGER_SCHEMA
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
+#: Keeps every text value as it is: outer blanks, quotes, backslashes and line breaks.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
 def extract_csv_path(root: str, report_type: str, cycle_close_yyyymm: int) -> str:
@@ -30,6 +32,7 @@ def write_extract_csv(extract: DataFrame, root: str, report_type: str, cycle_clo
         extract.select(*cols)
         .observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
+        .options(**EXACT_TEXT)
         .option("header", True)
         .option("timestampNTZFormat", TS_FORMAT)
         .option("dateFormat", DATE_FORMAT)
@@ -43,7 +46,8 @@ def csv_reader(spark: SparkSession):
     # field with ``nullValue`` after parsing, so that option gets a sentinel that never
     # occurs; the parser itself maps unquoted empty fields to the sentinel.
     return (
-        spark.read.option("header", True)
+        spark.read.options(**EXACT_TEXT, multiLine=True)
+        .option("header", True)
         .option("nullValue", "\u0001")
         .option("mode", "PERMISSIVE")
         .option("timestampNTZFormat", TS_FORMAT)
