@@ -20,7 +20,7 @@ from .linear_models import Rows, fit_ftrl, fit_temperature, softmax
 #: Hash buckets of n-grams.
 BUCKETS = 1 << 15
 #: About this many documents are drawn to fit the classifier.
-TRAINING_DOCS = 6000
+TRAINING_DOCS = 3000
 #: The prediction for a text that is null or has no letter.
 UNDETERMINED = "und"
 
@@ -111,7 +111,7 @@ def train(docs: DataFrame, id: str, text: str, language: str, training_docs: int
 
     sample = drawn.select(F.col(language).cast("string"), text).mapInArrow(
         run, "language string, grams binary, counts binary").toArrow().to_pylist()
-    sample.sort(key=lambda r: (r["language"], r["grams"]))
+    sample.sort(key=lambda r: (r["language"], r["grams"]))  # rows come in any order
     languages = sorted({r["language"] for r in sample})
     if not languages:
         return LanguageModel([], idf, np.zeros((BUCKETS, 1)), 1.0)

@@ -14,12 +14,12 @@ class Rows(NamedTuple):
 
     ends: np.ndarray
     features: np.ndarray
-    values: np.ndarray
+    values: np.ndarray  # single precision, as training data fills the memory
 
     @staticmethod
     def of(features: Sequence[np.ndarray], values: Sequence[np.ndarray] | None = None) -> Rows:
-        flat = np.concatenate([np.zeros(0, np.int64), *features]).astype(np.int64)
-        weights = np.ones(len(flat)) if values is None else np.concatenate([np.zeros(0), *values]).astype(float)
+        flat = np.concatenate([np.zeros(0, np.int64), *features]).astype(np.int32)
+        weights = np.ones(len(flat), np.float32) if values is None else np.concatenate([np.zeros(0), *values]).astype(np.float32)
         return Rows(np.cumsum([len(f) for f in features], dtype=np.int64), flat, weights)
 
     def __len__(self) -> int:
@@ -66,12 +66,12 @@ def fit_ftrl(
         chosen = order[at : at + batch]
         part = rows.take(chosen)
         used, local = np.unique(part.features, return_inverse=True)
-        steps.append((used, Rows(part.ends, local, part.values), np.eye(classes)[labels[chosen]]))
+        steps.append((used, Rows(part.ends, local.astype(np.int32), part.values), np.eye(classes)[labels[chosen]]))
     for _ in range(epochs):
         for used, part, truth in steps:
             w = weights(z[used], n[used])
-            error = (softmax(part.scores(w)) - truth)[part.owner()] * part.values[:, None]
-            g = np.stack([np.bincount(part.features, e, len(used)) for e in error.T], axis=1)
+            error, owner = softmax(part.scores(w)) - truth, part.owner()
+            g = np.stack([np.bincount(part.features, e[owner] * part.values, len(used)) for e in error.T], axis=1)
             grown = n[used] + g * g
             z[used] += g - (np.sqrt(grown) - np.sqrt(n[used])) / rate * w
             n[used] = grown

@@ -23,8 +23,10 @@ from .linear_models import Rows, fit_ftrl, softmax
 BUCKETS = 1 << 18
 STEMS = (4, 5, 6)
 #: About this many labelled documents are drawn to fit the classifiers.
-TRAINING_DOCS = 8000
+TRAINING_DOCS = 5000
 FOLDS = 4
+#: Features in fewer training texts than this teach nothing and are left out.
+MIN_TEXTS = 4
 _CACHE_WORDS = 1 << 19
 
 
@@ -80,10 +82,17 @@ def train(docs: DataFrame, id: str, text: str, categories: Sequence[str], traini
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], names=["features", "labels"])
 
     labels = F.transform(F.array(*categories), lambda c: c.cast("int"))
-    sample = drawn.select(text, labels.alias("labels")).mapInArrow(run, "features binary, labels array<int>").toArrow().to_pylist()
-    sample.sort(key=lambda r: r["features"])
-    words = [np.frombuffer(r["features"], "<i4").astype(np.int64) for r in sample]
-    return ToxicityChain(list(categories), _fit_chain(words, [r["labels"] for r in sample], len(categories)))
+    sample = drawn.select(text, labels.alias("labels")).mapInArrow(run, "features binary, labels array<int>").toArrow()
+    marks = sample["labels"].to_pylist()
+    words = [np.frombuffer(f.as_py(), "<i4") for f in sample["features"]]
+    del sample
+    seen = np.zeros(BUCKETS, np.int64)
+    for w in words:
+        seen[w] += 1
+    words = [w[seen[w] >= MIN_TEXTS] for w in words]
+    order = sorted(range(len(words)), key=lambda i: words[i].tobytes())  # rows come in any order
+    chain = _fit_chain([words[i] for i in order], [marks[i] for i in order], len(categories))
+    return ToxicityChain(list(categories), chain)
 
 
 def _fit_chain(words: list[np.ndarray], labels: list[list[int | None]], categories: int) -> list[np.ndarray]:
@@ -105,7 +114,9 @@ def _fit_chain(words: list[np.ndarray], labels: list[list[int | None]], categori
             if len(set(truth[use])) < 2:
                 weights[-1] = 0.0 if not len(use) else 20.0 * (2 * truth[use[0]] - 1)
                 return weights
-            both = fit_ftrl(rows.take(use), truth[use], 2, size, l1=2.0, l2=0.1, rate=0.3)
+            # Chance gradients of useless features add up with the texts, so the penalty does too.
+            l1 = max(1.5, 0.002 * len(use))
+            both = fit_ftrl(rows.take(use), truth[use], 2, size, l1=l1, l2=0.1, rate=1.0, batch=min(256, 1 + len(use) // 20), epochs=8)
             return both[:, 1] - both[:, 0]
 
         chain.append(fit(np.ones(len(words), bool)))
