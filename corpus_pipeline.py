@@ -21,8 +21,7 @@ LANGUAGE_SCORE = 0.3
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no language that the labelled ones teach."""
     model = language_id.train(docs, "doc_id", "text", "lang")
-    copy = docs.withColumn("_text", F.col("text"))
-    found = language_id.predict(copy, "_text", model, "_language", "_score")
+    found = language_id.predict(docs, "text", model, "_language", "_score", keep_text=True)
     return found.where((F.col("_language") != language_id.UNDETERMINED) & (F.col("_score") >= LANGUAGE_SCORE)).select(*docs.columns)
 
 
@@ -30,7 +29,7 @@ def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop toxic documents."""
     labelled = jobs.labelled_documents(docs, read_table(spark, root, "labels"))
     chain = toxicity.train(labelled, "doc_id", "text", ["junk", "toxic"])
-    found = toxicity.predict(docs.withColumn("_text", F.col("text")), "_text", chain)
+    found = toxicity.predict(docs, "text", chain, keep_text=True)
     return found.where(F.col("toxic_score") < jobs.TOXIC_SCORE).select(*docs.columns)
 
 

@@ -130,19 +130,24 @@ def train(docs: DataFrame, id: str, text: str, language: str, training_docs: int
     return LanguageModel(languages, idf, weights, temperature)
 
 
-def predict(docs: DataFrame, text: str, model: LanguageModel, name: str = "lang_pred", score: str = "score") -> DataFrame:
+def predict(
+    docs: DataFrame, text: str, model: LanguageModel, name: str = "lang_pred", score: str = "score", keep_text: bool = False
+) -> DataFrame:
     """``docs`` with column ``text`` replaced by the predicted language ``name`` and the
-    model's confidence ``score``; ``und`` and 0 where the text is null or has no letter."""
-    kept = [c for c in docs.columns if c not in (text, name, score)]
+    model's confidence ``score``; ``und`` and 0 where the text is null or has no letter. With
+    ``keep_text`` the text stays too."""
+    kept = [c for c in docs.columns if c not in (name, score) and (keep_text or c != text)]
+    sent = kept if keep_text else [*kept, text]
+    at = sent.index(text)
     schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField(name, T.StringType()), T.StructField(score, T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.predict(t.as_py()) for t in batch.column(len(kept))]
+            found = [model.predict(t.as_py()) for t in batch.column(at)]
             answers = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *answers], names=schema.names)
 
-    return docs.select(*kept, text).mapInArrow(run, schema)
+    return docs.select(*sent).mapInArrow(run, schema)
 
 
 def part_of(id: Column) -> Column:

@@ -33,7 +33,7 @@ from .staging import checkpointed
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 #: Words whose ids a task remembers.
-_CACHE_WORDS = 1 << 20
+_CACHE_WORDS = 1 << 17
 
 
 class WordEncoder:

@@ -27,7 +27,7 @@ TRAINING_DOCS = 5000
 FOLDS = 4
 #: Features in fewer training texts than this teach nothing and are left out.
 MIN_TEXTS = 4
-_CACHE_WORDS = 1 << 19
+_CACHE_WORDS = 1 << 17
 
 
 def word_features(word: str) -> list[int]:
@@ -130,11 +130,14 @@ def _fit_chain(words: list[np.ndarray], labels: list[list[int | None]], categori
     return chain
 
 
-def predict(docs: DataFrame, text: str, chain: ToxicityChain) -> DataFrame:
+def predict(docs: DataFrame, text: str, chain: ToxicityChain, keep_text: bool = False) -> DataFrame:
     """``docs`` with column ``text`` replaced by ``<category>_score``, from 0 to 1, for each
-    category. Null and empty texts are scored as texts without words."""
+    category; with ``keep_text`` the text stays too. Null and empty texts are scored as texts
+    without words."""
     names = [f"{c}_score" for c in chain.categories]
-    kept = [c for c in docs.columns if c not in (text, *names)]
+    kept = [c for c in docs.columns if c not in names and (keep_text or c != text)]
+    sent = kept if keep_text else [*kept, text]
+    at = sent.index(text)
     schema = T.StructType([*(docs.schema[c] for c in kept), *(T.StructField(n, T.DoubleType()) for n in names)])
     useful = np.packbits(chain.useful())
 
@@ -143,7 +146,7 @@ def predict(docs: DataFrame, text: str, chain: ToxicityChain) -> DataFrame:
         counts = np.unpackbits(useful)[:BUCKETS]
         for batch in batches:
             found = []
-            for value in batch.column(len(kept)):
+            for value in batch.column(at):
                 words = set((value.as_py() or "").split())
                 if len(known) > _CACHE_WORDS:
                     known.clear()
@@ -155,4 +158,4 @@ def predict(docs: DataFrame, text: str, chain: ToxicityChain) -> DataFrame:
             arrays = [*batch.columns[: len(kept)], *(pa.array(s) for s in scores.T)]
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
-    return docs.select(*kept, text).mapInArrow(run, schema)
+    return docs.select(*sent).mapInArrow(run, schema)
