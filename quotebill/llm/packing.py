@@ -32,8 +32,8 @@ from .staging import checkpointed
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
-#: Words whose ids a task remembers.
-_CACHE_WORDS = 1 << 17
+#: New words after which a worker forgets those it hasn't met since the last time.
+_CACHE_WORDS = 1 << 18
 
 
 class WordEncoder:
@@ -51,6 +51,7 @@ class WordEncoder:
         self._pieces = regex.compile(split["pattern"]["Regex"]).findall
         self._visible = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._words: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._known: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
@@ -63,13 +64,16 @@ class WordEncoder:
     def encode(self, text: bytes | None) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit numbers."""
         words = (text or b"").lower().split()
-        known = self._words
-        if len(known) > _CACHE_WORDS:
-            known.clear()
+        if len(self._words) > _CACHE_WORDS:
+            self._older, self._words = self._words, {}
             self._known.clear()
+        known = self._words
         for word in set(words).difference(known):
-            shown = word.decode()
-            known[word] = b"".join(map(self._piece, self._pieces(shown if shown.isascii() else self._normalize(shown))))
+            ids = self._older.get(word)
+            if ids is None:
+                shown = word.decode()
+                ids = b"".join(map(self._piece, self._pieces(shown if shown.isascii() else self._normalize(shown))))
+            known[word] = ids
         return b"".join(map(known.__getitem__, words))
 
 

@@ -274,6 +274,20 @@ def test_nothing_to_learn_from(odd):
     assert toxicity.predict(odd, "text", chain).count() == odd.count()
 
 
+def test_scoring_can_keep_the_text(odd):
+    chain = toxicity.train(odd.withColumn("toxic", F.lit(None).cast("int")), "doc_id", "text", ["toxic"])
+    scored = toxicity.predict(odd, "text", chain, keep_text=True)
+    assert scored.columns == [*odd.columns, "toxic_score"] and scored.drop("toxic_score").exceptAll(odd).isEmpty()
+
+
+def test_forgotten_words_are_encoded_alike(monkeypatch):
+    texts = [f"word{i % 7} other{i} Größe".encode() for i in range(40)]
+    expected = [packing.WordEncoder(jobs.tokenizer_file("word_bpe_49k.json")).encode(t) for t in texts]
+    monkeypatch.setattr(packing, "_CACHE_WORDS", 5)
+    encoder = packing.WordEncoder(jobs.tokenizer_file("word_bpe_49k.json"))
+    assert [encoder.encode(t) for t in texts] == expected
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(10)
     rows = []
