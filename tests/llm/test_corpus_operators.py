@@ -157,6 +157,17 @@ def test_threads_from_quotes(spark):
         5: (5, 1, None, 0, "Other"), 6: (6, 1, None, 0, ""), 7: (5, 2, 5, 1, "Other")}
 
 
+def test_partial_quotes_find_the_message(spark, monkeypatch):
+    # Messages made up for this test; with COMMON at 2 the greeting is a common piece.
+    monkeypatch.setattr(quote_threads, "COMMON", 2)
+    mail = ["Hi all,\nthe plan is ready.\n\nPlease read the second part\nuntil Monday.\nAnn", "Hi all,\nlunch is at noon.\nBo",
+            "Hi all,\nthe printer is broken.", "Done.\n> Please read the second part until Monday.\n> Ann", "Why?\n> the plan is ready.",
+            "Good.\n> Hi all,\n> lunch is at noon.", "Who?\n> Hi all,\n> this was never sent to anybody here."]
+    rows = spark.createDataFrame([(i, i, m) for i, m in enumerate(mail)], "id bigint, at bigint, text string")
+    got = {r.id: r.parent_id for r in quote_threads.rebuild_threads(rows, "id", "at", "text").collect()}
+    assert got == {0: None, 1: None, 2: None, 3: 0, 4: 0, 5: 1, 6: None}
+
+
 def test_shards_are_even_and_keep_groups(spark):
     rng = random.Random(4)
     rows = [(i, i % 900 if i < 3000 else -1, rng.randrange(20, 400)) for i in range(6000)]
