@@ -2,9 +2,9 @@
 
 Every attribute of an item image is wrapped in a type tag: ``S`` text, ``N`` a number
 written as text, ``BOOL``, ``NULL``, ``M`` an object and ``L`` a list. Spark schemas are
-not recursive, so the parser schema is generated from a fixed description of the item
-(``IMAGE_SPEC``); the same description drives the renderer that turns a tagged object
-back into plain JSON text. Attributes outside the description are not carried over.
+not recursive, so the parser schema for typed columns is generated from a fixed description
+of the item (``IMAGE_SPEC``). Plain JSON text is made from an image's own text instead, so it
+carries every attribute, known or not, at any depth.
 """
 
 from __future__ import annotations
@@ -175,64 +175,44 @@ def number_text(n_text: Column) -> Column:
     return plain
 
 
-# The renderer is generated as one SQL expression: a single call into the JVM instead
-# of one per node, which keeps planning fast for these wide nested values.
+_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+#: What compact tagged JSON is made of. A bare brace always opens a tag, as that of an object
+#: belongs to its ``M``; likewise every object or list closes together with its tag.
+_TOKEN = "|".join([
+    r'\{"[SB]":' + _TEXT + r"\}", r'\{"N":"[^"]*+"\}', r'\{"(?:BOOL|NULL)":\w++\}', r'\{"NS":\[[^\]]*+\]\}',
+    r'\{"M":\{', r'\{"(?:L|SS|BS)":\[', r"\}\}", r"\]\}", _TEXT, "[,:]"])
 
-def json_string_sql(x: str) -> str:
-    # to_json(array(x)) is ["..."]; the text between the brackets is the escaped string.
-    return f"substring(to_json(array({x})), 2, length(to_json(array({x}))) - 2)"
 
+def plain_json(tagged: Column) -> Column:
+    """Plain JSON text of a tagged value, given as compact JSON text (as ``get_json_object``
+    returns it). A number that can't be read stays as text."""
 
-def number_text_sql(x: str) -> str:
-    plain = f"IF(trim({x}) RLIKE '{_PLAIN_NUMBER}', trim({x}), cast(try_cast({x} AS decimal(38,10)) AS string))"
-    for pattern, kept in _SHORTEN:
-        plain = f"regexp_replace({plain}, '{pattern}', '{kept}')"
-    return plain
-
-
-def _sql_str(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def render_scalar_sql(v: str) -> str:
-    return (
-        f"CASE WHEN {v}.S IS NOT NULL THEN {json_string_sql(v + '.S')} "
-        f"WHEN {v}.N IS NOT NULL THEN {number_text_sql(v + '.N')} "
-        f"WHEN {v}.BOOL IS NOT NULL THEN IF({v}.BOOL, 'true', 'false') "
-        f"WHEN {v}.`NULL` IS NOT NULL THEN 'null' END"
-    )
-
-
-def render_members_sql(obj: str, spec: MapOf, extra: dict | None = None, depth: int = 0) -> str:
-    """SQL for the JSON object text of a struct of tagged members; ``extra`` maps a
-    member name to a SQL fragment that replaces or adds it. Absent members drop out:
-    ``concat`` is null when a part is, and ``concat_ws`` skips nulls."""
-    extra = extra or {}
-    parts = [
-        f"concat({_sql_str(json_key(key))}, {render_sql(f'{obj}.`{name}`', spec.fields[key], depth)})"
-        for key, name in member_names(spec)
-        if key not in extra
-    ]
-    parts += [f"concat({_sql_str(json_key(k))}, {frag})" for k, frag in extra.items()]
-    return f"concat('{{', concat_ws(',', {', '.join(parts)}), '}}')"
-
-
-def render_sql(v: str, spec, depth: int = 0) -> str:
-    if isinstance(spec, Scalar):
-        return render_scalar_sql(v)
-    if isinstance(spec, MapOf):
-        return f"CASE WHEN {v}.M IS NOT NULL THEN {render_members_sql(v + '.M', spec, None, depth)} END"
-    if isinstance(spec, ListOf):
-        var = f"e{depth}"
+    def plain(token: Column) -> Column:
+        inner = lambda tag: F.substring(token, F.lit(len(tag) + 5), F.length(token) - len(tag) - 5)
+        number = F.replace(inner("N"), F.lit('"'), F.lit(""))
         return (
-            f"concat('[', array_join(transform({v}.L, {var} -> {render_sql(var, spec.element, depth + 1)}), ','), ']')"
+            F.when(token.startswith('{"S":') | token.startswith('{"B":'), inner("S"))
+            .when(token.startswith('{"N":'), F.coalesce(number_text(number), inner("N")))
+            .when(token.startswith('{"BOOL":'), inner("BOOL"))
+            .when(token.startswith('{"NULL":'), F.lit("null"))
+            .when(token.startswith('{"NS":'), F.replace(inner("NS"), F.lit('"'), F.lit("")))
+            .when(token.startswith('{"M":'), F.lit("{"))
+            .when(token.startswith('{"'), F.lit("["))
+            .when(token == "}}", F.lit("}"))
+            .when(token == "]}", F.lit("]"))
+            .otherwise(token)
         )
-    raise TypeError(spec)
+
+    return F.array_join(F.transform(F.regexp_extract_all(tagged, F.lit(_TOKEN), F.lit(0)), plain), "")
 
 
-def render(value: str, spec) -> Column:
-    """Plain JSON text of the tagged value at SQL path ``value``; null when absent."""
-    return F.expr(render_sql(value, spec))
+def plain_object(members: Column, extra: dict[str, Column]) -> Column:
+    """Plain JSON text of an object whose tagged ``members`` are given as compact JSON text.
+    ``extra`` maps names to JSON text that replaces or adds a member."""
+    own = F.filter(F.map_entries(F.from_json(members, "map<string,string>")), lambda m: ~m["key"].isin(*extra))
+    written = F.transform(own, lambda m: F.concat(json_string(m["key"]), F.lit(":"), plain_json(m["value"])))
+    added = F.array(*[F.concat(F.lit(json_key(name)), value) for name, value in extra.items()])
+    return F.concat(F.lit("{"), F.array_join(F.concat(written, added), ","), F.lit("}"))
 
 
 def text_of(value: Column) -> Column:

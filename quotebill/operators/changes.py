@@ -130,7 +130,7 @@ def dead_letters(cls: DataFrame) -> DataFrame:
         TG.text_of(_quote()["quoteID"]).alias("QuoteId"),
         F.col("new_image").alias("Input"),
         F.col("created_at").alias("sk_utc"),
-        TG.render(f"`{_IMG}`.payload", TG.PAYLOAD).alias("Payload"),
+        F.when(_img("payload", "M").isNotNull(), TG.plain_json(F.get_json_object("new_image", "$.payload"))).alias("Payload"),
     )
 
 
@@ -138,35 +138,22 @@ DEAD_LETTER_COLUMNS = ["record_id", "reason", "PK", "SK", "Status", "Event", "Co
 
 
 def event_json() -> Column:
-    """The published event: the decoded payload with item keys, flag, charges and
-    correlation id added, and the payload's report type replaced by the item's.
-
-    Built as one SQL expression from the item description (see ``functions.tagged``).
-    """
-    img = f"`{_IMG}`"
-
-    def charge(attr: str) -> str:
-        return f"coalesce({TG.number_text_sql(f'{img}.{attr}.N')}, '0')"
-
-    chargeback = TG.render_members_sql(
-        f"{img}.payload.M.{C.PAYLOAD_KEY}.M",
-        TG.QUOTE_FIELDS,
-        extra={
-            "reportType": TG.json_string_sql(f"{img}.ReportType.S"),
-            "currentRequestCharge": charge("currentRequestCharge"),
-            "charge": charge("Charge"),
-            "totalCharge": charge("totalCharge"),
-            "costPerReport": charge("costPerReport"),
-            "correlationID": TG.json_string_sql(f"{img}.CorrelationID.S"),
-        },
-    )
-    key = TG.json_key(C.PAYLOAD_KEY)
-    return F.expr(
-        f"concat('{{{key}', {chargeback}, "
-        f"',\"PK\":', {TG.json_string_sql(f'{img}.PK.S')}, "
-        f"',\"SK\":', {TG.json_string_sql(f'{img}.SK.S')}, "
-        f"',\"chargeUpdatedFlag\":', IF({img}.chargeUpdatedFlag.BOOL, 'true', 'false'), '}}')"
-    )
+    """The published event: the decoded payload, whole, with item keys, flag, charges and
+    correlation id added, and the payload's report type replaced by the item's."""
+    charge = lambda attr: F.coalesce(TG.number_text(_img(attr, "N")), F.lit("0"))
+    text = lambda attr: TG.json_string(_img(attr, "S"))
+    chargeback = TG.plain_object(F.get_json_object("new_image", f"$.payload.M.{C.PAYLOAD_KEY}.M"), {
+        "reportType": text("ReportType"),
+        "currentRequestCharge": charge("currentRequestCharge"),
+        "charge": charge("Charge"),
+        "totalCharge": charge("totalCharge"),
+        "costPerReport": charge("costPerReport"),
+        "correlationID": text("CorrelationID"),
+    })
+    return TG.plain_object(F.get_json_object("new_image", "$.payload.M"), {
+        C.PAYLOAD_KEY: chargeback, "PK": text("PK"), "SK": text("SK"),
+        "chargeUpdatedFlag": _img("chargeUpdatedFlag", "BOOL").cast("string"),
+    })
 
 
 def agency_key() -> Column:

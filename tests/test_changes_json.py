@@ -9,6 +9,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from quotebill.operators import changes as CH
 from quotebill.plans import change_jobs as J
 
 from .conftest import data_root
@@ -109,6 +110,23 @@ def test_enriched_events_equal_brute_force(spark, folder):
         assert not _LONG_NUMBER.search(value), value
 
 
+def test_events_carry_unknown_attributes(spark):
+    # An image made up for this test: attributes of no fixed list, at several depths, beside the quote and in it.
+    odd = {"M": {"M": {"M": {"S": {"S": 'a}}"]}{"'}, "N": {"N": "0.12345678901234567890"}, "L": {"L": [{"M": {}}, {"L": []}, {"NULL": True}]}}}}}
+    quote = {"quoteID": {"S": "q1"}, "producerCode": {"N": "7"}, "reportType": {"S": "old"}, "new \u2028 \"one\"": odd,
+             "driver": {"L": [{"M": {"firstName": {"S": "Zoë\\"}, "middleName": {"S": ""}, "points": {"N": "3.0"}}}]}}
+    image = {"PK": {"S": "q1"}, "SK": {"S": "s"}, "ReportType": {"S": "MVR"}, "CorrelationID": {"S": "c"}, "chargeUpdatedFlag": {"BOOL": False},
+             "payload": {"M": {"chargeback": {"M": quote}, "resource": {"S": "save"}, "other": odd}}}
+    rows = spark.createDataFrame(
+        [(1, 1, "INSERT", dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 1), json.dumps(image))],
+        "record_id bigint, seq bigint, event_name string, created_at timestamp, arrived_at timestamp, new_image string")
+    got = json.loads(CH.published(CH.classified(rows)).first()["value"], parse_float=Decimal)
+    want = untag(image["payload"])
+    want |= {"PK": "q1", "SK": "s", "chargeUpdatedFlag": False}
+    want["chargeback"] |= {"reportType": "MVR", "correlationID": "c", "currentRequestCharge": 0, "charge": 0, "totalCharge": 0, "costPerReport": 0}
+    assert as_decimals(got) == as_decimals(want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_keyed_publish_numbers_by_seq_within_key(spark, folder):
     root = os.path.join(data_root(), folder)
