@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from .staging import free_name, saved_table
 
-#: A line on more than this share of a host's pages is boilerplate of that host.
-MAX_PAGE_RATIO = 0.1
+#: A line on more than this share of a host's pages is boilerplate of that host. Notices and
+#: menus that only some sections of a site carry are on few of its pages, ordinary lines on fewer.
+MAX_PAGE_RATIO = 0.01
 #: No line on fewer pages than this is boilerplate, however few pages its host has.
 MIN_PAGES = 5
 

@@ -44,6 +44,15 @@ def test_boilerplate_is_relative_to_the_host(spark):
     assert sum(r.n for r in got) == 10 and len(got) == len(pages)
 
 
+def test_lines_on_few_pages_of_a_large_host_go(spark):
+    # Pages made up for this test: lines on 10, 3 and 1.2% of them are boilerplate, one on 0.8% is not.
+    planted = {"on 50": 50, "on 15": 15, "on 6": 6, "on 4": 4}
+    pages = [("a", "\n".join([f"page {i}", *(line for line, n in planted.items() if i % (500 // n) == 0 and i // (500 // n) < n)])) for i in range(500)]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(pages, "source string, text string")).collect()
+    left = [line for r in got for line in r.text.split("\n")]
+    assert {line: left.count(line) for line in planted} == {"on 50": 0, "on 15": 0, "on 6": 0, "on 4": 4} and len(left) == 504
+
+
 def plain_simhash(text):
     words = "".join(c.lower() if c.isascii() else c for c in text or "").replace("\n", " ").replace("\t", " ").split(" ")
     words = [w for w in words if w]
