@@ -85,10 +85,9 @@ def _quoted_messages(parsed: DataFrame) -> DataFrame:
 
     said = parsed.select(F.col("id").alias("parent_id"), "at", F.flatten("said").alias("said"))
     compared = found.join(quotes.select("id", "level", "pieces"), ["id", "level"]).join(said, "parent_id").select(
-        "id", "level", "parent_id", "at", _share(F.col("pieces"), F.col("said")).alias("share"),
-        F.arrays_overlap(F.get("pieces", F.lit(0)), F.col("said")).alias("whole"))
+        "id", "level", "parent_id", "at", _share(F.col("pieces"), F.col("said")).alias("share"))
     return compared.where(F.col("share") >= LEAST_SHARE).groupBy("id").agg(
-        F.max_by("parent_id", F.struct(-F.col("level"), "whole", "share", "at", "parent_id")).alias("parent_id"))
+        F.max_by("parent_id", F.struct(-F.col("level"), "share", "at", "parent_id")).alias("parent_id"))
 
 
 def rebuild_threads(messages: DataFrame, id: str, order: str, text: str) -> DataFrame:
@@ -96,7 +95,7 @@ def rebuild_threads(messages: DataFrame, id: str, order: str, text: str) -> Data
 
     ``id`` (bigint) names a message and ``order`` (bigint) says when it was sent. A message
     answers the earlier one whose own text holds most of what it quotes, at its lowest quote level
-    that has such a message; one that says just what is quoted comes first, then the latest.
+    that has such a message; of equals the latest.
     ``conversation_id`` is the ``id`` of the thread's first message, ``depth`` the
     answers between them, ``position`` 1 and on in the order sent. Messages that quote nothing
     known open a thread. Of rows repeated under one ``id`` the earliest counts; rows without an
