@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .class_sample import draw_per_class
 from .linear_models import Rows, fit_ftrl, fit_temperature, softmax
 
 #: Hash buckets of n-grams.
@@ -89,13 +90,13 @@ def _document_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
 
 def train(docs: DataFrame, id: str, text: str, language: str, training_docs: int = TRAINING_DOCS) -> LanguageModel:
     """Learn languages from rows of ``docs`` with a known ``language``. All of them count for
-    document frequencies; about ``training_docs``, drawn by ``id``, fit the classifier. With no
+    document frequencies; about ``training_docs``, drawn by ``id`` and equally many of each language
+    as far as it has them, fit the classifier. With no
     labelled letter at all the model knows no language and answers ``und``."""
     known = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     seen, texts = _document_frequencies(known, text)
     idf = np.log((1 + texts) / (1 + seen)) + 1
-    share = min(1.0, training_docs / max(1, known.select(id).count()))
-    drawn = known.where(F.pmod(F.xxhash64(F.col(id).cast("string")), F.lit(1 << 20)) < int(share * (1 << 20)))
+    drawn = draw_per_class(known, id, F.col(language).cast("string"), training_docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,6 +123,7 @@ def train(docs: DataFrame, id: str, text: str, language: str, training_docs: int
         values.append(v / np.linalg.norm(v))
     rows, labels = Rows.of(grams, values), np.array([languages.index(r["language"]) for r in sample])
     unseen = np.random.default_rng(11).random(len(labels)) < 0.2
+    unseen[np.unique(labels, return_index=True)[1]] = False  # no language is left out of the fit
     if unseen.all() or not unseen.any():
         unseen = np.zeros(len(labels), bool)
     fit = np.flatnonzero(~unseen)

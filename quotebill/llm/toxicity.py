@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .class_sample import draw_per_class
 from .linear_models import Rows, fit_ftrl, softmax
 
 #: Hash buckets of word features, and the word beginnings that count as features.
@@ -68,12 +69,12 @@ class ToxicityChain(NamedTuple):
 def train(docs: DataFrame, id: str, text: str, categories: Sequence[str], training_docs: int = TRAINING_DOCS) -> ToxicityChain:
     """Learn the chain of ``categories``: 0/1 columns of ``docs``, null where unknown.
 
-    About ``training_docs`` of the rows with any label are used, drawn by ``id``; their word
-    features are what reaches the driver. A category without both values gets its constant.
+    About ``training_docs`` of the rows with any label are used, drawn by ``id`` and equally many of
+    each combination of labels as far as there are; their word features are what reaches the driver. A category without both values gets its constant.
     """
     known = docs.where(F.coalesce(*categories).isNotNull() & F.col(text).isNotNull())
-    share = min(1.0, training_docs / max(1, known.select(id, *categories).count()))
-    drawn = known.where(F.pmod(F.xxhash64(F.col(id).cast("string")), F.lit(1 << 20)) < int(share * (1 << 20)))
+    marked = F.array_join(F.array(*[F.col(c).cast("string") for c in categories]), ",", "?")
+    drawn = draw_per_class(known, id, marked, training_docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, list[int]] = {}

@@ -286,6 +286,19 @@ def test_languages_of_held_out_texts(spark):
     assert model.predict(None) == model.predict("12 !") == ("und", 0.0)
 
 
+def test_rare_classes_stay_in_a_small_sample(spark):
+    # Texts made up for this test; one in 300 is in the rare language and toxic ("zorg" stands for an insult).
+    rng = random.Random(12)
+    rows = [(i, invented(rng, ["eau", "qu"] if i % 300 == 0 else ["the", "ing"], 20) + " zorg" * (i % 300 == 0),
+             "rare" if i % 300 == 0 else "common", int(i % 300 == 0)) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    model = language_id.train(docs, "doc_id", "text", "lang", training_docs=100)
+    assert model.predict(invented(rng, ["eau", "qu"]))[0] == "rare" and model.predict(invented(rng, ["the", "ing"]))[0] == "common"
+    chain = toxicity.train(docs, "doc_id", "text", ["toxic"], training_docs=100)
+    scored = toxicity.predict(docs, "text", chain).collect()
+    assert min(r.toxic_score for r in scored if r.toxic) > max(r.toxic_score for r in scored if not r.toxic)
+
+
 def test_nothing_to_learn_from(odd):
     nothing = odd.withColumn("lang", F.lit(None).cast("string"))
     model = language_id.train(nothing, "doc_id", "text", "lang")
