@@ -6,6 +6,7 @@ fitted on a bounded sample of them, and its confidence calibrated on a part it d
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,14 +26,21 @@ TRAINING_DOCS = 3000
 #: The prediction for a text that is null or has no letter.
 UNDETERMINED = "und"
 
-#: UTF-16 units as themselves if they are letters (halves of rarer characters count as such), else a blank.
+#: Characters of two UTF-16 units, and halves without their other one.
+_RARER = re.compile(r"[\ud800-\udfff\U00010000-\U0010ffff]")
+#: UTF-16 units as themselves if they are letters or halves of rarer ones, else a blank.
 _LETTERS = np.array([c if 0xD800 <= c < 0xE000 or chr(c).isalpha() else 32 for c in range(1 << 16)], np.uint16)
 
 
 def gram_counts(text: str | None) -> np.ndarray | None:
     """How often each bucket's n-grams of one to three characters occur in the lower-cased
     text, any run of other characters than letters being one blank. None without a letter."""
-    codes = _LETTERS[np.frombuffer((text or "").lower().encode("utf-16-le", "surrogatepass"), np.uint16)]
+    units = lambda t: np.frombuffer(t.encode("utf-16-le", "surrogatepass"), np.uint16)
+    lower = (text or "").lower()
+    codes = units(lower)
+    if (codes >> 11 == 0xD800 >> 11).any():
+        codes = units(_RARER.sub(lambda c: c[0] if c[0].isalpha() else " ", lower))
+    codes = _LETTERS[codes]
     letter = codes != 32
     if not letter.any():
         return None

@@ -286,6 +286,12 @@ def test_languages_of_held_out_texts(spark):
     assert model.predict(None) == model.predict("12 !") == ("und", 0.0)
 
 
+def test_only_letters_tell_a_language():
+    assert language_id.gram_counts("🙂🎉 12 \ud83d") is None
+    assert language_id.gram_counts("𐐷𐑌") is not None  # Deseret letters
+    assert (language_id.gram_counts("one 🙂 two") == language_id.gram_counts("one two")).all()
+
+
 def test_rare_classes_stay_in_a_small_sample(spark):
     # Texts made up for this test; one in 300 is in the rare language and toxic ("zorg" stands for an insult).
     rng = random.Random(12)
