@@ -14,15 +14,12 @@ from quotebill.llm import jobs, language_id, line_dedup, simhash, toxicity
 from quotebill.llm.staging import saved_table
 from quotebill.sources.tables import read_table
 
-#: Documents whose language is less certain than this are dropped.
-LANGUAGE_SCORE = 0.3
-
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no language that the labelled ones teach."""
     model = language_id.train(docs, "doc_id", "text", "lang")
-    found = language_id.predict(docs, "text", model, "_language", "_score", keep_text=True)
-    return found.where((F.col("_language") != language_id.UNDETERMINED) & (F.col("_score") >= LANGUAGE_SCORE)).select(*docs.columns)
+    found = language_id.predict(docs, "text", model, "_language", "_score", keep_text=True, known_only=True)
+    return found.where(F.col("_language") != language_id.UNDETERMINED).select(*docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -25,6 +25,8 @@ BUCKETS = 1 << 15
 TRAINING_DOCS = 3000
 #: The prediction for a text that is null or has no letter.
 UNDETERMINED = "und"
+#: N-grams in at least this share of a language's training texts are familiar in it.
+FAMILIAR = 0.02
 
 #: Characters of two UTF-16 units, and halves without their other one.
 _RARER = re.compile(r"[\ud800-\udfff\U00010000-\U0010ffff]")
@@ -58,19 +60,28 @@ class LanguageModel(NamedTuple):
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
+    familiar: np.ndarray  # buckets x languages
+    least_familiar: float  # the lowest share of familiar n-grams in held-out texts
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         used = np.flatnonzero(counts)
         values = np.log1p(counts[used]) * self.idf[used]
         return values @ self.weights[used] / max(np.linalg.norm(values), 1e-9) / self.temperature
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language of ``text`` and the model's confidence in it, from 0 to 1."""
+    def familiarity(self, counts: np.ndarray, language: int) -> float:
+        """The share of a text's n-grams that are familiar in a language."""
+        return float(counts @ self.familiar[:, language] / counts.sum())
+
+    def predict(self, text: str | None, known_only: bool = False) -> tuple[str, float]:
+        """The language of ``text`` and the model's confidence in it, from 0 to 1. With
+        ``known_only`` a text less familiar than any held-out one has no language."""
         counts = gram_counts(text)
         if counts is None or not self.languages:
             return UNDETERMINED, 0.0
         chances = softmax(self.scores(counts)[None, :])[0]
         best = int(chances.argmax())
+        if known_only and self.familiarity(counts, best) < self.least_familiar:
+            return UNDETERMINED, 0.0
         return self.languages[best], float(chances[best])
 
 
@@ -123,7 +134,7 @@ def train(docs: DataFrame, id: str, text: str, language: str, training_docs: int
     sample.sort(key=lambda r: (r["language"], r["grams"]))  # rows come in any order
     languages = sorted({r["language"] for r in sample})
     if not languages:
-        return LanguageModel([], idf, np.zeros((BUCKETS, 1)), 1.0)
+        return LanguageModel([], idf, np.zeros((BUCKETS, 1)), 1.0, np.zeros((BUCKETS, 1), bool), 0.0)
     grams = [np.frombuffer(r["grams"], "<i4") for r in sample]
     values = []
     for r, used in zip(sample, grams):
@@ -137,15 +148,27 @@ def train(docs: DataFrame, id: str, text: str, language: str, training_docs: int
     fit = np.flatnonzero(~unseen)
     weights = fit_ftrl(rows.take(fit), labels[fit], len(languages), BUCKETS, l1=0.02, l2=0.01)
     temperature = fit_temperature(rows.take(np.flatnonzero(unseen)).scores(weights), labels[unseen]) if unseen.any() else 1.0
-    return LanguageModel(languages, idf, weights, temperature)
+    familiar = np.zeros((BUCKETS, len(languages)), bool)
+    for k in range(len(languages)):
+        texts_of = [grams[i] for i in fit if labels[i] == k]
+        familiar[:, k] = np.bincount(np.concatenate(texts_of), minlength=BUCKETS) >= max(1, FAMILIAR * len(texts_of))
+    model = LanguageModel(languages, idf, weights, temperature, familiar, 0.0)
+    shares = []
+    for i in np.flatnonzero(unseen):
+        counts = np.zeros(BUCKETS, np.int64)
+        counts[grams[i]] = np.frombuffer(sample[i]["counts"], "<i4")
+        shares.append(model.familiarity(counts, labels[i]))
+    return model._replace(least_familiar=min(shares, default=0.0))
 
 
 def predict(
-    docs: DataFrame, text: str, model: LanguageModel, name: str = "lang_pred", score: str = "score", keep_text: bool = False
+    docs: DataFrame, text: str, model: LanguageModel, name: str = "lang_pred", score: str = "score", keep_text: bool = False,
+    known_only: bool = False,
 ) -> DataFrame:
     """``docs`` with column ``text`` replaced by the predicted language ``name`` and the
     model's confidence ``score``; ``und`` and 0 where the text is null or has no letter. With
-    ``keep_text`` the text stays too."""
+    ``keep_text`` the text stays too, and with ``known_only`` texts in languages that the model
+    doesn't know are ``und`` as well."""
     kept = [c for c in docs.columns if c not in (name, score) and (keep_text or c != text)]
     sent = kept if keep_text else [*kept, text]
     at = sent.index(text)
@@ -153,7 +176,7 @@ def predict(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.predict(t.as_py()) for t in batch.column(at)]
+            found = [model.predict(t.as_py(), known_only) for t in batch.column(at)]
             answers = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *answers], names=schema.names)
 

@@ -305,6 +305,17 @@ def test_rare_classes_stay_in_a_small_sample(spark):
     assert min(r.toxic_score for r in scored if r.toxic) > max(r.toxic_score for r in scored if not r.toxic)
 
 
+def test_foreign_texts_have_no_known_language(spark):
+    # Texts made up for this test, in two languages that are taught and one that isn't.
+    rng = random.Random(13)
+    kinds = {"aa": ["the", "ing", "er", "on"], "bb": ["sch", "ung", "ä", "ei"]}
+    rows = [(i, invented(rng, kinds[k], rng.randrange(10, 80)), k) for i, k in enumerate(list(kinds) * 300)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "doc_id", "text", "lang")
+    assert {model.predict(invented(rng, ["zko", "vy", "pła", "dw"]), known_only=True)[0] for _ in range(50)} == {"und"}
+    known = [model.predict(invented(rng, kinds[k]), known_only=True)[0] == k for k in list(kinds) * 100]
+    assert np.mean(known) > 0.98
+
+
 def test_nothing_to_learn_from(odd):
     nothing = odd.withColumn("lang", F.lit(None).cast("string"))
     model = language_id.train(nothing, "doc_id", "text", "lang")
