@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import byte_bpe, language_id, line_dedup, order_minhash, packing, search, sharding, simhash, toxicity
+from . import (byte_bpe, collocations, jaccard_join, language_id, line_dedup, order_minhash, packing, search, sharding,
+               simhash, toxicity, whitening)
 from .neighbours import with_next
 
 SHARDS = 40
@@ -98,6 +99,21 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return search.top_k(docs, docs.where(F.col("doc_id") % 100 == 0), "doc_id", "text", 10)
 
 
+def linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group of every document whose four-word shingles are nearly those of others."""
+    return jaccard_join.similar_sets(read_table(spark, root, "documents"), "doc_id", "text")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of each language whose words belong together, best first."""
+    return collocations.top_collocations(read_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's first four coordinates after whitening."""
+    return whitening.whiten(read_table(spark, root, "embeddings"), "vec_id", "embedding", 4)
+
+
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document, and their likeness to those of the next document and of
     the text whose second half is replaced by the next document's beginning."""
