@@ -1,152 +1,31 @@
 """Type-tagged JSON images of the quote item store, decoded and re-encoded in the JVM.
 
 Every attribute of an item image is wrapped in a type tag: ``S`` text, ``N`` a number
-written as text, ``BOOL``, ``NULL``, ``M`` an object and ``L`` a list. Spark schemas are
-not recursive, so the parser schema for typed columns is generated from a fixed description
-of the item (``IMAGE_SPEC``). Plain JSON text is made from an image's own text instead, so it
-carries every attribute, known or not, at any depth.
+written as text, ``BOOL``, ``NULL``, ``M`` an object and ``L`` a list. Each object is read once,
+as a map from its attributes' names to their tagged values (``read_members``); an object or a list
+inside stays JSON text until it is read itself. So every attribute is carried along, known or not, at
+any depth, and names are told apart by case.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from .. import constants as C
-
-
-class Scalar:
-    """A tagged scalar: one of S, N, BOOL or NULL."""
-
-
-@dataclass(frozen=True)
-class MapOf:
-    fields: dict
-
-
-@dataclass(frozen=True)
-class ListOf:
-    element: object
-
-
-SCALAR = Scalar()
-
-VIOLATION = MapOf({"occurrenceDate": SCALAR, "convictionDate": SCALAR, "incidentCategory": SCALAR})
-DRIVER = MapOf(
-    {
-        "firstName": SCALAR,
-        "lastName": SCALAR,
-        "DOB": SCALAR,
-        "licenseNumber": SCALAR,
-        "licenseType": SCALAR,
-        "violation": ListOf(VIOLATION),
-    }
-)
-# Attributes a quote payload can carry, including the two known misspellings.
-QUOTE_FIELDS = MapOf(
-    {
-        "quoteID": SCALAR,
-        "producerCode": SCALAR,
-        "reportType": SCALAR,
-        "lob": SCALAR,
-        "baseState": SCALAR,
-        "totalDrivers": SCALAR,
-        "totalDriver": SCALAR,
-        "totalOrderedDrivers": SCALAR,
-        "orderedDriversForCurrReq": SCALAR,
-        "tracker": SCALAR,
-        "firstOrderDate": SCALAR,
-        "startDate": SCALAR,
-        "orderDate": SCALAR,
-        "orderTime": SCALAR,
-        "quoteDate": SCALAR,
-        "quoteTime": SCALAR,
-        "policyNumber": SCALAR,
-        "policyIssueDate": SCALAR,
-        "policyIssueTime": SCALAR,
-        "policyIssued": SCALAR,
-        "shallOrderFlag": SCALAR,
-        "shallOrderflag": SCALAR,
-        "driver": ListOf(DRIVER),
-    }
-)
-PAYLOAD = MapOf({C.PAYLOAD_KEY: QUOTE_FIELDS})
-IMAGE_SPEC = MapOf(
-    {
-        "PK": SCALAR,
-        "SK": SCALAR,
-        "ReportType": SCALAR,
-        "CorrelationID": SCALAR,
-        "chargeUpdatedFlag": SCALAR,
-        "Charge": SCALAR,
-        "currentRequestCharge": SCALAR,
-        "totalCharge": SCALAR,
-        "costPerReport": SCALAR,
-        "OrderCounter": SCALAR,
-        "BindCounter": SCALAR,
-        "BindRatio": SCALAR,
-        "payload": PAYLOAD,
-    }
-)
-
-_SCALAR_TYPE = T.StructType(
-    [
-        T.StructField("S", T.StringType()),
-        T.StructField("N", T.StringType()),
-        T.StructField("BOOL", T.BooleanType()),
-        T.StructField("NULL", T.BooleanType()),
-    ]
-)
-
-
-def member_names(spec: MapOf) -> list[tuple[str, str]]:
-    """(JSON key, field name) pairs of a map's members.
-
-    Struct fields are looked up ignoring case, so a key that differs from an earlier
-    one only by case (the misspelling ``shallOrderflag``) gets a distinct field name.
-    """
-    seen: set[str] = set()
-    out = []
-    for key in spec.fields:
-        name = key if key.lower() not in seen else f"{key}_alt"
-        seen.add(key.lower())
-        out.append((key, name))
-    return out
-
-
-def tagged_type(spec, access: bool = False) -> T.DataType:
-    """The Spark type that ``from_json`` uses to read a tagged value of this shape.
-
-    With ``access`` the member fields carry their field names rather than JSON keys;
-    the two types line up field by field, so a cast renames them.
-    """
-    if isinstance(spec, Scalar):
-        return _SCALAR_TYPE
-    if isinstance(spec, MapOf):
-        inner = T.StructType(
-            [
-                T.StructField(name if access else key, tagged_type(spec.fields[key], access))
-                for key, name in member_names(spec)
-            ]
-        )
-        # ``S`` lets a map that was sent as text be told apart from a missing one.
-        return T.StructType([T.StructField("M", inner), T.StructField("S", T.StringType())])
-    if isinstance(spec, ListOf):
-        return T.StructType([T.StructField("L", T.ArrayType(tagged_type(spec.element, access)))])
-    raise TypeError(spec)
-
 
-IMAGE_TYPE = T.StructType([T.StructField(k, tagged_type(v)) for k, v in IMAGE_SPEC.fields.items()])
-IMAGE_ACCESS_TYPE = T.StructType([T.StructField(k, tagged_type(v, True)) for k, v in IMAGE_SPEC.fields.items()])
+#: Tags whose content is kept as JSON text.
+_NESTED = ("M", "L", "SS", "NS", "BS")
+_VALUE = f"struct<{', '.join(f'{tag}: string' for tag in ('S', 'N', 'BOOL', 'NULL', 'B', *_NESTED))}>"
+_TEXTS = lambda *names: ", ".join(f"{name}: struct<S: string>" for name in names)
+_VIOLATION = f"struct<M: struct<{_TEXTS('occurrenceDate', 'convictionDate', 'incidentCategory')}>>"
+_DRIVER_TEXTS = _TEXTS("firstName", "lastName", "DOB", "licenseNumber", "licenseType")
+_DRIVERS = f"array<struct<M: struct<{_DRIVER_TEXTS}, violation: struct<L: array<{_VIOLATION}>>>>>"
 
 
-def parse_image(text: Column) -> Column:
-    """Parse an image's JSON text (keys are case-sensitive) into accessible fields."""
-    return F.from_json(text, IMAGE_TYPE).cast(IMAGE_ACCESS_TYPE)
+def read_members(text: Column) -> Column:
+    """The attributes of an object, given as JSON text, as a map from name to tagged value."""
+    return F.from_json(text, f"map<string, {_VALUE}>")
 
 
 _PLAIN_NUMBER = "^[-]?[0-9]+([.][0-9]+)?$"
@@ -206,11 +85,25 @@ def plain_json(tagged: Column) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(tagged, F.lit(_TOKEN), F.lit(0)), plain), "")
 
 
+def plain_value(value: Column) -> Column:
+    """Plain JSON text of a tagged value of ``read_members``."""
+    has = lambda tag: value[tag].isNotNull()
+    text = (
+        F.when(has("S"), json_string(value["S"]))
+        .when(has("N"), F.coalesce(number_text(value["N"]), json_string(value["N"])))
+        .when(has("BOOL"), value["BOOL"])
+        .when(has("B"), json_string(value["B"]))
+    )
+    for tag in _NESTED:
+        text = text.when(has(tag), plain_json(F.concat(F.lit(f'{{"{tag}":'), value[tag], F.lit("}"))))
+    return text.otherwise("null")
+
+
 def plain_object(members: Column, extra: dict[str, Column]) -> Column:
-    """Plain JSON text of an object whose tagged ``members`` are given as compact JSON text.
+    """Plain JSON text of an object with the given ``members`` (see ``read_members``).
     ``extra`` maps names to JSON text that replaces or adds a member."""
-    own = F.filter(F.map_entries(F.from_json(members, "map<string,string>")), lambda m: ~m["key"].isin(*extra))
-    written = F.transform(own, lambda m: F.concat(json_string(m["key"]), F.lit(":"), plain_json(m["value"])))
+    own = F.filter(F.map_entries(members), lambda m: ~m["key"].isin(*extra))
+    written = F.transform(own, lambda m: F.concat(json_string(m["key"]), F.lit(":"), plain_value(m["value"])))
     added = F.array(*[F.concat(F.lit(json_key(name)), value) for name, value in extra.items()])
     return F.concat(F.lit("{"), F.array_join(F.concat(written, added), ","), F.lit("}"))
 
@@ -246,4 +139,4 @@ def drivers_of(quote: Column) -> Column:
             F.transform(m["violation"]["L"], violation).alias("violation"),
         )
 
-    return F.transform(quote["driver"]["L"], driver)
+    return F.transform(F.from_json(quote["driver"]["L"], _DRIVERS), driver)

@@ -17,19 +17,21 @@ from ..functions.keys import audit_timestamp, counter_pk, counter_sk
 from ..functions.numbers import bind_ratio, lenient_int
 from .billing import is_policy
 
-_IMG = "_img"
+_IMG, _PAYLOAD, _QUOTE = "_img", "_payload", "_quote"
 
 
 def with_image(changes: DataFrame) -> DataFrame:
-    """Parse ``new_image`` once into the tagged struct ``_img``.
+    """Read ``new_image`` and the two objects inside it, the payload and its quote, once each.
 
-    The parse is produced by a generator (``inline`` of a one-element array): the
-    optimizer inlines a plain projection into every filter and expression that reads
+    Each is produced by a generator (``inline`` of a one-element array): the optimizer
+    inlines a plain projection into every filter and expression that reads
     it, which would parse each image once per reference; it does not move expressions
-    through a generator, so each image is parsed exactly once.
+    through a generator.
     """
-    parsed = F.array(F.struct(TG.parse_image(F.col("new_image")).alias(_IMG)))
-    return changes.select("*", F.inline(parsed))
+    inner = {_IMG: F.col("new_image"), _PAYLOAD: _img("payload", "M"), _QUOTE: F.col(_PAYLOAD)[C.PAYLOAD_KEY]["M"]}
+    for name, text in inner.items():
+        changes = changes.select("*", F.inline(F.array(F.struct(TG.read_members(text).alias(name)))))
+    return changes
 
 
 def _img(*path: str) -> Column:
@@ -40,7 +42,7 @@ def _img(*path: str) -> Column:
 
 
 def _quote() -> Column:
-    return _img("payload", "M", C.PAYLOAD_KEY, "M")
+    return F.col(_QUOTE)
 
 
 def decode_images(changes: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def decode_images(changes: DataFrame) -> DataFrame:
     return rows.select(
         "record_id", "seq", "event_name",
         *[TG.text_of(_img(k)).alias(k) for k in ("PK", "SK", "ReportType", "CorrelationID")],
-        _img("chargeUpdatedFlag", "BOOL").alias("chargeUpdatedFlag"),
+        (_img("chargeUpdatedFlag", "BOOL") == "true").alias("chargeUpdatedFlag"),
         *[TG.decimal_of(_img(k)).alias(k) for k in ("Charge", "currentRequestCharge", "totalCharge", "costPerReport")],
         _img("payload", "M").isNotNull().alias("payload_is_map"),
         *[TG.text_of(q[k]).alias(k) for k in ("quoteID", "producerCode")],
@@ -130,7 +132,7 @@ def dead_letters(cls: DataFrame) -> DataFrame:
         TG.text_of(_quote()["quoteID"]).alias("QuoteId"),
         F.col("new_image").alias("Input"),
         F.col("created_at").alias("sk_utc"),
-        F.when(_img("payload", "M").isNotNull(), TG.plain_json(F.get_json_object("new_image", "$.payload"))).alias("Payload"),
+        F.when(_img("payload", "M").isNotNull(), TG.plain_object(F.col(_PAYLOAD), {})).alias("Payload"),
     )
 
 
@@ -142,7 +144,7 @@ def event_json() -> Column:
     correlation id added, and the payload's report type replaced by the item's."""
     charge = lambda attr: F.coalesce(TG.number_text(_img(attr, "N")), F.lit("0"))
     text = lambda attr: TG.json_string(_img(attr, "S"))
-    chargeback = TG.plain_object(F.get_json_object("new_image", f"$.payload.M.{C.PAYLOAD_KEY}.M"), {
+    quote = TG.plain_object(_quote(), {
         "reportType": text("ReportType"),
         "currentRequestCharge": charge("currentRequestCharge"),
         "charge": charge("Charge"),
@@ -150,9 +152,9 @@ def event_json() -> Column:
         "costPerReport": charge("costPerReport"),
         "correlationID": text("CorrelationID"),
     })
-    return TG.plain_object(F.get_json_object("new_image", "$.payload.M"), {
-        C.PAYLOAD_KEY: chargeback, "PK": text("PK"), "SK": text("SK"),
-        "chargeUpdatedFlag": _img("chargeUpdatedFlag", "BOOL").cast("string"),
+    return TG.plain_object(F.col(_PAYLOAD), {
+        C.PAYLOAD_KEY: quote, "PK": text("PK"), "SK": text("SK"),
+        "chargeUpdatedFlag": _img("chargeUpdatedFlag", "BOOL"),
     })
 
 

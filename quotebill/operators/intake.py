@@ -16,8 +16,6 @@ from ..functions.keys import audit_timestamp, failure_pk
 from ..functions.numbers import lenient_int
 from .joins import broadcast_if_small, last_at_or_before
 
-_PAYLOAD_PATH = f"$.{C.PAYLOAD_KEY}"
-
 # Text fields of a save payload, promoted as sent.
 SAVE_TEXT_FIELDS = [
     "quoteID", "producerCode", "lob", "baseState", "startDate", "reportType", "orderDate", "orderTime",
@@ -50,10 +48,11 @@ def _once(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
 
 
-def _object_at(body: Column, path: str) -> Column:
-    """JSON text of the object at ``path``; null for any other value, such as an object's text."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), path, "variant"))
-    return F.when(kind.startswith("OBJECT"), F.get_json_object(body, path))
+def _payload_object(body: Column) -> Column:
+    """JSON text of the payload object of a save body; null if it is anything else, such as an
+    object's text. Repeated keys don't matter here."""
+    members = F.from_json(body, f"{C.PAYLOAD_KEY} map<string, string>")[C.PAYLOAD_KEY]
+    return F.when(members.isNotNull(), F.get_json_object(body, f"$.{C.PAYLOAD_KEY}"))
 
 
 def request_envelope(requests: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def request_envelope(requests: DataFrame) -> DataFrame:
     """
     is_get = F.col("resource") == F.lit(C.GET_ROUTE)
     body = F.col("body")
-    step1 = _once(requests, _top_keys=F.json_object_keys(body), _payload_text=_object_at(body, _PAYLOAD_PATH))
+    step1 = _once(requests, _top_keys=F.json_object_keys(body), _payload_text=_payload_object(body))
     target = F.when(is_get, body).otherwise(F.col("_payload_text"))
     step2 = _once(
         step1,

@@ -101,7 +101,7 @@ def test_tagged_render_escapes_and_drops_absent(spark):
     img = ('{"PK":{"S":"q\\"1"},"payload":{"M":{"chargeback":{"M":{"quoteID":{"S":"a\\\\b"},'
            '"tracker":{"N":"3.10"},"policyIssued":{"BOOL":false},"lob":{"NULL":true},'
            '"driver":{"L":[{"M":{"firstName":{"S":"Zo\\u00eb"},"violation":{"L":[]}}}]}}}}}}')
-    df = spark.createDataFrame([(img,)], "new_image string").select("new_image", TG.parse_image(F.col("new_image")).alias("_img"))
+    df = spark.createDataFrame([(img,)], "new_image string").select("new_image", TG.read_members(F.col("new_image")).alias("_img"))
     out = df.select(TG.plain_json(F.get_json_object("new_image", "$.payload")).alias("j"), F.col("_img.PK.S").alias("pk")).first()
     assert out["pk"] == 'q"1'
     assert json.loads(out["j"]) == {"chargeback": {"quoteID": "a\\b", "tracker": 3.1, "policyIssued": False, "lob": None,

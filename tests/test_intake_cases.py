@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from quotebill import constants as C
 from quotebill.operators import intake as I
 from quotebill.schemas import REQUESTS_SCHEMA
 
@@ -34,6 +35,14 @@ def test_validation_reasons_in_order(spark):
     }
 
 
+def test_saves_with_a_repeated_key_are_valid(spark):
+    # Made-up saves: one repeats a key, one sends its payload as text, one as a list, one empty.
+    payloads = ['{"quoteID":"1","lob":"a","lob":"b","reportType":"MVR"}', '"{\\"quoteID\\":\\"1\\"}"', '[{"quoteID":"1"}]', "{}"]
+    rows = [(str(i), T0, C.SAVE_ROUTE, {}, f'{{"{C.PAYLOAD_KEY}":{p}}}') for i, p in enumerate(payloads)]
+    got = I.request_validate(spark.createDataFrame(rows, REQUESTS_SCHEMA)).orderBy("request_id").collect()
+    assert [r["reason"] for r in got] == [None, "malformed_body", "malformed_body", "missing_quoteID"]
+
+
 def test_envelope_keys_and_correlation(spark):
     env = {r["request_id"]: r for r in I.request_envelope(calls(spark)).collect()}
     assert env["r1"]["correlation_id"] == "c1" and env["r2"]["correlation_id"] == "r2"

@@ -37,6 +37,7 @@ def test_batch_jobs_run_without_python(spark, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
-def test_change_images_are_parsed_once(spark):
+def test_change_images_are_parsed_once_a_level(spark):
+    # The image, the payload in it and the quote in that are each read once.
     plan = planned(change_jobs.change_enrich(spark, os.path.join(data_root(), "sf0.001")))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(") == 3 and "get_json_object" not in plan
