@@ -152,39 +152,61 @@ def report_defaults(df: DataFrame, quote_col: str = "quoteId") -> DataFrame:
     return out.withColumn(quote_col, F.coalesce(F.col(quote_col), F.lit("")))
 
 
-def transaction_report(
-    extract: DataFrame, keys: Sequence[str] = (), extra_latest: Sequence[str] = ()
-) -> DataFrame:
-    """One billing row per quote, in one aggregation (one shuffle by quote).
+def state(extra_latest: Sequence[str] = (), known: Column | None = None) -> Column:
+    """What a report needs of a quote, as an aggregate: ``struct<_latest, _drivers>``, its latest row and
+    most drivers. With ``known`` only rows that meet it count; without any ``_latest`` is null."""
+    cols = [*LATEST_REPORT_COLUMNS, *(c for c in extra_latest if c not in LATEST_REPORT_COLUMNS)]
+    ranked = F.struct(*latest_order_key(), F.struct(*[F.col(c) for c in cols]).alias("row"))
+    drivers = F.col("totalOrderedDrivers")
+    if known is not None:
+        ranked, drivers = F.when(known, ranked), F.when(known, drivers)
+    return F.struct(F.max(ranked).alias("_latest"), F.max(drivers).alias("_drivers"))
 
-    ``extra_latest`` adds further columns of the latest row (e.g. ``currenttimestamp``,
-    ``lob``) for jobs that need them; the report itself has ten columns.
-    """
-    cols = list(LATEST_REPORT_COLUMNS) + [c for c in extra_latest if c not in LATEST_REPORT_COLUMNS]
-    per_quote = extract.groupBy(*keys, "quoteID").agg(
-        _latest_struct(cols).alias("_l"),
-        F.max("totalOrderedDrivers").alias("_drivers"),
-    )
-    policy = F.col("_l.row.policyNumber")
-    return per_quote.select(
+
+def quote_state(extract: DataFrame, keys: Sequence[str] = (), extra_latest: Sequence[str] = ()) -> DataFrame:
+    """The ``state`` of every quote. Both of its parts are maxima, so the states of parts of the
+    ledger can be merged (``merge_states``)."""
+    return extract.groupBy(*keys, "quoteID").agg(state(extra_latest).alias("_state")).select(*keys, "quoteID", "_state.*")
+
+
+def merge_states(states: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One state per quote from those of parts of the ledger."""
+    return states.groupBy(*keys, "quoteID").agg(F.max("_latest").alias("_latest"), F.max("_drivers").alias("_drivers"))
+
+
+def report_rows(states: DataFrame, keys: Sequence[str] = (), extra_latest: Sequence[str] = ()) -> DataFrame:
+    """The transaction report of quote states, with ``keys`` before and ``extra_latest`` after its ten columns."""
+    latest = lambda c: F.col("_latest.row")[c]
+    return states.select(
         *keys,
-        F.coalesce(F.col("_l.row.baseState"), F.lit("")).alias("baseState"),
-        F.coalesce(F.col("_l.row.producerCode"), F.lit("")).alias("producerCode"),
-        F.coalesce(F.col("_l.row.reportType"), F.lit("")).alias("reportType"),
+        F.coalesce(latest("baseState"), F.lit("")).alias("baseState"),
+        F.coalesce(latest("producerCode"), F.lit("")).alias("producerCode"),
+        F.coalesce(latest("reportType"), F.lit("")).alias("reportType"),
         F.coalesce(F.col("quoteID"), F.lit("")).alias("quoteId"),
-        F.coalesce(F.col("_l.row.costPerReport"), F.lit(0.0)).alias("costPerReport"),
-        F.col("_l.row.quoteDate").alias("quoteDate"),
-        F.coalesce(policy, F.lit("")).alias("policyNumber"),
-        F.col("_l.row.policyIssueDate").alias("policyIssueDate"),
-        F.when(is_policy(policy), F.lit("Y")).otherwise(F.lit("N")).alias("waived"),
+        F.coalesce(latest("costPerReport"), F.lit(0.0)).alias("costPerReport"),
+        latest("quoteDate").alias("quoteDate"),
+        F.coalesce(latest("policyNumber"), F.lit("")).alias("policyNumber"),
+        latest("policyIssueDate").alias("policyIssueDate"),
+        F.when(is_policy(latest("policyNumber")), F.lit("Y")).otherwise(F.lit("N")).alias("waived"),
         F.when(F.col("quoteID").isNull(), F.lit(0))
         .otherwise(F.coalesce(F.col("_drivers"), F.lit(0)))
         .cast("bigint")
         .alias("orderedDriversForCurrReq"),
-        *[F.col("_l.row")[c].alias(c) for c in extra_latest if c not in LATEST_REPORT_COLUMNS],
+        *[latest(c).alias(c) for c in extra_latest if c not in LATEST_REPORT_COLUMNS],
     )
 
 
+def transaction_report(
+    extract: DataFrame, keys: Sequence[str] = (), extra_latest: Sequence[str] = ()
+) -> DataFrame:
+    """One billing row per quote, in one aggregation (one shuffle by quote).
+
+    ``extra_latest`` adds further columns of the latest row (e.g. ``currenttimestamp``,
+    ``lob``) for jobs that need them; the report itself has ten columns.
+    """
+    return report_rows(quote_state(extract, keys, extra_latest), keys, extra_latest)
+
+
 def quote_amount(drivers: Column, cost: Column) -> Column:
     """Exact charge of a quote: drivers times the price of one report."""
     return drivers.cast("bigint") * money(cost)

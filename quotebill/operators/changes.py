@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from .. import constants as C
 from ..functions import tagged as TG
-from ..functions.dates import parse_mdy, yyyymmdd
+from ..functions.dates import combine_date_time, cycle_close_date, parse_mdy, yyyymmdd
 from ..functions.keys import audit_timestamp, counter_pk, counter_sk
 from ..functions.numbers import bind_ratio, lenient_int
+from ..schemas import LEDGER_SCHEMA
 from .billing import is_policy
 
 _IMG, _PAYLOAD, _QUOTE = "_img", "_payload", "_quote"
@@ -224,6 +225,36 @@ def ledger_landing(events: DataFrame) -> DataFrame:
     )
 
 
+def full_ledger_rows(cls: DataFrame) -> DataFrame:
+    """Publishable changes as rows of the billing ledger, with every column that the change can fill.
+
+    The quote's fields come from the payload, report type, price and correlation id from the item. Dates
+    and times that can't be read are null, a missing price is 0. The row's time is that of the
+    change and its landing day that of the record's first arrival.
+    """
+    q = _quote()
+    text = lambda name: TG.text_of(q[name])
+    number = lambda name: lenient_int(F.coalesce(q[name]["N"], q[name]["S"]))
+    said = lambda name: F.lower(F.coalesce(q[name]["BOOL"], q[name]["S"]))
+    flag = lambda name: F.when(said(name).isin("true", "false"), said(name) == "true")
+    amount = lambda name: TG.decimal_of(_img(name)).cast("double")
+    moment = lambda name: combine_date_time(parse_mdy(text(f"{name}Date")), text(f"{name}Time"))
+    first = parse_mdy(text("firstOrderDate"))
+    values = {
+        "producerCode": agency_key(), **{name: text(name) for name in ("lob", "baseState", "quoteID", "policyNumber")},
+        "totalDrivers": F.coalesce(number("totalDrivers"), number("totalDriver")),
+        **{name: number(name) for name in ("totalOrderedDrivers", "orderedDriversForCurrReq")},
+        "costPerReport": F.coalesce(amount("costPerReport"), F.lit(0.0)), "totalCharge": amount("totalCharge"),
+        "firstOrderDate": first, "closedate": cycle_close_date(first), "startDate": parse_mdy(text("startDate")),
+        "orderDate": moment("order"), "quoteDate": moment("quote"), "policyIssueDate": moment("policyIssue"),
+        "policyIssued": flag("policyIssued"), "shallOrderFlag": F.coalesce(flag("shallOrderFlag"), flag("shallOrderflag")),
+        "reportType": _img("ReportType", "S"), "correlationId": _img("CorrelationID", "S"),
+        "currenttimestamp": F.col("created_at"), "ingestion_yyyymmdd": yyyymmdd(F.to_date("arrived_at")),
+    }
+    return cls.where(F.col("reason").isNull()).select(
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields], "record_id")
+
+
 def current_quote_state(events: DataFrame) -> DataFrame:
     """Latest published event (greatest seq) per (quoteID, reportType)."""
     return events.groupBy("quoteID", "reportType").agg(

@@ -15,6 +15,7 @@ from ..functions.dates import combine_date_time, parse_mdy
 from ..functions.keys import audit_timestamp, failure_pk
 from ..functions.numbers import lenient_int
 from .joins import broadcast_if_small, last_at_or_before
+from .ordering import number_rows_within
 
 # Text fields of a save payload, promoted as sent.
 SAVE_TEXT_FIELDS = [
@@ -230,6 +231,29 @@ def quote_lookup(routed: DataFrame) -> DataFrame:
     )
 
 
+def lookup_answers(requests: DataFrame, rates: DataFrame, partitions: int) -> DataFrame:
+    """Each valid get with the priced item that its quote and type had when it was received.
+
+    Every save carries how many of its key there were up to it, so the last save at or before a get
+    is the whole answer. Saves of that very moment count.
+    """
+    gets = request_route(requests).where("kind = 'get'").select("request_id", "correlation_id", "quoteID", "reportType", "received_at")
+    priced = rate_lookup(save_flatten(requests), rates).where(F.col("quoteID").isNotNull() & F.col("reportType").isNotNull())
+    item = {name: F.col(name) for name in ("producerCode", "baseState", "lob", "totalDrivers")} | {
+        "totalOrderedDrivers": F.col("_totalOrderedDrivers"), "policyNumber": F.col("policyNumber"),
+        "firstOrderDate": parse_mdy(F.col("_firstOrderDate")), "costPerReport": F.col("costPerReport")}
+    facts = priced.select("quoteID", "reportType", "received_at", "request_id", F.struct(*[c.alias(n) for n, c in item.items()]).alias("item"))
+    facts = number_rows_within(facts, ["quoteID", "reportType"], [F.col("received_at"), F.col("request_id")], partitions, "saves")
+    facts = facts.select("quoteID", "reportType", "received_at", "request_id", F.struct("item", "saves", "request_id").alias("save"))
+    answered = last_at_or_before(
+        gets, facts, "request_id", ["quoteID", "reportType"], "received_at", "received_at", ["request_id"],
+        "save", lambda c: F.date_trunc("hour", c), "answer")
+    return answered.select(
+        "request_id", "correlation_id", "quoteID", "reportType", F.col("answer").isNotNull().alias("found"),
+        *[F.col(f"answer.item.{n}").alias(n) for n in item], F.col("answer.saves").alias("saves"),
+        F.col("answer.request_id").alias("saved_request_id"))
+
+
 def request_failure_audit(requests: DataFrame) -> DataFrame:
     """A failure audit row for every save call that could not be accepted."""
     bad = validated(requests).where(~F.col("valid") & (F.col("resource") == F.lit(C.SAVE_ROUTE)))

@@ -12,13 +12,17 @@ folder) that states the same result over the same tables; ``reference_sql`` load
 from __future__ import annotations
 
 import os
+import re
+
+from .. import constants
 
 _HERE = os.path.dirname(__file__)
 
 
 def reference_sql(name: str) -> str:
+    """The job's reference query. Names in braces are those of ``constants``, such as ``{SAVE_ROUTE}``."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+        return re.sub(r"\{([A-Z]+(?:_[A-Z]+)+)\}", lambda m: getattr(constants, m[1]), fh.read())
 
 
 def reference_sql_names() -> list[str]:

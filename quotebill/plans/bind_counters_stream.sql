@@ -7,7 +7,7 @@ k AS (SELECT *, CASE WHEN json_valid(new_image) THEN new_image END AS im FROM f)
 kept AS (
   SELECT * FROM k
   WHERE event_name <> 'REMOVE' AND new_image IS NOT NULL AND json_extract(im, '$.payload') IS NOT NULL
-    AND NOT coalesce(json_extract_string(im, '$.PK.S') = 'v0ProducerCode#' || json_extract_string(im, '$.payload.M.chargeback.M.reportType.S'), false)
+    AND NOT coalesce(json_extract_string(im, '$.PK.S') = 'v0ProducerCode#' || json_extract_string(im, '$.payload.M.{PAYLOAD_KEY}.M.reportType.S'), false)
 ),
 cls AS (
   SELECT *,
@@ -17,20 +17,20 @@ cls AS (
          WHEN json_extract_string(im, '$.ReportType.S') IS NULL THEN 'missing_ReportType'
          WHEN json_extract(im, '$.chargeUpdatedFlag.BOOL') IS NULL THEN 'missing_chargeUpdatedFlag'
          WHEN json_extract_string(im, '$.CorrelationID.S') IS NULL THEN 'missing_CorrelationID'
-         WHEN json_extract(im, '$.payload.M.chargeback.M.quoteID') IS NULL THEN 'missing_quoteID'
-         WHEN json_extract(im, '$.payload.M.chargeback.M.producerCode') IS NULL THEN 'missing_producerCode'
-         WHEN json_extract(im, '$.payload.M.chargeback.M.firstOrderDate') IS NOT NULL
-              AND coalesce(json_extract_string(im, '$.payload.M.chargeback.M.firstOrderDate.S'), 'x') <> ''
-              AND CASE WHEN regexp_full_match(json_extract_string(im, '$.payload.M.chargeback.M.firstOrderDate.S'), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(json_extract_string(im, '$.payload.M.chargeback.M.firstOrderDate.S'), '%m/%d/%Y') AS DATE) END IS NULL THEN 'bad_firstOrderDate'
+         WHEN json_extract(im, '$.payload.M.{PAYLOAD_KEY}.M.quoteID') IS NULL THEN 'missing_quoteID'
+         WHEN json_extract(im, '$.payload.M.{PAYLOAD_KEY}.M.producerCode') IS NULL THEN 'missing_producerCode'
+         WHEN json_extract(im, '$.payload.M.{PAYLOAD_KEY}.M.firstOrderDate') IS NOT NULL
+              AND coalesce(json_extract_string(im, '$.payload.M.{PAYLOAD_KEY}.M.firstOrderDate.S'), 'x') <> ''
+              AND CASE WHEN regexp_full_match(json_extract_string(im, '$.payload.M.{PAYLOAD_KEY}.M.firstOrderDate.S'), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(json_extract_string(im, '$.payload.M.{PAYLOAD_KEY}.M.firstOrderDate.S'), '%m/%d/%Y') AS DATE) END IS NULL THEN 'bad_firstOrderDate'
     END AS reason
   FROM kept
 ),
 pub AS (
   SELECT record_id, seq, event_name, created_at, arrived_at,
-    coalesce(json_extract_string(im, '$.payload.M.chargeback.M.producerCode.S'), json_extract_string(im, '$.payload.M.chargeback.M.producerCode.N')) AS key,
-    json_extract_string(im, '$.payload.M.chargeback.M.quoteID.S') AS quoteID, json_extract_string(im, '$.ReportType.S') AS reportType,
+    coalesce(json_extract_string(im, '$.payload.M.{PAYLOAD_KEY}.M.producerCode.S'), json_extract_string(im, '$.payload.M.{PAYLOAD_KEY}.M.producerCode.N')) AS key,
+    json_extract_string(im, '$.payload.M.{PAYLOAD_KEY}.M.quoteID.S') AS quoteID, json_extract_string(im, '$.ReportType.S') AS reportType,
     json_extract_string(im, '$.PK.S') AS PK, json_extract_string(im, '$.CorrelationID.S') AS CorrelationID,
-    json_extract_string(im, '$.payload.M.chargeback.M.policyNumber.S') AS policyNumber, CASE WHEN regexp_full_match(json_extract_string(im, '$.payload.M.chargeback.M.firstOrderDate.S'), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(json_extract_string(im, '$.payload.M.chargeback.M.firstOrderDate.S'), '%m/%d/%Y') AS DATE) END AS firstOrderDate
+    json_extract_string(im, '$.payload.M.{PAYLOAD_KEY}.M.policyNumber.S') AS policyNumber, CASE WHEN regexp_full_match(json_extract_string(im, '$.payload.M.{PAYLOAD_KEY}.M.firstOrderDate.S'), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(json_extract_string(im, '$.payload.M.{PAYLOAD_KEY}.M.firstOrderDate.S'), '%m/%d/%Y') AS DATE) END AS firstOrderDate
   FROM cls WHERE reason IS NULL
 ),
 state AS (

@@ -8,8 +8,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from .. import constants as C
+from ..functions.dates import yyyymm
 from ..operators import billing as B
 from ..operators import monthly as M
 from ..operators import runs as R
@@ -31,10 +33,6 @@ AGGREGATE_FULL_SCHEMA = T.StructType(
     ]
 )
 
-# Largest number of requested runs that is broadcast to the ledger scan; beyond it the
-# runs are joined by a shuffle on (type, order month).
-RUNS_BROADCAST_LIMIT = 100_000
-
 
 def close_month(spark: SparkSession, ledger: DataFrame, run: R.Run, out_root: str):
     """Run the monthly close of one run and file its outputs under the close month.
@@ -68,31 +66,36 @@ def close_month(spark: SparkSession, ledger: DataFrame, run: R.Run, out_root: st
 
 
 def monthly_close(spark: SparkSession, root: str) -> DataFrame:
-    """The full monthly billing of one run, filed under its cycle-close month."""
+    """The full monthly billing of one run, filed under its cycle-close month with each stage's outcome."""
     out = shared_dir(spark, "monthly_close")
-    result, _ = close_month(spark, read_table(spark, root, "quote_ledger"), DEFAULT_RUN, out)
+    result, statuses = close_month(spark, read_table(spark, root, "quote_ledger"), DEFAULT_RUN, out)
+    P.write_report_partition(
+        spark.createDataFrame(list(statuses.items()), "stage string, status string"), out, "status",
+        DEFAULT_RUN.report_type, DEFAULT_RUN.close_yyyymm)
     return result
 
 
-def bill_runs(ledger: DataFrame, good_runs: DataFrame, broadcast_runs: bool) -> tuple[DataFrame, DataFrame]:
-    """Bill many runs in one plan: ledger rows join their runs on (type, order month)
-    with the ingestion window as a filter; run columns are grouping keys throughout."""
+_RUN_KEYS = ["report_type", "start_date", "end_date", "order_yyyymm", "cycle_close_yyyymm"]
+
+
+def report_runs_at_once(ledger: DataFrame, good_runs: DataFrame) -> DataFrame:
+    """The transaction reports of many runs, with their run columns.
+
+    The ingestion windows of the runs of one type and order month are cut at each other's bounds. A
+    ledger row falls into one such piece at most, so rows aren't copied however many runs
+    overlap; each piece is reduced to a state per quote, and the states are merged per run.
+    """
+    month = ["report_type", "order_yyyymm"]
+    starts = good_runs.select(*month, F.col("ingestion_from").alias("piece"))
+    ends = good_runs.select(*month, (F.col("ingestion_to") + 1).alias("piece"))
+    upto = F.lead("piece").over(Window.partitionBy(*month).orderBy("piece"))
+    pieces = starts.union(ends).distinct().withColumn("next_piece", upto).where("next_piece is not null")
     keyed = ledger.select(
-        "*", F.upper(F.col("reportType")).alias("_type"),
-        (F.year("firstOrderDate") * 100 + F.month("firstOrderDate")).alias("_month"),
-    )
-    runs_side = F.broadcast(good_runs) if broadcast_runs else good_runs
-    ext = keyed.join(
-        runs_side,
-        (keyed["_type"] == good_runs["report_type"])
-        & (keyed["_month"] == good_runs["order_yyyymm"])
-        & keyed["ingestion_yyyymmdd"].between(good_runs["ingestion_from"], good_runs["ingestion_to"]),
-        "inner",
-    )
-    keys = ["report_type", "start_date", "end_date", "order_yyyymm", "cycle_close_yyyymm"]
-    txn = B.transaction_report(ext, keys=keys)
-    agg = B.aggregate_report(txn, C.DEFAULT_THRESHOLD, keys=keys)
-    return txn, agg
+        "*", F.upper(F.col("reportType")).alias("report_type"), yyyymm(F.col("firstOrderDate")).alias("order_yyyymm"))
+    in_piece = (F.col("ingestion_yyyymmdd") >= F.col("piece")) & (F.col("ingestion_yyyymmdd") < F.col("next_piece"))
+    states = B.quote_state(keyed.join(pieces, month).where(in_piece), keys=[*month, "piece"])
+    held = good_runs.join(pieces, month).where("piece between ingestion_from and ingestion_to").select(*_RUN_KEYS, "piece")
+    return B.report_rows(B.merge_states(states.join(held, [*month, "piece"]), keys=_RUN_KEYS), keys=_RUN_KEYS)
 
 
 def close_all_runs(spark: SparkSession, ledger: DataFrame, runs: DataFrame, out_root: str) -> DataFrame:
@@ -104,15 +107,14 @@ def close_all_runs(spark: SparkSession, ledger: DataFrame, runs: DataFrame, out_
     """
     good, rejected = R.valid_runs(runs)
     rejected.write.mode("overwrite").parquet(os.path.join(out_root, "rejected_runs"))
-    # The run list is a small control table; its size is checked before broadcasting
-    # and its bounds become literal scan filters.
+    # The runs' bounds become literal scan filters.
     stats = good.agg(
         F.count(F.lit(1)).alias("n"), F.min("ingestion_from").alias("lo"), F.max("ingestion_to").alias("hi")
     ).first()
     if not stats["n"]:
         return spark.createDataFrame([], _ALL_RUNS_SCHEMA)
     pruned = ledger.where(F.col("ingestion_yyyymmdd").between(F.lit(stats["lo"]), F.lit(stats["hi"])))
-    txn, _ = bill_runs(pruned, good, stats["n"] <= RUNS_BROADCAST_LIMIT)
+    txn = report_runs_at_once(pruned, good)
     labels = [
         F.lower(F.col("report_type")).alias("type_label"),
         F.col("cycle_close_yyyymm").alias("ingestion_yyyymm"),
@@ -121,8 +123,7 @@ def close_all_runs(spark: SparkSession, ledger: DataFrame, runs: DataFrame, out_
     part_cols = ["type_label", "ingestion_yyyymm", "run_label"]
     # The per-quote rows feed three outputs; they are computed once.
     txn = txn.persist(StorageLevel.MEMORY_AND_DISK)
-    keys = ["report_type", "start_date", "end_date", "order_yyyymm", "cycle_close_yyyymm"]
-    agg = B.aggregate_report(txn, C.DEFAULT_THRESHOLD, keys=keys)
+    agg = B.aggregate_report(txn, C.DEFAULT_THRESHOLD, keys=_RUN_KEYS)
     data_schemas = {}
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for kind, df, key in (("transaction", txn, "quoteId"), ("aggregate", agg, "producerCode")):
@@ -155,7 +156,7 @@ def close_all_runs(spark: SparkSession, ledger: DataFrame, runs: DataFrame, out_
                                 f"run_label={run_label}")
             spark.createDataFrame([], data_schemas[kind]).write.mode("overwrite").parquet(path)
     written = spark.read.schema(agg_schema).parquet(os.path.join(out_root, "aggregate"))
-    written = written.join(F.broadcast(run_keys), part_cols, "left_semi")
+    written = written.join(run_keys, part_cols, "left_semi")
     written = written.withColumn("report_type", F.upper(F.col("type_label")))
     return written.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in _ALL_RUNS_SCHEMA.fields])
 

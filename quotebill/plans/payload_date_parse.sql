@@ -1,23 +1,23 @@
 WITH j0 AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS vb FROM quote_requests),
 j AS (SELECT *, CASE WHEN json_type(vb) = 'OBJECT' THEN vb END AS jb FROM j0),
 p AS (
-  SELECT *, CASE WHEN json_type(json_extract(jb, '$.chargeback')) = 'OBJECT'
-    THEN CAST(json_extract(jb, '$.chargeback') AS VARCHAR) END AS pj
+  SELECT *, CASE WHEN json_type(json_extract(jb, '$.{PAYLOAD_KEY}')) = 'OBJECT'
+    THEN CAST(json_extract(jb, '$.{PAYLOAD_KEY}') AS VARCHAR) END AS pj
   FROM j
 ),
 env AS (
   SELECT request_id, resource, 'APIGateway' AS source, body, received_at, headers, jb, pj,
     coalesce(map_extract_value(headers, 'x-correlation-id'), request_id) AS correlation_id,
-    CASE WHEN resource = '/getChargeback' THEN json_extract_string(jb, '$.quoteID') ELSE json_extract_string(pj, '$.quoteID') END AS quoteID,
-    CASE WHEN resource = '/getChargeback' THEN json_extract_string(jb, '$.reportType') ELSE json_extract_string(pj, '$.reportType') END AS reportType,
-    CASE WHEN resource = '/getChargeback' THEN json_keys(jb) ELSE json_keys(pj) END AS tkeys
+    CASE WHEN resource = '{GET_ROUTE}' THEN json_extract_string(jb, '$.quoteID') ELSE json_extract_string(pj, '$.quoteID') END AS quoteID,
+    CASE WHEN resource = '{GET_ROUTE}' THEN json_extract_string(jb, '$.reportType') ELSE json_extract_string(pj, '$.reportType') END AS reportType,
+    CASE WHEN resource = '{GET_ROUTE}' THEN json_keys(jb) ELSE json_keys(pj) END AS tkeys
   FROM p
 ),
 val AS (
   SELECT *,
-    CASE WHEN resource IS NULL OR resource NOT IN ('/saveChargeback', '/getChargeback') THEN 'unknown_route'
+    CASE WHEN resource IS NULL OR resource NOT IN ('{SAVE_ROUTE}', '{GET_ROUTE}') THEN 'unknown_route'
          WHEN jb IS NULL THEN 'malformed_body'
-         WHEN resource = '/saveChargeback' AND pj IS NULL THEN 'malformed_body'
+         WHEN resource = '{SAVE_ROUTE}' AND pj IS NULL THEN 'malformed_body'
          WHEN NOT list_contains(tkeys, 'quoteID') THEN 'missing_quoteID'
          WHEN NOT list_contains(tkeys, 'reportType') THEN 'missing_reportType' END AS reason
   FROM env
@@ -32,7 +32,7 @@ flat AS (
     TRY_CAST(CASE WHEN list_contains(json_keys(pj), 'totalDrivers') THEN json_extract_string(pj, '$.totalDrivers') ELSE json_extract_string(pj, '$.totalDriver') END AS INTEGER) AS totalDrivers,
     pj AS payload, resource, correlation_id, received_at,
     json_extract_string(pj, '$.firstOrderDate') AS fod, TRY_CAST(json_extract_string(pj, '$.totalOrderedDrivers') AS INTEGER) AS tod
-  FROM val WHERE reason IS NULL AND resource = '/saveChargeback'
+  FROM val WHERE reason IS NULL AND resource = '{SAVE_ROUTE}'
 )
 SELECT request_id, CASE WHEN regexp_full_match(fod, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(fod, '%m/%d/%Y') AS DATE) END AS first_order_date, CASE WHEN regexp_full_match(startDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(startDate, '%m/%d/%Y') AS DATE) END AS start_date,
   CASE WHEN CASE WHEN regexp_full_match(orderDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(orderDate, '%m/%d/%Y') AS DATE) END IS NULL THEN NULL

@@ -1,8 +1,8 @@
 """The append-only audit log of accepted and failed saves and change records.
 
-Each write is a batch folder written in one overwrite, so writing the same batch again
-after a restart replaces it instead of adding rows. ``source_id`` identifies a row;
-the reader keeps one row per source even if two batches carried it.
+``source_id`` identifies a row. ``merge_audit_rows`` adds rows of sources that the log doesn't hold
+yet. Streams write each micro-batch as a folder of its own in one overwrite, so running the same batch again
+after a restart replaces it instead of adding rows; the reader keeps one row per source.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from .insert_only import insert_new
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("source_id", T.StringType()),
@@ -42,6 +44,11 @@ def conform_audit(df: DataFrame) -> DataFrame:
     )
 
 
+def merge_audit_rows(rows: DataFrame, root: str) -> DataFrame:
+    """Add audit rows to the log, each source once; returns the whole log."""
+    return insert_new(conform_audit(rows), os.path.join(root, "audit"), "source_id")
+
+
 def write_audit_batch(rows: DataFrame, root: str, batch: str) -> None:
     """Write one batch of audit rows; rewriting the same batch replaces it."""
     conform_audit(rows).write.mode("overwrite").parquet(os.path.join(root, "audit", f"batch={batch}"))

@@ -8,6 +8,7 @@ private scratch folder, so that tests and one-machine runs work out of the box.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -41,3 +42,11 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     from .. import __version__
 
     return os.path.join(shared_root(spark), f"quotebill-{__version__}", *parts)
+
+
+def dir_for_input(spark: SparkSession, job: str, root: str) -> str:
+    """A folder for what a job keeps about the tables in ``root``: a checkpoint matches its source, and
+    what was written for one folder of tables is never taken for another's."""
+    path = root if "://" in root else os.path.abspath(root)
+    path = path.rstrip("/")
+    return shared_dir(spark, job, f"{os.path.basename(path) or 'data'}-{hashlib.sha1(path.encode()).hexdigest()[:10]}")

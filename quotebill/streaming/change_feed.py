@@ -37,7 +37,7 @@ def new_first_arrivals(spark: SparkSession, batch: DataFrame, state_root: str, b
     return first.join(seen, "record_id", "left_anti")
 
 
-def _remember(fresh: DataFrame, state_root: str, batch_id: int) -> None:
+def remember(fresh: DataFrame, state_root: str, batch_id: int) -> None:
     """Store the ids a batch consumed, range-partitioned and sorted, so that every file
     covers a narrow id range and later range lookups skip most files and row groups."""
     parts = int(fresh.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -49,7 +49,7 @@ def publisher_batch(spark: SparkSession, out_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_first_arrivals(spark, batch, out_root, batch_id).persist()
         publish(spark, fresh, out_root, batch_name(batch_id))
-        _remember(fresh, out_root, batch_id)
+        remember(fresh, out_root, batch_id)
         fresh.unpersist()
 
     return handle
@@ -76,7 +76,7 @@ def landing_batch(spark: SparkSession, out_root: str):
         (rows.repartitionByRange(parts, "ingestion_yyyymmdd", "record_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ingestion_yyyymmdd", "batch").parquet(folder(out_root, "ledger")))
-        _remember(fresh, out_root, batch_id)
+        remember(fresh, out_root, batch_id)
         fresh.unpersist()
 
     return handle

@@ -99,10 +99,12 @@ def apply_deltas(spark: SparkSession, out_root: str):
         months = [tuple(r) for r in touched.select("reportType", "order_year", "order_month").distinct().collect()]
         earlier = read_or_empty(spark, folder(out_root, "counters"), _COUNTS_SCHEMA).where(
             (F.col("batch") < batch_name(batch_id)) & _months_filter(months))
-        latest = earlier.join(touched.select(*GROUP), GROUP, "left_semi").withColumn(
+        latest = earlier.withColumn(
             "_r", F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.col("batch").desc()))
-        ).where(F.col("_r") == 1)
-        new = touched.join(latest, GROUP, "left").select(
+        ).where(F.col("_r") == 1).withColumnsRenamed({name: f"_{name}" for name in GROUP})
+        # An unknown agency is a group like any other.
+        same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in GROUP]
+        new = touched.join(latest, same, "left").select(
             *GROUP,
             (F.coalesce(F.col("OrderCounter"), F.lit(0)) + F.col("d_o")).cast("long").alias("OrderCounter"),
             (F.coalesce(F.col("BindCounter"), F.lit(0)) + F.col("d_b")).cast("long").alias("BindCounter"),
