@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from .class_sample import draw_per_class
 from .linear_models import Rows, fit_ftrl, fit_temperature, softmax
+from .staging import release_worker_memory
 
 #: Hash buckets of n-grams.
 BUCKETS = 1 << 15
@@ -89,6 +90,7 @@ def _document_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
     """In how many texts each bucket occurs, and how many texts have letters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_worker_memory()
         seen, texts = np.zeros(BUCKETS + 1, np.int64), 0
         for batch in batches:
             for value in batch.column(0):
@@ -175,6 +177,7 @@ def predict(
     schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField(name, T.StringType()), T.StructField(score, T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_worker_memory()
         for batch in batches:
             found = [model.predict(t.as_py(), known_only) for t in batch.column(at)]
             answers = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]

@@ -16,7 +16,6 @@ import json
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from .staging import checkpointed
+from .staging import checkpointed, kept_in_worker
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
@@ -77,12 +76,6 @@ class WordEncoder:
         return b"".join(map(known.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker, so that later ones find its words."""
-    return WordEncoder(path)
-
-
 def token_pieces(
     docs: DataFrame, id: str, text: str, tokenizer: str, longest: int = SEQUENCE_TOKENS, end: int = END_TOKEN
 ) -> DataFrame:
@@ -93,7 +86,7 @@ def token_pieces(
     last = np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = kept_in_worker(WordEncoder, tokenizer)  # later tasks find its words
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(at, 256), []

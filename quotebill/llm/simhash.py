@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .components import connected_components
-from .staging import checkpointed, free_name
+from .staging import checkpointed, free_name, release_worker_memory
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -54,6 +54,7 @@ def fingerprints(docs: DataFrame, text: str, shingle_words: int = SHINGLE_WORDS,
     schema = T.StructType([*(docs.schema[k] for k in keys), T.StructField(name, T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_worker_memory()
         for batch in batches:
             texts = batch.column(len(keys)).cast(pa.binary())
             found = pa.array([simhash(t.as_py(), shingle_words) for t in texts], pa.int64())

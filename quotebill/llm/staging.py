@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,23 @@ def saved_table(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_WORKER_MEMORY: dict[tuple, object] = {}
+
+
+def kept_in_worker(make: Callable, *args):
+    """``make(*args)``, shared by all tasks of a Python worker until it is asked for something else.
+    Workers outlive a stage; what one operator learned is not to take memory from the next."""
+    if (make, *args) not in _WORKER_MEMORY:
+        release_worker_memory()
+        _WORKER_MEMORY[(make, *args)] = make(*args)
+    return _WORKER_MEMORY[(make, *args)]
+
+
+def release_worker_memory() -> None:
+    """Drop what ``kept_in_worker`` holds in this Python worker."""
+    _WORKER_MEMORY.clear()
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, lengthened until no column of ``df`` has that name in any spelling."""
     taken = {c.lower() for c in df.columns}
