@@ -15,6 +15,7 @@ from ..sources.tables import read_table
 from . import (byte_bpe, collocations, jaccard_join, language_id, line_dedup, order_minhash, packing, search, sharding,
                simhash, toxicity, whitening)
 from .neighbours import with_next
+from .staging import saved_table
 
 SHARDS = 40
 #: A document is toxic from this score on.
@@ -70,9 +71,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(doc_id, text, junk, toxic)`` of the documents that ``labels`` covers."""
+    """``(doc_id, text, junk, toxic)`` of about ``toxicity.TRAINING_DOCS`` documents drawn from ``labels``."""
     marks = labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+    drawn = toxicity.draw_labelled(marks, "doc_id", ["junk", "toxic"])
+    # Only labels are drawn from, and the sample is bounded, so no other text is moved.
+    return saved_table(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled-documents")
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:

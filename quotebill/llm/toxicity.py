@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from .class_sample import draw_per_class
 from .linear_models import Rows, fit_ftrl, softmax
+from .staging import release_worker_memory
 
 #: Hash buckets of word features, and the word beginnings that count as features.
 BUCKETS = 1 << 18
@@ -66,15 +67,20 @@ class ToxicityChain(NamedTuple):
         return earlier
 
 
+def draw_labelled(rows: DataFrame, id: str, categories: Sequence[str], most: int = TRAINING_DOCS) -> DataFrame:
+    """About ``most`` of the ``rows`` with any label, drawn by ``id`` and equally many of each combination
+    of labels as far as there are."""
+    known = rows.where(F.coalesce(*categories).isNotNull())
+    return draw_per_class(known, id, F.array_join(F.array(*[F.col(c).cast("string") for c in categories]), ",", "?"), most)
+
+
 def train(docs: DataFrame, id: str, text: str, categories: Sequence[str], training_docs: int = TRAINING_DOCS) -> ToxicityChain:
     """Learn the chain of ``categories``: 0/1 columns of ``docs``, null where unknown.
 
-    About ``training_docs`` of the rows with any label are used, drawn by ``id`` and equally many of
-    each combination of labels as far as there are; their word features are what reaches the driver. A category without both values gets its constant.
+    About ``training_docs`` of the rows are used (see ``draw_labelled``); their word features are what
+    reaches the driver. A category without both values gets its constant.
     """
-    known = docs.where(F.coalesce(*categories).isNotNull() & F.col(text).isNotNull())
-    marked = F.array_join(F.array(*[F.col(c).cast("string") for c in categories]), ",", "?")
-    drawn = draw_per_class(known, id, marked, training_docs)
+    drawn = draw_labelled(docs.where(F.col(text).isNotNull()), id, categories, training_docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, list[int]] = {}
@@ -143,6 +149,7 @@ def predict(docs: DataFrame, text: str, chain: ToxicityChain, keep_text: bool =
     useful = np.packbits(chain.useful())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_worker_memory()
         known: dict[str, list[int]] = {}
         counts = np.unpackbits(useful)[:BUCKETS]
         for batch in batches:
