@@ -20,6 +20,7 @@ STRETCH = 1_000_000
 #: A message is taken as quoted if it said at least this share of the quote.
 LEAST_SHARE = 0.5
 #: Of a piece that more messages than this say, such as a greeting, only the latest earlier one is considered.
+#: Runs of such lines are pieces too, so a quote of several common lines still leads to who said them together.
 COMMON = 100
 #: The low bits of a piece's key hold its length, up to this.
 _LENGTH = (1 << 12) - 1
@@ -31,8 +32,9 @@ def _level(line: Column) -> Column:
 
 
 def _pieces(lines: Column) -> Column:
-    """Keys of what some lines say without marks, case and white space, in three lists: the
-    whole, the paragraphs and the lines. All are empty if nothing is left."""
+    """Keys of what some lines say without marks, case and white space, in four lists: the
+    whole, the paragraphs, the lines, and all runs of 2, 4, 8 and so on lines that follow each
+    other. All are empty if nothing is left."""
 
     def keys(said: Column, kind: str) -> Column:
         key = lambda x: F.xxhash64(x, F.lit(kind)).bitwiseAND(F.lit(~_LENGTH)).bitwiseOR(F.least(F.length(x), F.lit(_LENGTH)).cast("bigint"))
@@ -40,7 +42,12 @@ def _pieces(lines: Column) -> Column:
 
     def cut(bare: Column) -> Column:
         paragraphs = F.transform(F.split(F.array_join(bare, "\n"), "\n\n+"), lambda x: F.replace(x, F.lit("\n"), F.lit("")))
-        return F.array(keys(F.array(F.array_join(bare, "")), "whole"), keys(paragraphs, "part"), keys(bare, "part"))
+        return F.array(keys(F.array(F.array_join(bare, "")), "whole"), keys(paragraphs, "part"), keys(bare, "part"), keys(let(F.filter(bare, lambda x: x != ""), runs), "run"))
+
+    def runs(bare: Column) -> Column:
+        steps = F.filter(F.array(*[F.lit(1 << k) for k in range(1, 31)]), lambda n: n <= F.size(bare))
+        starts = lambda n: F.sequence(F.lit(1), F.size(bare) - n + 1)
+        return F.flatten(F.transform(steps, lambda n: F.transform(starts(n), lambda i: F.array_join(F.slice(bare, i, n), "\n"))))
 
     return let(F.transform(lines, lambda x: F.lower(F.regexp_replace(x, r"[\s>]+", ""))), cut)
 
@@ -65,15 +72,16 @@ def _share(pieces: Column, said: Column) -> Column:
     """How much of a quote's ``pieces`` is among those ``said``, from 0 to 1: by lines or by
     paragraphs, whichever is more, as mail programs break lines anew."""
     size = lambda keys: F.aggregate(keys, F.lit(0).cast("bigint"), lambda sum, k: sum + k.bitwiseAND(F.lit(_LENGTH)))
-    return F.array_max(F.transform(pieces, lambda keys: size(F.array_intersect(keys, said)) / size(keys)))
+    return F.array_max(F.transform(pieces, lambda keys: F.try_divide(size(F.array_intersect(keys, said)), size(keys))))
 
 
 def _quoted_messages(parsed: DataFrame) -> DataFrame:
     """``(id, parent_id)`` of the messages that quote an earlier one."""
-    holders = parsed.select(F.explode(F.array_distinct(F.flatten("said"))).alias("piece"), "at", F.col("id").alias("parent_id"))
+    holders = saved_table(
+        parsed.select(F.explode(F.array_distinct(F.flatten("said"))).alias("piece"), "at", F.col("id").alias("parent_id")), "said-pieces")
     quotes = parsed.select("id", (F.col("at") - 1).alias("before"), F.explode("quoted").alias("q")).select("id", "before", "q.*")
-    asked = quotes.select(
-        F.struct("id", "level").alias("quote"), "before", F.explode(F.array_distinct(F.flatten("pieces"))).alias("piece"))
+    asked = saved_table(quotes.select(
+        F.struct("id", "level").alias("quote"), "before", F.explode(F.array_distinct(F.flatten("pieces"))).alias("piece")), "quoted-pieces")
 
     common = saved_table(holders.groupBy("piece").count().where(F.col("count") > COMMON).select("piece"), "common-pieces")
     rare = asked.join(common, "piece", "left_anti").join(holders.join(common, "piece", "left_anti"), "piece").where("at <= before")
@@ -114,15 +122,19 @@ def rebuild_threads(messages: DataFrame, id: str, order: str, text: str) -> Data
 
 
 def _roots(linked: DataFrame) -> DataFrame:
-    """``linked`` with ``conversation_id`` and ``depth``. Each round doubles the steps every message
-    looks back, so even long threads take few rounds."""
-    here = checkpointed(linked.withColumns({
-        "conversation_id": F.coalesce("parent_id", "id"), "depth": F.when(F.col("parent_id").isNull(), 0).otherwise(1)}))
+    """``linked`` with ``conversation_id`` and ``depth``. Each round doubles the steps that messages look
+    back, so even long threads take few rounds; messages that have found their first one take part in no more."""
+    start = linked.withColumns({
+        "conversation_id": F.coalesce("parent_id", "id"), "depth": F.when(F.col("parent_id").isNull(), 0).otherwise(1)})
+    start = checkpointed(start)
+    found, open_ = start.where("depth = 0"), start.where("depth > 0")
+    settled = start.limit(0)
     while True:
-        above = here.where("depth > 0").select(
+        above = settled.union(open_).select(
             F.col("id").alias("_id"), F.col("conversation_id").alias("_root"), F.col("depth").alias("_depth"))
-        if not here.join(above, F.col("conversation_id") == F.col("_id"), "left_semi").limit(1).count():
-            return here
-        here = checkpointed(here.join(above, F.col("conversation_id") == F.col("_id"), "left").select(
-            "id", "at", "parent_id", F.coalesce("_root", "conversation_id").alias("conversation_id"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")))
+        step = checkpointed(open_.join(above, F.col("conversation_id") == F.col("_id"), "left"))
+        settled = settled.union(step.where("_id is null").select(*start.columns))
+        open_ = step.where("_id is not null").select(
+            "id", "at", "parent_id", F.col("_root").alias("conversation_id"), (F.col("depth") + F.col("_depth")).alias("depth"))
+        if open_.isEmpty():
+            return found.union(settled)
