@@ -177,6 +177,16 @@ def test_partial_quotes_find_the_message(spark, monkeypatch):
     assert got == {0: None, 1: None, 2: None, 3: 0, 4: 0, 5: 1, 6: None}
 
 
+def test_a_quote_of_common_lines_leads_to_who_said_them_together(spark, monkeypatch):
+    # Messages made up for this test: both lines are common, but only message 3 has them together.
+    monkeypatch.setattr(quote_threads, "COMMON", 2)
+    said = {1: "hello all", 2: "see below", 3: "intro three\nhello all\nsee below\nmore", 4: "hello all", 5: "see below", 6: "hello all", 7: "see below"}
+    rows = [*said.items(), (8, "> hello all\n> see below\nyes")]
+    mail = spark.createDataFrame([(i, i, t) for i, t in rows], "id bigint, at bigint, text string")
+    got = {r.id: r for r in quote_threads.rebuild_threads(mail, "id", "at", "text").collect()}
+    assert got[8].parent_id == 3 and len(got) == 8
+
+
 def test_shards_are_even_and_keep_groups(spark):
     rng = random.Random(4)
     rows = [(i, i % 900 if i < 3000 else -1, rng.randrange(20, 400)) for i in range(6000)]
@@ -193,6 +203,21 @@ def test_shards_are_even_and_keep_groups(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_every_group_that_fits_in_a_shard_stays_whole(spark):
+    rng = random.Random(8)
+    sizes = [rng.randrange(1, 220) for _ in range(60)] + [1] * 4000 + [2500]
+    rows = [(i, g, 10) for i, g in enumerate(g for g, n in enumerate(sizes) for _ in range(n))]
+    df = spark.createDataFrame(rows, "id bigint, g bigint, size bigint")
+    got = sharding.assign_shards(df, 12, F.col("size"), F.col("g"), F.col("id")).collect()
+    homes, filled = {}, [0] * 12
+    for r in got:
+        homes.setdefault(r.g, set()).add(r["shard"])
+        filled[r["shard"]] += 1
+    assert len(got) == len(rows) and max(filled) < 1.1 * min(filled)
+    assert {g for g, s in homes.items() if len(s) > 1} == {len(sizes) - 1}  # the one larger than a shard
+    assert sorted((r["shard"], r.slot) for r in got) == [(s, i) for s, n in enumerate(filled) for i in range(n)]
+
+
 def test_shards_of_odd_tables(odd):
     got = sharding.assign_shards(odd, 3, F.octet_length("text"), F.col("text"), F.col("doc_id")).collect()
     assert len(got) == odd.count() and {r["shard"] for r in got} <= {0, 1, 2}
