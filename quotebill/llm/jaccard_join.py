@@ -37,6 +37,8 @@ LISTED_SHARE = 0.2
 _LISTED_BELOW = int(LISTED_SHARE * (1 << 64))
 #: Shingles of sets that one task compares; larger clusters are compared in parts, two at a time.
 PART_SHINGLES = 2_000_000
+#: Rows, of 32 bits each, that tell tasks which texts are compared.
+MARKS = 1 << 18
 _SEED = 42
 
 
@@ -179,6 +181,16 @@ def _compare(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
             reached.extend(near)
 
 
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose ``id`` is no ``member`` of ``wanted``, so that their texts are not
+    moved. The bits of a hash of each member are sent to all tasks, in ``MARKS`` rows at most."""
+    place = lambda id: F.pmod(F.xxhash64(id), F.lit(32 * MARKS))
+    bit = lambda id: F.pow(F.lit(2), place(id) % 32).cast("bigint")
+    word = lambda id: F.floor(place(id) / 32)
+    marks = wanted.groupBy(word("member").alias("word")).agg(F.bit_or(bit("member")).alias("bits"))
+    return docs.join(F.broadcast(marks), word("id") == marks.word).where(F.col("bits").bitwiseAND(bit("id")) != 0).select(*docs.columns)
+
+
 def heavy_links(docs: DataFrame, sets: DataFrame, names: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``(a, b)``: links that connect all linked ``sets``. ``names`` has the ``id`` of a row of
     ``docs`` (``id``, ``text``) for every set."""
@@ -191,7 +203,7 @@ def heavy_links(docs: DataFrame, sets: DataFrame, names: DataFrame, shingle_word
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(F.col("id").alias("member"), "cluster", F.least("mine", "other").alias("lo"), F.greatest("mine", "other").alias("hi")),
         "clusters")
-    texts = docs.join(dealt, docs["id"].eqNullSafe(dealt["member"])).select("cluster", "lo", "hi", "text")
+    texts = _likely(docs, dealt).join(dealt, F.col("id").eqNullSafe(F.col("member"))).select("cluster", "lo", "hi", "text")
 
     def links(group: list[bytes]) -> Iterator[tuple[int, int]]:
         sets = {s.tobytes(): s for s in (shingle_set(t, shingle_words) for t in group)}
