@@ -5,13 +5,14 @@ by piece of text and position. Merging it with itself at adjacent positions give
 occurrences of longer phrases; these are grouped and counted, and only occurrences of frequent
 groups are kept for the next length.
 
-A relation is kept as blocks, each an array with one entry per position: the phrase that starts
-there, or 0. A 0 also stands between pieces, so no phrase crosses them. Words and phrases are
-named by 64-bit hashes.
+A relation is kept as blocks of positions in ascending order with the phrase that starts there.
+A position is left free between pieces, so no phrase crosses them. Words and phrases are named by
+64-bit hashes.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -35,9 +36,9 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")] = 1
 _KIND[list(PIECE_ENDS)] = 2
-_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64)
-#: Bytes of text in a block.
-_BLOCK = 1 << 20
+#: Bytes of text in a block, and its columns.
+_BLOCK = 1 << 19
+_RELATION = "steps binary, codes binary, names binary"
 #: Groups are counted under so many keys at first. Those that may be frequent are marked in a bitmap
 #: of a fixed number of bits; a chance hit costs time only, as exact counts follow.
 _KEY_BITS = 40
@@ -57,23 +58,22 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where((left != 0) & (right != 0), name, np.uint64(0))
 
 
-def _words_of(text: np.ndarray, language: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names of the words of ``text`` (bytes) with 0 between pieces, and where the words start
-    and end. ``language`` is a number for each byte, which the names depend on."""
+def _words_of(text: np.ndarray, language: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names of the words of ``text`` (lower-case bytes) with 0 between pieces, and where the words
+    start and end. The names depend on the number ``language`` too."""
     kind = _KIND[text]
     inside = np.concatenate([[False], kind == 0, [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64), starts, ends
-    place = np.arange(len(text), dtype=np.uint64)
     length = ends - starts
     own = np.flatnonzero(kind == 0)
-    place = place[own] - np.repeat(starts, length).astype(np.uint64)
+    place = (own - np.repeat(starts, length)).astype(np.uint64)
     # A sum of letters, each times a random-looking odd number for its place in the word.
-    letters = (_LOWER[text[own]] + np.uint64(1)) * (_mixed(place + np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1))
+    letters = (_mixed(place + np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)) * (text[own] + np.uint64(1))
     first = np.concatenate([[0], np.cumsum(length)[:-1]])
-    names = _mixed(np.add.reduceat(letters, first) + language[starts]) | np.uint64(1)
+    names = _mixed(np.add.reduceat(letters, first) + np.uint64(language)) | np.uint64(1)
     pieces = np.cumsum(kind == 2)[starts]
     at = np.arange(len(starts)) + np.concatenate([[0], np.cumsum(np.diff(pieces) > 0)])
     placed = np.zeros(at[-1] + 1, np.uint64)
@@ -82,52 +82,65 @@ def _words_of(text: np.ndarray, language: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def word_occurrences(docs: DataFrame, language: str, text: str) -> DataFrame:
-    """``(phrases, words)``: blocks of the relation of single words, each with the words it holds
-    as ``array<struct<lang, word, name, n>>``."""
-    schema = "phrases array<bigint>, words array<struct<lang:string,word:string,name:bigint,n:bigint>>"
-
-    def block(texts: list[bytes], languages: list[str]) -> pa.RecordBatch:
-        flat = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-        seeds = np.array([xxhash.xxh64_intdigest(x.encode()) for x in languages], np.uint64)
-        lengths = [len(t) + 1 for t in texts]
-        placed, starts, ends = _words_of(flat, np.repeat(seeds, lengths))
+    """Blocks of the relation of single words, each of one language ``lang``, with the ``words`` it
+    holds as ``array<struct<word, name, n>>``."""
+    schema = f"{_RELATION}, lang string, words array<struct<word:string,name:bigint,n:bigint>>"
+
+    def block(language: str, texts: list[bytes]) -> pa.RecordBatch:
+        whole = b"\n".join(texts).lower()
+        placed, starts, ends = _words_of(np.frombuffer(whole, np.uint8), xxhash.xxh64_intdigest(language.encode()))
         names, first, n = np.unique(placed[placed != 0], return_index=True, return_counts=True)
-        whole = flat.tobytes().lower()
-        owner = np.searchsorted(np.cumsum(lengths), starts[first], side="right")
-        struct = pa.StructArray.from_arrays([
-            pa.array([languages[i] for i in owner], pa.string()),
-            pa.array([whole[a:b] for a, b in zip(starts[first], ends[first])], pa.binary()).cast(pa.string()),
-            pa.array(names.view(np.int64)), pa.array(n)], names=["lang", "word", "name", "n"])
-        return pa.RecordBatch.from_arrays([_one_list(pa.array(placed.view(np.int64))), _one_list(struct)], names=["phrases", "words"])
+        words = pa.array([whole[a:b] for a, b in zip(starts[first], ends[first])], pa.binary()).cast(pa.string())
+        return _block(placed, {"lang": pa.array([language]), "words": _one_list([words, names.view(np.int64), n], ["word", "name", "n"])})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, languages, size = [], [], 0
+        waiting: dict[str, list[bytes]] = defaultdict(list)
+        size: Counter[str] = Counter()
         for batch in batches:
-            for language, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                texts.append(text.as_py())
-                languages.append(language)
-                size += len(texts[-1]) + 1
-                if size >= _BLOCK:
-                    yield block(texts, languages)
-                    texts, languages, size = [], [], 0
-        if texts:
-            yield block(texts, languages)
+            for language, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
+                waiting[name := language.as_py()].append(text.as_py())
+                size[name] += len(waiting[name][-1]) + 1
+                if size[name] >= _BLOCK or size.total() >= 8 * _BLOCK:
+                    fullest = max(size, key=size.__getitem__)
+                    del size[fullest]
+                    yield block(fullest, waiting.pop(fullest))
+        yield from (block(*rest) for rest in waiting.items())
 
     known = docs.where(F.col(text).isNotNull())
     return known.select(F.coalesce(F.col(language), F.lit(UNKNOWN)), F.col(text)).mapInArrow(run, schema)
 
 
-def _one_list(values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def _one_list(columns: list, names: list[str]) -> pa.ListArray:
+    """A column with one row, the list of structs made of ``columns``."""
+    structs = pa.StructArray.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
+    return pa.ListArray.from_arrays(pa.array([0, len(structs)], pa.int32()), structs)
+
+
+def _block(phrases: np.ndarray, more: dict[str, pa.Array]) -> pa.RecordBatch:
+    """A row of a relation: steps between positions that have a phrase, and these phrases as
+    numbers of the different ``names``. Spark moves them as they are, far faster than lists."""
+    at = np.flatnonzero(phrases)
+    names, codes = np.unique(phrases[at], return_inverse=True)
+    parts = np.diff(at, prepend=0).astype("<u4"), codes.astype("<u2" if len(names) <= 1 << 16 else "<u4"), names
+    return pa.RecordBatch.from_pydict({**{k: pa.array([p.tobytes()], pa.binary()) for k, p in zip(("steps", "codes", "names"), parts)}, **more})
+
+
+def _phrases(steps: bytes, codes: bytes, names: bytes) -> np.ndarray:
+    """What ``_block`` was given, without 0s at the end."""
+    at = np.cumsum(np.frombuffer(steps, "<u4"), dtype=np.int64)
+    found = np.zeros(at[-1] + 1 if len(at) else 0, np.uint64)
+    if len(at):
+        found[at] = np.frombuffer(names, np.uint64)[np.frombuffer(codes, f"<u{len(codes) // len(at)}")]
+    return found
 
 
 def _merged(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each block: phrases that start at a position and at the next one, and the longer
     phrase both make. Phrases not marked in ``frequent`` count as missing."""
     for batch in batches:
-        for block in batch.column(0):
-            have = block.values.to_numpy(zero_copy_only=False).view(np.uint64)
-            have = np.where(_marked(frequent, have), have, np.uint64(0))
+        for block in zip(*batch.columns):
+            have = _phrases(*(part.as_py() for part in block))
+            have[~_marked(frequent, have)] = 0
             yield have[:-1], have[1:], _joined(have[:-1], have[1:])
 
 
@@ -155,24 +168,35 @@ def _candidate_groups(relation: DataFrame, frequent: np.ndarray, least: int) ->
             names, n = np.unique(longer[longer != 0] & np.uint64((1 << _KEY_BITS) - 1), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n.astype(np.int32))], names=["name", "n"])
 
-    return relation.select("phrases").mapInArrow(run, "name bigint, n int").groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return relation.select("steps", "codes", "names").mapInArrow(run, "name bigint, n int").groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def _longer_occurrences(relation: DataFrame, shorter: np.ndarray, frequent: np.ndarray) -> DataFrame:
-    """Blocks ``(phrases, groups)`` of the relation of phrases one word longer, cut to those marked
-    in ``frequent``, and how often each pair of shorter phrases makes one."""
-    schema = "phrases array<bigint>, groups array<struct<name:bigint,first:bigint,last:bigint,n:bigint>>"
+    """Blocks of the relation of phrases one word longer, cut to those marked in ``frequent``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, longer in _merged(batches, shorter):
+            longer[~_marked(frequent, longer)] = 0
+            if longer.any():
+                yield _block(longer, {})
+
+    return relation.select("steps", "codes", "names").mapInArrow(run, _RELATION)
+
+
+def _groups(relation: DataFrame, shorter: np.ndarray, frequent: np.ndarray, least: int) -> DataFrame:
+    """``(name, first, last, n)``: which two phrases make each longer one marked in ``frequent``, and how
+    often, if that is ``least`` times."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, longer in _merged(batches, shorter):
             longer = np.where(_marked(frequent, longer), longer, np.uint64(0))
             names, at, n = np.unique(longer, return_index=True, return_counts=True)
             some = names != 0
-            columns = [names[some], first[at[some]], last[at[some]], n[some]]
-            groups = pa.StructArray.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["name", "first", "last", "n"])
-            yield pa.RecordBatch.from_arrays([_one_list(pa.array(longer.view(np.int64))), _one_list(groups)], names=["phrases", "groups"])
+            columns = names[some], first[at[some]], last[at[some]], n[some]
+            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["name", "first", "last", "n"])
 
-    return relation.select("phrases").mapInArrow(run, schema)
+    counted = relation.select("steps", "codes", "names").mapInArrow(run, "name bigint, first bigint, last bigint, n bigint")
+    return counted.groupBy("name", "first", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def frequent_phrases(docs: DataFrame, language: str = "lang", text: str = "text", longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -186,7 +210,7 @@ def frequent_phrases(docs: DataFrame, language: str = "lang", text: str = "text"
     """
     relation = saved_table(word_occurrences(docs, language, text), "word-occurrences")
     words = saved_table(
-        relation.select(F.inline("words")).groupBy("name", "lang", "word").agg(F.sum("n").alias("n")), "words")
+        relation.select("lang", F.inline("words")).groupBy("name", "lang", "word").agg(F.sum("n").alias("n")), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     known = words.where(F.col("n") >= least).select(
         "name", "lang", F.array("word").alias("words"), F.array("n").alias("starts"), F.array("n").alias("ends"))
@@ -194,9 +218,9 @@ def frequent_phrases(docs: DataFrame, language: str = "lang", text: str = "text"
     marked = _bitmap(known)
     for length in range(2, longest + 1):
         candidates = _bitmap(_candidate_groups(relation, marked, least))
-        relation = saved_table(_longer_occurrences(relation, marked, candidates), f"occurrences-{length}")
-        groups = relation.select(F.inline("groups")).groupBy("name", "first", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        groups = saved_table(groups, f"phrases-{length}")
+        groups = saved_table(_groups(relation, marked, candidates, least), f"phrases-{length}")
+        if length < longest:
+            relation = saved_table(_longer_occurrences(relation, marked, _bitmap(groups)), f"occurrences-{length}")
         within = groups.select(F.explode(F.array_distinct(F.array("first", "last"))).alias("part"), "n").groupBy("part").agg(F.max("n").alias("longer"))
         found.append(known.join(within, known.name == within.part, "left").drop("part"))
         first = known.select(F.col("name").alias("first"), "lang", F.col("words").alias("head"), "starts")
