@@ -104,6 +104,7 @@ def word_occurrences(docs: DataFrame, language: str, text: str) -> DataFrame:
                     fullest = max(size, key=size.__getitem__)
                     del size[fullest]
                     yield block(fullest, waiting.pop(fullest))
+            pa.default_memory_pool().release_unused()
         yield from (block(*rest) for rest in waiting.items())
 
     known = docs.where(F.col(text).isNotNull())
@@ -142,6 +143,7 @@ def _merged(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator
             have = _phrases(*(part.as_py() for part in block))
             have[~_marked(frequent, have)] = 0
             yield have[:-1], have[1:], _joined(have[:-1], have[1:])
+        pa.default_memory_pool().release_unused()
 
 
 def _marked(bitmap: np.ndarray, names: np.ndarray) -> np.ndarray:
