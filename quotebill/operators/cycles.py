@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from .. import constants as C
 from ..functions.dates import cycle_close_date, yyyymm, yyyymmdd
@@ -98,3 +99,69 @@ def agency_statement(txn: DataFrame, threshold=C.DEFAULT_THRESHOLD, keep: Sequen
         "producerCode", F.lit("total").alias("kind"), "drivers", "report_cost",
         B.bill_amount(F.col("bind_ratio"), F.col("gross"), threshold).alias("amount"), "bind_ratio")
     return quotes.unionByName(totals, allowMissingColumns=True)
+
+
+def price_periods(prices: DataFrame) -> DataFrame:
+    """``prices`` as periods: each price holds from ``validFrom`` until ``validTo``, the day of its state and
+    type's next one (null: to this day). Of prices for one day the one recorded last holds."""
+    card = ["BaseState", "ReportType"]
+    last = F.max(F.struct("recordedAt", "costPerReport"))["costPerReport"].alias("price")
+    following = F.lead("validFrom").over(Window.partitionBy(*card).orderBy("validFrom"))
+    return prices.groupBy(*card, "validFrom").agg(last).withColumn("validTo", following)
+
+
+def quotes_at_right_price(ledger: DataFrame, prices: DataFrame) -> DataFrame:
+    """The billed quotes of every closed cycle with the price they were billed at and the right one,
+    which held on the day their reports were first ordered. Where no price held, the billed one is right."""
+    in_time = F.col("ingestion_yyyymmdd") <= yyyymmdd(cycle_close_date(F.col("firstOrderDate")))
+    states = _by_cycle(ledger).where(in_time).groupBy(*RUN_KEYS, "quoteID").agg(
+        B.state().alias("state"), F.min("firstOrderDate").alias("order_day")).select(*RUN_KEYS, "quoteID", "order_day", "state.*")
+    quotes = B.report_rows(states, [*RUN_KEYS, "order_day"]).drop("reportType")
+    held = price_periods(prices).withColumnsRenamed({"BaseState": "price_state", "ReportType": "price_type"})
+    on_order = (
+        (F.upper("baseState") == F.col("price_state")) & (F.col("report_type") == F.col("price_type"))
+        & (F.col("order_day") >= F.col("validFrom")) & (F.col("validTo").isNull() | (F.col("order_day") < F.col("validTo"))))
+    billed = money(F.col("costPerReport"))
+    return quotes.join(held, on_order, "left").select(
+        *RUN_KEYS, "producerCode", "quoteId", "baseState", "order_day", "policyNumber", "waived", "orderedDriversForCurrReq",
+        "costPerReport", F.coalesce("price", billed).cast("double").alias("right_price"),
+        F.coalesce(F.col("price") != billed, F.lit(False)).alias("repriced"))
+
+
+def price_corrections(quotes: DataFrame, threshold=C.DEFAULT_THRESHOLD) -> DataFrame:
+    """Credit or extra charge of each agency and cycle, given ``quotes_at_right_price``.
+
+    Prices don't change which quotes are bound, so both bills share one ratio and one aggregation.
+    """
+    gross = lambda price: F.sum(F.when(F.col("waived") == "N", B.quote_amount(F.col("orderedDriversForCurrReq"), F.col(price))))
+    bills = quotes.groupBy(*RUN_KEYS, "producerCode").agg(
+        bind_ratio(F.count_if(F.col("policyNumber") != ""), F.count("*")).alias("ratio"),
+        gross("costPerReport").alias("billed"), gross("right_price").alias("right"), F.count_if("repriced").alias("repriced_quotes"))
+    owed = bills.select("*", *[B.bill_amount(F.col("ratio"), F.col(g), threshold).alias(f"{g}_amount") for g in ("billed", "right")])
+    return owed.select(
+        *RUN_KEYS, "producerCode", "billed_amount", "right_amount",
+        cents(money(F.col("right_amount")) - money(F.col("billed_amount"))).alias("correction"), "repriced_quotes")
+
+
+def unbilled_quotes(ledger: DataFrame) -> DataFrame:
+    """Unbound quotes with ordered reports that no cycle charges for, and the first reason that applies.
+
+    ``type``: such reports are never billed; ``no_order_date``: no row tells the order month; ``late``: all rows
+    landed outside their cycle; ``no_price``: every cycle that has the quote bills it at a price of 0.
+    A waiver by an agency's bind ratio is no reason. Rows without a quote id are left out.
+    """
+    first = F.col("firstOrderDate")
+    in_cycle = F.col("ingestion_yyyymmdd").between(yyyymmdd(F.trunc(first, "MM")), yyyymmdd(cycle_close_date(first)))
+    months = ledger.where("quoteID is not null").groupBy(
+        "quoteID", F.upper("reportType").alias("report_type"), F.trunc(first, "MM").alias("month")
+    ).agg(B.state().alias("now"), B.state(known=in_cycle).alias("billed"))
+    quotes = months.groupBy("quoteID", "report_type").agg(
+        F.max("now._latest")["row"].alias("latest"), F.max("now._drivers").cast("bigint").alias("drivers"),
+        F.count("month").alias("dated"), F.count("billed._latest").alias("cycles"),
+        F.count_if(F.col("billed._latest.row.costPerReport") != 0).alias("priced"))
+    reason = (
+        F.when(~F.col("report_type").isin(*C.REPORT_TYPES), "type").when(F.col("dated") == 0, "no_order_date")
+        .when(F.col("cycles") == 0, "late").when(F.col("priced") == 0, "no_price"))
+    return quotes.where(~B.is_policy(F.col("latest.policyNumber")) & (F.col("drivers") > 0)).select(
+        "quoteID", "report_type", F.coalesce("latest.producerCode", F.lit("")).alias("producerCode"), "drivers", reason.alias("reason")
+    ).where("reason is not null")

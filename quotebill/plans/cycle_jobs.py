@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from ..operators import changes as CH
 from ..operators import cycles as CY
 from ..operators import intake as I
 from ..operators import item_store as S
+from ..operators import quote_history as H
 from ..operators.ordering import number_rows_within
 from ..sources.tables import read_table
-from ..sources.workdir import shared_dir
+from ..sources.workdir import dir_for_input, shared_dir
 from .billing_jobs import DEFAULT_RUN
 
 #: The day whose open cycles ``open_cycle_watch`` looks at.
@@ -66,3 +68,31 @@ def quote_flow_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         I.save_flatten(read_table(spark, root, "quote_requests")),
         CH.published(CH.classified(read_table(spark, root, "item_changes"))),
         read_table(spark, root, "quote_ledger"))
+
+
+def price_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Credit or extra charge of each agency and order month by the prices that held when reports were ordered.
+
+    The quotes are written with both prices, those to correct under ``repriced=true``; each run has its own folder.
+    """
+    out = os.path.join(dir_for_input(spark, "price_corrections", root), f"run={uuid.uuid4().hex}")
+    quotes = CY.quotes_at_right_price(read_table(spark, root, "quote_ledger"), read_table(spark, root, "price_history"))
+    quotes.write.partitionBy("repriced").parquet(out)
+    return CY.price_corrections(spark.read.schema(quotes.schema).parquet(out))
+
+
+def unbilled_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Unbound quotes whose reports no cycle ever charges for, with the reason."""
+    return CY.unbilled_quotes(read_table(spark, root, "quote_ledger"))
+
+
+def quote_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every quote's agency, policy, drivers and price as periods.
+
+    The stored history gains the ledger's days that it doesn't hold yet; rows that lack the quote id or
+    the timestamp are set aside.
+    """
+    out = dir_for_input(spark, "quote_history", root)
+    ledger = read_table(spark, root, "quote_ledger")
+    H.add_days(H.unplaced_rows(ledger), os.path.join(out, "set_aside"))
+    return H.quote_periods(H.add_days(H.moments(ledger), os.path.join(out, "moments")))

@@ -87,6 +87,16 @@ RATE_CARD_SCHEMA = T.StructType(
     ]
 )
 
+PRICE_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("BaseState", T.StringType()),
+        T.StructField("ReportType", T.StringType()),
+        T.StructField("validFrom", T.DateType()),
+        T.StructField("costPerReport", T.DecimalType(18, 4)),
+        T.StructField("recordedAt", T.TimestampNTZType()),
+    ]
+)
+
 RUNS_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -104,6 +114,7 @@ TABLE_SCHEMAS = {
     "producer_counters": COUNTERS_SCHEMA,
     "bind_lookups": LOOKUPS_SCHEMA,
     "rate_card": RATE_CARD_SCHEMA,
+    "price_history": PRICE_HISTORY_SCHEMA,
     "report_runs": RUNS_SCHEMA,
 }
 

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "quote_ledger", "quote_requests", "item_changes", "producer_counters",
-    "bind_lookups", "rate_card", "report_runs",
+    "bind_lookups", "rate_card", "price_history", "report_runs",
 ]
 
 
