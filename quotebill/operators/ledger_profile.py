@@ -59,13 +59,16 @@ def ledger_quality_profile(ledger: DataFrame) -> DataFrame:
 
 
 def quote_lifecycle(ledger: DataFrame) -> DataFrame:
-    """Per quote and type: distinct updates, first order, first and last update, binding."""
+    """Per quote and type: distinct updates, first order, first and last update, binding.
+
+    Equal rows become one first, so that what is left to count apart is the agency alone.
+    """
     ts = F.col("currenttimestamp")
     out = (
-        ledger.where(F.col("quoteID").isNotNull())
+        row_copies(ledger.where(F.col("quoteID").isNotNull()))
         .groupBy("quoteID", F.upper(F.col("reportType")).alias("report_type"))
         .agg(
-            F.count_distinct(F.struct(*LEDGER_COLUMNS)).alias("updates"),
+            F.count(F.lit(1)).alias("updates"),
             F.min("firstOrderDate").alias("first_order_date"),
             F.min(ts).alias("first_seen"),
             F.max(ts).alias("last_seen"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -17,34 +17,36 @@ from .runs import Run
 RUN_KEYS = ["report_type", "order_yyyymm"]
 
 
-def run_statistics(extract: DataFrame, txn: DataFrame, agg: DataFrame) -> DataFrame:
-    """Rows, distinct quotes and agencies and the outcome of each stage of one run."""
-
-    def status(rows):
-        return F.when(rows == 0, F.lit("no_data")).otherwise(F.lit("ok"))
-
-    ext = extract.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("quoteID").alias("quotes"),
-        F.count_distinct("producerCode").alias("producers"),
-    ).select(F.lit("extract").alias("stage"), "*")
-    tx = txn.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("quoteId").alias("quotes"),
-        F.count_distinct("producerCode").alias("producers"),
-    ).select(F.lit("transaction").alias("stage"), "*")
-    ag = agg.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum("orderCounter"), F.lit(0)).alias("quotes"),
-        F.count_distinct("producerCode").alias("producers"),
-    ).select(F.lit("aggregate").alias("stage"), "*")
-    return ext.unionByName(tx).unionByName(ag).select(
-        "stage",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("quotes").cast("bigint").alias("quotes"),
-        F.col("producers").cast("bigint").alias("producers"),
-        status(F.col("rows")).alias("status"),
-    )
+def run_statistics(extract: DataFrame) -> DataFrame:
+    """Rows, distinct quotes and agencies and the outcome of each stage of one run, from one scan of its extract.
+
+    A quote is billed to the agency of its latest row, so what is known of each quote and agency tells
+    of all stages. In reports, but not in the extract, a null quote or agency is ''.
+    """
+    pairs = extract.groupBy("quoteID", "producerCode").agg(F.count("*").alias("rows"), B.state()["_latest"].alias("latest"))
+    billed = F.col("latest").eqNullSafe(F.max("latest").over(Window.partitionBy("quoteID")))
+    quotes = lambda kind: F.count_if(F.col("billed") & F.coalesce(kind, F.lit(False)))
+    agencies = pairs.withColumn("billed", billed).groupBy("producerCode").agg(
+        F.sum("rows").alias("rows"), F.count_if("billed").alias("lines"), quotes(F.col("quoteID") != "").alias("named"),
+        quotes(F.col("quoteID") == "").alias("blank"), quotes(F.col("quoteID").isNull()).alias("unknown"))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    some = lambda column: F.when(column > 0, 1).otherwise(0)
+    named_agency = F.coalesce(F.col("producerCode") != "", F.lit(False))
+    run = agencies.agg(
+        *[total(name).alias(name) for name in ("rows", "lines", "named", "blank", "unknown")],
+        F.count("producerCode").alias("producers"),
+        (F.count_if(named_agency & (F.col("lines") > 0)) + some(F.count_if(~named_agency & (F.col("lines") > 0)))).alias("bills"))
+
+    def stage(name: str, rows: Column, quotes: Column, producers: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("stage"), rows.alias("rows"), quotes.cast("bigint").alias("quotes"), producers.alias("producers"),
+            F.when(rows == 0, "no_data").otherwise("ok").alias("status"))
+
+    c = F.col
+    return run.select(F.inline(F.array(
+        stage("extract", c("rows"), c("named") + c("blank"), c("producers")),
+        stage("transaction", c("lines"), c("named") + some(c("blank") + c("unknown")), c("bills")),
+        stage("aggregate", c("bills"), c("lines"), c("bills")))))
 
 
 def threshold_sensitivity(txn: DataFrame, thresholds: Sequence[int]) -> DataFrame:

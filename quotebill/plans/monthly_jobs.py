@@ -190,9 +190,7 @@ def monthly_close_all_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def run_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Counts and outcome of the extract, transaction and aggregate stages of the run."""
-    extract = B.monthly_extract(read_table(spark, root, "quote_ledger"), DEFAULT_RUN)
-    txn = B.transaction_report(extract)
-    return M.run_statistics(extract, txn, B.aggregate_report(txn, DEFAULT_RUN.threshold))
+    return M.run_statistics(B.monthly_extract(read_table(spark, root, "quote_ledger"), DEFAULT_RUN))
 
 
 def report_order(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotebill.operators import billing as B
+from quotebill.operators import monthly as M
 from quotebill.operators import runs as R
 from quotebill.functions.numbers import bind_ratio
 from quotebill.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
@@ -124,3 +125,16 @@ def test_billing_cycle_rejects_bad_runs(spark):
     assert got[1]["valid"] and got[1]["close_date"] == dt.date(2024, 2, 29) and got[1]["report_type_norm"] == "MVR"
     assert not any(got[i]["valid"] for i in (2, 3, 4))
     assert got[2]["close_date"] is None
+
+
+def test_run_statistics_of_nameless_quotes_and_agencies(spark):
+    def stages(rows):
+        return [tuple(r) for r in M.run_statistics(ledger(spark, rows)).collect()]
+
+    day = ("2023-01-05", "2023-01-05 09:00:00", 1, 4.0, None)
+    rows = [
+        row("1", "0100", 20230105, *day), row("1", "0200", 20230105, "2023-01-05", "2023-01-06 09:00:00", 1, 4.0, None),
+        row(None, None, 20230105, *day), row("", "", 20230105, *day), row("", "", 20230105, *day),
+    ]
+    assert stages(rows) == [("extract", 5, 2, 3, "ok"), ("transaction", 3, 2, 2, "ok"), ("aggregate", 2, 3, 2, "ok")]
+    assert stages([]) == [(stage, 0, 0, 0, "no_data") for stage in ("extract", "transaction", "aggregate")]

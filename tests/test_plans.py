@@ -41,3 +41,12 @@ def test_change_images_are_parsed_once_a_level(spark):
     # The image, the payload in it and the quote in that are each read once.
     plan = planned(change_jobs.change_enrich(spark, os.path.join(data_root(), "sf0.001")))
     assert plan.count("from_json(") == 3 and "get_json_object" not in plan
+
+
+def test_run_statistics_read_the_ledger_once(spark):
+    plan = planned(monthly_jobs.run_statistics(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.count("FileScan") == 1 and "Expand" not in plan
+
+
+def test_quote_lifecycles_copy_no_rows(spark):
+    assert "Expand" not in planned(ledger_jobs.quote_lifecycle(spark, os.path.join(data_root(), "sf0.001")))
