@@ -206,20 +206,26 @@ def quote_upsert(flat: DataFrame) -> DataFrame:
     )
 
 
-def quote_lookup(routed: DataFrame) -> DataFrame:
-    """Answer each get with the last save of its quote and type at or before it.
+def lookup_calls(routed: DataFrame) -> DataFrame:
+    """What lookups need of routed calls: their kind, keys and time, and the agency and policy of saves."""
+    payload = F.from_json(F.col("_payload_text"), "producerCode string, policyNumber string")
+    return routed.select("kind", "request_id", "quoteID", "reportType", "received_at", payload.alias("payload")).select(
+        "kind", "request_id", "quoteID", "reportType", "received_at", "payload.*")
+
+
+def quote_lookup(calls: DataFrame) -> DataFrame:
+    """Answer each get with the last save of its quote and type at or before it, given ``lookup_calls``.
 
     An as-of join (Spark has none built in), bucketed by hour so that a very busy key
-    does not end up in one window.
+    does not end up in one window. It reads ``calls`` several times, so they should be stored.
     """
-    saves = routed.where(F.col("kind") == "save")
-    pf = F.from_json(F.col("_payload_text"), "producerCode string, policyNumber string")
+    saves = calls.where(F.col("kind") == "save")
     facts = saves.where(F.col("quoteID").isNotNull() & F.col("reportType").isNotNull()).select(
         "quoteID", "reportType", "received_at", "request_id",
-        F.struct(pf["producerCode"].alias("producerCode"), pf["policyNumber"].alias("policyNumber"),
-                 F.col("request_id").alias("saved_request_id"), F.col("received_at").alias("saved_at")).alias("_save"),
+        F.struct("producerCode", "policyNumber", F.col("request_id").alias("saved_request_id"),
+                 F.col("received_at").alias("saved_at")).alias("_save"),
     )
-    gets = routed.where(F.col("kind") == "get").select("request_id", "quoteID", "reportType", "received_at")
+    gets = calls.where(F.col("kind") == "get").select("request_id", "quoteID", "reportType", "received_at")
     answered = last_at_or_before(
         gets, facts, "request_id", ["quoteID", "reportType"], "received_at", "received_at", ["request_id"],
         "_save", lambda c: F.date_trunc("hour", c), "_answer",

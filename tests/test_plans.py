@@ -50,3 +50,8 @@ def test_run_statistics_read_the_ledger_once(spark):
 
 def test_quote_lifecycles_copy_no_rows(spark):
     assert "Expand" not in planned(ledger_jobs.quote_lifecycle(spark, os.path.join(data_root(), "sf0.001")))
+
+
+def test_lookups_parse_no_body_again(spark):
+    plan = planned(intake_jobs.quote_lookup(spark, os.path.join(data_root(), "sf0.001")))
+    assert "from_json" not in plan and "body" not in plan
