@@ -31,9 +31,11 @@ BLOCK_DOCS = 64
 #: Queries searched together, on average; their terms pass through the driver.
 QUERY_BLOCK = 4096
 #: Queries scored at once.
-_CHUNK = 256
+_CHUNK = 512
+#: Neighbouring documents scored at once, a multiple of ``BLOCK_DOCS``, and scores worked out exactly at once.
+_STRETCH, _EXACT = 256, 2048
 #: A term in more than one of so many documents of a segment is kept as a dense row.
-_DENSE = 64
+_DENSE = 32
 #: Weights are rounded to this many binary digits: sums are then exact in any order, so
 #: equal documents tie.
 _DIGITS = 1 << 19
@@ -180,44 +182,67 @@ def _search_segment(row: dict, q: _Queries, average: float, best: _Best) -> None
     weight = _rounded(count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[place] / average)))
 
     common = sizes * _DENSE > len(docs)
-    dense = np.zeros((int(common.sum()), n))
+    # Rounded weights are exact in single precision, which halves the work of the products.
+    dense = np.zeros((int(common.sum()), n), np.float32)
     for i, t in enumerate(here[common]):
         dense[i, place[starts[t] : starts[t + 1]]] = weight[starts[t] : starts[t + 1]]
     maxima = dense.reshape(len(dense), -1, BLOCK_DOCS).max(axis=2)
+    # Neighbouring documents are alike, so each stretch of them lacks most terms.
+    stretches = []
+    for start in range(0, n, _STRETCH):
+        used = np.flatnonzero(maxima[:, start // BLOCK_DOCS : (start + _STRETCH) // BLOCK_DOCS].any(axis=1))
+        stretches.append((start, used, dense[used, start : start + _STRETCH]))
     row_of = np.full(len(q.terms), -1)
     row_of[there[common]] = np.arange(len(dense))
     rare_of = np.full(len(q.terms), -1)
     rare_of[there[~common]] = here[~common]
+    del dense
+    idf = np.zeros(len(terms))
+    idf[here] = q.idf[there]
+    scores = weight * np.repeat(idf, np.diff(starts))
 
     for at in range(0, len(q.ids), _CHUNK):
         size = min(_CHUNK, len(q.ids) - at)
         own = slice(*np.searchsorted(q.query, [at, at + size]))
         query, term = q.query[own] - at, q.term[own]
-        wanted = np.zeros((size, len(dense)))
+        wanted = np.zeros((size, len(maxima)), np.float32)
         has = row_of[term] >= 0
         wanted[query[has], row_of[term[has]]] = q.idf[term[has]]
         # Scores by rare terms, from their posting lists.
         has = rare_of[term] >= 0
-        lists, idf, query = rare_of[term[has]], q.idf[term[has]], query[has]
+        lists, query = rare_of[term[has]], query[has]
         long = starts[lists + 1] - starts[lists]
         ends = np.cumsum(long)
         posting = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[lists] - (ends - long), long)
         cell = np.repeat(query, long) * n + place[posting]
-        rare = np.bincount(cell, np.repeat(idf, long) * weight[posting], size * n).reshape(size, n)
+        rare = np.bincount(cell, scores[posting], size * n).reshape(size, n)
 
-        bound = wanted @ maxima + rare.reshape(size, -1, BLOCK_DOCS).max(axis=2)
-        # First the most promising block of each query, which lifts its floor; then whatever
+        # Sums in single precision are off by less than this part, so they only tell what to look at.
+        sure = 1 - (len(maxima) + 4) * 2.0**-23
+        bound = (wanted @ maxima + rare.reshape(size, -1, BLOCK_DOCS).max(axis=2)) / sure
+        # First the most promising stretch of each query, which lifts its floor; then whatever
         # blocks can still reach it.
         first = np.zeros(bound.shape, bool)
-        first[np.arange(size), bound.argmax(axis=1)] = True
+        best_stretch = bound.argmax(axis=1) * BLOCK_DOCS // _STRETCH
+        first[np.arange(bound.shape[1]) * BLOCK_DOCS // _STRETCH == best_stretch[:, None]] = True
         for opened in (first, ~first):
             opened &= (bound > 0) & (bound >= best.floor[at : at + size, None])
             found = []
-            for b in np.flatnonzero(opened.any(axis=0)):
-                who, docs_of = np.flatnonzero(opened[:, b]), slice(b * BLOCK_DOCS, (b + 1) * BLOCK_DOCS)
-                score = wanted[who] @ dense[:, docs_of] + rare[who, docs_of]
-                i, j = np.nonzero((score > 0) & (score >= best.floor[at + who, None]))
-                found.append((at + who[i], docs[j + b * BLOCK_DOCS], score[i, j]))
+            for start, used, weights in stretches:
+                who = np.flatnonzero(opened[:, start // BLOCK_DOCS : (start + _STRETCH) // BLOCK_DOCS].any(axis=1))
+                if not len(who):
+                    continue
+                own_terms = wanted[who[:, None], used]
+                others = rare[who, start : start + _STRETCH]
+                rough = own_terms @ weights + others
+                floor = best.floor[at + who]
+                if rough.shape[1] > best.k:
+                    floor = np.maximum(floor, sure * np.partition(rough, -best.k, axis=1)[:, -best.k])
+                i, j = np.nonzero((rough > 0) & (rough >= sure * floor[:, None]))
+                for some in range(0, len(i), _EXACT):
+                    a, b = i[some : some + _EXACT], j[some : some + _EXACT]
+                    score = np.einsum("ij,ij->i", own_terms[a].astype(float), weights.T[b].astype(float)) + others[a, b]
+                    found.append((at + who[a], docs[start + b], score))
             if found:
                 best.add(*map(np.concatenate, zip(*found)))
 

@@ -299,6 +299,34 @@ def invented(rng, syllables, n=60):
     return " ".join("".join(rng.choice(syllables) for _ in range(rng.randrange(1, 4))) for _ in range(n))
 
 
+def test_search_of_a_long_segment_is_exact():
+    """Far more documents than are scored at once, many of them equal: ranks and scores are exact."""
+    rng = np.random.default_rng(7)
+    common = np.minimum(rng.zipf(1.3, (900, 30)), 400)
+    common[600:] = common[:300]
+    ids = rng.permutation(5000)[:900]
+    counts = np.stack([np.bincount(row, minlength=401) for row in common])
+    vocabulary = {str(word): word for word in range(401)}
+    row = search._segment(ids.tolist(), list(common), vocabulary)
+    names = search._term_ids(list(vocabulary))
+    asked = range(0, 900, 9)
+    queries = search._Queries(ids[asked], [np.sort(names[np.flatnonzero(counts[i])]) for i in asked])
+    seen = dict(zip(names.tolist(), (counts > 0).sum(axis=0)))
+    found_in = np.array([seen[t] for t in queries.terms.tolist()])
+    queries.idf = search._rounded(np.log(1 + (900 - found_in + 0.5) / (found_in + 0.5)))
+    best = search._Best(len(asked), 10)
+    search._search_segment(row, queries, 30.0, best)
+
+    idf = dict(zip(queries.terms.tolist(), queries.idf))
+    weight = search._rounded(counts * (search.K1 + 1) / (counts + search.K1)) * [idf.get(t, 0.0) for t in names.tolist()]
+    for at, i in enumerate(asked):
+        score = weight @ (counts[i] > 0)
+        order = [j for j in np.lexsort((ids, -score)) if score[j] > 0][:10]
+        own = best.query == at
+        assert best.doc[own].tolist() == ids[order].tolist()
+        assert best.score[own].tolist() == score[order].tolist()
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(9)
     kinds = {"aa": ["the", "ing", "er", "on"], "bb": ["sch", "ung", "ä", "ei"], "cc": ["eau", "é", "qu", "oi"]}
