@@ -6,8 +6,9 @@ for two given sizes is a number of common shingles. Equal sets are treated as on
 *Light* sets are so small that every subset of just that number of shingles can be listed; sets
 that list the same subset are linked, and nothing needs comparing. *Heavy* sets are found by
 inverted lists. Of each set only so many shingles are listed, rarest first, that linked sets must
-meet in a list; whatever meets directly or through others is then compared exactly, by counting
-along the lists of all its shingles. The size that parts light from heavy is chosen by the cost
+meet in a list. Most sets that meet there by chance are told apart by sketches; the rest, with what
+it is joined to through others, is then compared exactly, by counting along the lists of all its
+shingles. The size that parts light from heavy is chosen by the cost
 of both ways for the sizes at hand.
 """
 
@@ -37,6 +38,8 @@ LISTED_SHARE = 0.2
 _LISTED_BELOW = int(LISTED_SHARE * (1 << 64))
 #: Shingles of sets that one task compares; larger clusters are compared in parts, two at a time.
 PART_SHINGLES = 2_000_000
+#: Most bits of a set's sketch, and sets of one list that sketches are compared of.
+SKETCH_BITS, SKETCHED_SETS = 4096, 4096
 #: Rows, of 32 bits each, that tell tasks which texts are compared.
 MARKS = 1 << 18
 _SEED = 42
@@ -67,10 +70,31 @@ def _offer(shingles: np.ndarray, percent: int) -> tuple[int, int]:
     return offered, offered - needed
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each of some bins whether an odd number of the shingles fall into it. There are 64 bins, or the
+    most that are a power of two and not more than the shingles."""
+    bins = min(SKETCH_BITS, max(64, 1 << len(shingles).bit_length() - 1 if len(shingles) else 0))
+    odd = np.bincount((shingles & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def _may_link(a: tuple[int, bytes], b: tuple[int, bytes], percent: int) -> bool:
+    """Whether two sets, by size and sketch, may be linked. Each bin in which they differ holds a shingle
+    that only one of them has, so no linked sets are ever told apart."""
+    (m, x), (n, y) = (a, b) if len(a[1]) <= len(b[1]) else (b, a)
+    apart = m + n - 2 * least_common(m, n, percent)
+    if apart < abs(m - n):
+        return False
+    wide = int.from_bytes(y, "little")
+    for bits in (4 * len(y) >> i for i in range((len(y) // len(x)).bit_length() - 1)):
+        wide = (wide ^ wide >> bits) & (1 << bits) - 1
+    return (int.from_bytes(x, "little") ^ wide).bit_count() <= apart
+
+
 def shingle_sets(docs: DataFrame, id: str, text: str, shingle_words: int, percent: int) -> DataFrame:
-    """``(id, n, node, offered, spare, shingles)`` of each row: the size of its set, a hash that names
-    the set, what ``_offer`` says of it, and its first shingles (all, if the set may be light)."""
-    schema = f"id {docs.schema[id].dataType.simpleString()}, n bigint, node bigint, offered int, spare int, shingles array<bigint>"
+    """``(id, n, node, offered, spare, sketch, shingles)`` of each row: the size of its set, a hash that names
+    the set, what ``_offer`` says of it, its sketch, and its first shingles (all, if the set may be light)."""
+    schema = f"id {docs.schema[id].dataType.simpleString()}, n bigint, node bigint, offered int, spare int, sketch binary, shingles array<bigint>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,9 +107,9 @@ def shingle_sets(docs: DataFrame, id: str, text: str, shingle_words: int, percen
                 names = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(names.view(np.int64)),
-                    pa.array(offers[:, 0].copy()), pa.array(offers[:, 1].copy()),
+                    pa.array(offers[:, 0].copy()), pa.array(offers[:, 1].copy()), pa.array(map(sketch, sets), pa.binary()),
                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(kept).view(np.int64))),
-                ], names=["id", "n", "node", "offered", "spare", "shingles"])
+                ], names=["id", "n", "node", "offered", "spare", "sketch", "shingles"])
 
     return docs.select(id, text).mapInArrow(run, schema)
 
@@ -134,8 +158,24 @@ def light_links(sets: DataFrame, limit: int, percent: int) -> DataFrame:
     return listed.select("node", first.alias("first")).where("first != node").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
 
 
-def _meetings(sets: DataFrame) -> DataFrame:
-    """``(a, b)``: pairs that connect all sets which meet in an inverted list."""
+def _connections(members: list[tuple[int, int, bytes]], percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs that connect whatever sets ``(node, size, sketch)`` of one list may be linked."""
+    if len(members) > SKETCHED_SETS:
+        yield from ((members[0][0], m[0]) for m in members[1:])
+        return
+    left, reached = members, []
+    while left:
+        here = reached.pop() if reached else left.pop()
+        near = [m for m in left if _may_link(here[1:], m[1:], percent)]
+        if near:
+            yield from ((here[0], m[0]) for m in near)
+            close = {m[0] for m in near}
+            left = [m for m in left if m[0] not in close]
+            reached += near
+
+
+def _meetings(sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: pairs that connect all sets which meet in an inverted list and may be linked."""
     offered = sets.select(F.explode(F.slice("shingles", 1, F.col("offered"))).alias("shingle"), "node", "spare", (F.col("offered") == F.col("n")).alias("all"))
     counted = offered.withColumn("count", F.count("*").over(Window.partitionBy("shingle"))).where("count > 1")
     # Any order of shingles does as long as it is the same for all sets. The part that large sets
@@ -143,8 +183,26 @@ def _meetings(sets: DataFrame) -> DataFrame:
     common_part = F.col("shingle").between(0, _LISTED_BELOW - 1)
     last_first = Window.partitionBy("node").orderBy(common_part, F.desc("count"), F.desc("shingle"))
     listed = counted.withColumn("place", F.row_number().over(last_first)).where((F.col("place") > F.col("spare")) | F.col("all") & common_part)
-    met = listed.select("node", F.min("node").over(Window.partitionBy("shingle")).alias("first"))
-    return met.where("first != node").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    met = listed.select("shingle", "node").join(sets.select("node", "n", "sketch"), "node").select("shingle", "node", "n", "sketch")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        found: set[tuple[int, int]] = set()
+
+        def pairs() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+
+        for _, group in groupby(rows, lambda r: r[0]):
+            members = [r[1:] for r in group]
+            if len(members) > 1:
+                found.update(_connections(members, percent))
+            if len(found) > 1 << 16:
+                yield pairs()
+                found.clear()
+        if found:
+            yield pairs()
+
+    return met.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
 def _compare(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -194,7 +252,7 @@ def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def heavy_links(docs: DataFrame, sets: DataFrame, names: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``(a, b)``: links that connect all linked ``sets``. ``names`` has the ``id`` of a row of
     ``docs`` (``id``, ``text``) for every set."""
-    clusters = connected_components(_meetings(sets), "a", "b").withColumnRenamed("component", "cluster")
+    clusters = connected_components(_meetings(sets, percent), "a", "b").withColumnRenamed("component", "cluster")
     members = checkpointed(clusters.join(names, "node"))
     parts = members.groupBy("cluster").agg(F.ceil(F.sum("n") / PART_SHINGLES).cast("int").alias("parts"))
     dealt = saved_table(

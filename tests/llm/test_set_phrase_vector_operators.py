@@ -74,6 +74,28 @@ def test_large_clusters_are_compared_in_parts(spark, monkeypatch):
     assert sorted(map(tuple, got), key=str) == plain_components(rows, 85)
 
 
+def test_sets_that_only_share_a_passage_are_not_compared(spark):
+    """A chain of texts of invented words, each with a third of the one before, is no cluster; copies with
+    one word changed are."""
+    words = [f"w{i}" for i in range(4000)]
+    chain = [(i, " ".join(words[100 * i : 100 * i + 150]), "en") for i in range(30)]
+    near = [(30 + i, " ".join(words[3500:3650] + [f"x{i}"] + words[3650:3800]), "en") for i in range(3)]
+    sets = jaccard_join.shingle_sets(table(spark, chain + near), "doc_id", "text", 4, 85).localCheckpoint()
+    names = {r.node: r.id for r in sets.collect()}
+    met = {frozenset((names[r.a], names[r.b])) for r in jaccard_join._meetings(sets, 85).collect()}
+    assert set().union(*met) == {30, 31, 32}
+
+
+def test_sketches_never_part_linked_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 63, 64, 127, 128, 500, 1023, 1030, 5000):
+        whole = rng.integers(0, 1 << 63, size, np.uint64)
+        for cut in range(0, size * 15 // 100 + 1, max(1, size // 40)):
+            part = whole[cut:]
+            assert jaccard_join._may_link((size, jaccard_join.sketch(whole)), (len(part), jaccard_join.sketch(part)), 85)
+            assert jaccard_join._may_link((len(part), jaccard_join.sketch(part)), (size, jaccard_join.sketch(whole)), 85)
+
+
 def test_the_light_limit_follows_the_costs():
     assert jaccard_join.light_limit({}) == 0
     assert jaccard_join.light_limit({6: 1000, 7: 1000}) >= 7
