@@ -1,23 +1,20 @@
 """Agency bind counters kept current while change records stream in.
 
-Per quote (quote id and report type) the stream keeps, in Spark's state store, the
-latest event applied and the counter group it counts in. An event with a greater seq
-moves the quote: it emits -1 for the old group and +1 for the new one (and the same
+Per quote (quote id and report type) the stream keeps the latest event applied and the
+counter group it counts in, as rows written under the batch that applied it. An event with
+a greater seq moves the quote: -1 for the old group and +1 for the new one (and the same
 for binds). Each micro-batch then rewrites only the groups it touched: their new
 values are written under the batch's folder; a group whose count fell to 0 gets a
 row with zero counts that hides it. A group's current value is its row from the
-latest batch that touched it.
+latest batch that touched it. Batches only look at what earlier ones wrote, so a repeated
+batch writes the same again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.window import Window
 
 from ..functions.keys import counter_pk, counter_sk
@@ -27,10 +24,26 @@ from ..schemas import CHANGES_SCHEMA
 from .sources import batch_name, folder, read_or_empty, read_stream, run_available
 
 GROUP = ["reportType", "order_year", "order_month", "producerCode"]
-_DELTA_SCHEMA = (
-    "reportType string, order_year int, order_month int, producerCode string, d_orders long, d_binds long"
+QUOTE = ["quoteID", "reportType"]
+#: An event's place in the order of events, then the counter group it counts in.
+_EVENT = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("record_id", T.LongType()),
+        T.StructField("order_year", T.IntegerType()),
+        T.StructField("order_month", T.IntegerType()),
+        T.StructField("producerCode", T.StringType()),
+        T.StructField("bound", T.BooleanType()),
+    ]
+)
+_QUOTES_SCHEMA = T.StructType(
+    [
+        T.StructField("quoteID", T.StringType()),
+        T.StructField("reportType", T.StringType()),
+        T.StructField("event", _EVENT),
+        T.StructField("batch", T.StringType()),
+    ]
 )
-_STATE_SCHEMA = "seq long, record_id long, order_year int, order_month int, producerCode string, bound boolean"
 _COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("reportType", T.StringType()),
@@ -44,31 +57,6 @@ _COUNTS_SCHEMA = T.StructType(
 )
 
 
-def move_quote(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply a quote's newest event to its counter group; emit the group deltas."""
-    events = pd.concat(list(batches), ignore_index=True)
-    newest = events.sort_values(["seq", "record_id"]).iloc[-1]
-    report_type = key[1]
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= (newest["seq"], newest["record_id"]):
-        return
-    rows = []
-    if old is not None and old[2] is not None:
-        rows.append((report_type, old[2], old[3], old[4], -1, -1 if old[5] else 0))
-    counted = pd.notna(newest["order_year"])
-    bound = bool(newest["bound"])
-    if counted:
-        rows.append((report_type, int(newest["order_year"]), int(newest["order_month"]), newest["producerCode"], 1,
-                     1 if bound else 0))
-    state.update((
-        int(newest["seq"]), int(newest["record_id"]),
-        int(newest["order_year"]) if counted else None, int(newest["order_month"]) if counted else None,
-        newest["producerCode"] if counted else None, bound,
-    ))
-    if rows:
-        yield pd.DataFrame(rows, columns=["reportType", "order_year", "order_month", "producerCode", "d_orders", "d_binds"])
-
-
 def counter_events(stream: DataFrame) -> DataFrame:
     """Published events of the stream, with the fields the counters need."""
     events = CH.published(CH.classified(stream, dedupe=False))
@@ -80,6 +68,29 @@ def counter_events(stream: DataFrame) -> DataFrame:
     )
 
 
+def moved_quotes(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``(quoteID, reportType, event, old)``: quotes whose newest event in a batch is newer than that of
+    ``earlier`` batches, ``old`` (null for new quotes)."""
+    event = F.struct(*_EVENT.names).cast(_EVENT)
+    newest = events.groupBy(*QUOTE).agg(F.max(event).alias("event"))
+    known = earlier.select(*[F.col(name).alias(f"_{name}") for name in QUOTE], F.col("event").alias("old"))
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in QUOTE]
+    found = newest.join(known, same, "left").groupBy(*QUOTE).agg(F.first("event").alias("event"), F.max("old").alias("old"))
+    order = lambda name: F.struct(F.col(name).seq, F.col(name).record_id)
+    return found.where(F.col("old").isNull() | (order("event") > order("old")))
+
+
+def group_deltas(moved: DataFrame) -> DataFrame:
+    """What moved quotes take from their old counter groups and add to their new ones."""
+    def part(name: str, sign: int) -> F.Column:
+        event = F.col(name)
+        return F.struct(event.order_year.alias("order_year"), event.order_month.alias("order_month"),
+                        event.producerCode.alias("producerCode"), F.lit(sign).alias("d_orders"),
+                        F.when(event.bound, sign).otherwise(0).alias("d_binds"))
+
+    return moved.select("reportType", F.inline(F.array(part("old", -1), part("event", 1)))).where("order_year is not null")
+
+
 def _months_filter(months) -> F.Column:
     """Partition filter for the given (type, year, month) triples."""
     cond = F.lit(False)
@@ -88,14 +99,18 @@ def _months_filter(months) -> F.Column:
     return cond
 
 
-def apply_deltas(spark: SparkSession, out_root: str):
-    """Write the new values of the groups a batch touched.
+def apply_events(spark: SparkSession, out_root: str):
+    """Write the quotes a batch moved and the new values of the groups it touched.
 
     Counter rows are partitioned by type and order month, then by batch, so a batch
     reads earlier values only from the months it touched (a short list, collected).
     """
-    def handle(deltas: DataFrame, batch_id: int) -> None:
-        touched = deltas.groupBy(*GROUP).agg(F.sum("d_orders").alias("d_o"), F.sum("d_binds").alias("d_b")).persist()
+    def handle(events: DataFrame, batch_id: int) -> None:
+        quotes = read_or_empty(spark, folder(out_root, "counted_quotes"), _QUOTES_SCHEMA)
+        own = folder(out_root, "counted_quotes", f"batch={batch_name(batch_id)}")
+        moved = moved_quotes(events, quotes.where(F.col("batch") < batch_name(batch_id))).persist()
+        moved.select(*QUOTE, "event").write.mode("overwrite").parquet(own)
+        touched = group_deltas(moved).groupBy(*GROUP).agg(F.sum("d_orders").alias("d_o"), F.sum("d_binds").alias("d_b")).persist()
         months = [tuple(r) for r in touched.select("reportType", "order_year", "order_month").distinct().collect()]
         earlier = read_or_empty(spark, folder(out_root, "counters"), _COUNTS_SCHEMA).where(
             (F.col("batch") < batch_name(batch_id)) & _months_filter(months))
@@ -114,6 +129,7 @@ def apply_deltas(spark: SparkSession, out_root: str):
          .partitionBy("reportType", "order_year", "order_month", "batch")
          .parquet(folder(out_root, "counters")))
         touched.unpersist()
+        moved.unpersist()
 
     return handle
 
@@ -134,9 +150,6 @@ def current_counters(spark: SparkSession, out_root: str) -> DataFrame:
 
 def run_bind_counters(spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     stream = read_stream(spark, source, CHANGES_SCHEMA, max_files_per_trigger)
-    deltas = counter_events(stream).groupBy("quoteID", "reportType").applyInPandasWithState(
-        move_quote, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    run_available(deltas.writeStream.foreachBatch(apply_deltas(spark, out_root)),
+    run_available(counter_events(stream).writeStream.foreachBatch(apply_events(spark, out_root)),
                   folder(out_root, "checkpoints", "counters"))
     return current_counters(spark, out_root)

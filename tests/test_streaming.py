@@ -10,6 +10,7 @@ import pytest
 from quotebill.plans import change_jobs, reference_sql
 from quotebill.sources.tables import read_table
 from quotebill.streaming.change_feed import run_change_publisher, run_ledger_landing
+from quotebill.streaming import counters
 from quotebill.streaming.counters import run_bind_counters
 from quotebill.streaming.intake import run_request_intake
 
@@ -43,6 +44,21 @@ def release(paths, live):
         os.link(p, os.path.join(live, os.path.basename(p)))
 
 
+def test_quotes_move_between_groups_without_python(spark):
+    """A newer event takes the quote out of its old group; older and repeated ones change nothing."""
+    events = "quoteID string, reportType string, seq long, record_id long, producerCode string, order_year int, order_month int, bound boolean"
+    first = spark.createDataFrame([
+        ("q1", "MVR", 5, 1, "a", 2023, 1, False), ("q1", "MVR", 4, 9, "b", 2023, 1, True), ("q2", "MVR", 3, 2, "a", 2023, 1, True),
+        ("q3", "MVR", 1, 3, "a", None, None, False)], events)
+    none = counters.moved_quotes(first.limit(0), spark.createDataFrame([], counters._QUOTES_SCHEMA))
+    earlier = counters.moved_quotes(first, none)
+    second = spark.createDataFrame([
+        ("q1", "MVR", 6, 4, "c", 2023, 2, True), ("q2", "MVR", 3, 2, "a", 2023, 1, True), ("q3", "MVR", 0, 5, "z", 2023, 1, True)], events)
+    deltas = counters.group_deltas(counters.moved_quotes(second, earlier))
+    assert sorted(map(tuple, deltas.collect())) == [("MVR", 2023, 1, "a", -1, 0), ("MVR", 2023, 2, "c", 1, 1)]
+    assert "Python" not in deltas._jdf.queryExecution().toString() and "Pandas" not in deltas._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_change_streams_equal_batch(spark, folder):
     root = os.path.join(data_root(), folder)
