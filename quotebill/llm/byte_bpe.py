@@ -1,4 +1,8 @@
-"""Byte-level BPE encoding by a finite-state transducer, and streaming decoding.
+"""Byte-level BPE encoding and streaming decoding.
+
+Texts are parted into pieces, and each new piece is encoded once. Short ones are merged side by
+side, as rows of a matrix: each step joins the pair of lowest rank in every row. That takes the
+square of a piece's length, so long ones go through a finite-state transducer.
 
 The encoding of each prefix of a piece ends in one certain token, and a row of tokens is the
 encoding of its bytes if and only if each two neighbours are the encoding of theirs. A state
@@ -13,6 +17,7 @@ from __future__ import annotations
 import base64
 import codecs
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
@@ -29,6 +34,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: States, transitions and pieces that a task remembers.
 _CACHE_STATES = 1 << 17
 _CACHE_PIECES = 1 << 19
+#: Longest pieces, in bytes, that are merged side by side, and characters of text that give these pieces.
+_SHORT = 32
+_BATCH = 1 << 19
 #: Bytes of a long piece after which tokens that are certain are emitted.
 _WINDOW = 4096
 
@@ -74,6 +82,14 @@ class Encoder:
         self._pairs: dict[tuple[int, int], bool] = {}
         self._parts: dict[int, tuple[int, int] | None] = {}
         self._pieces: dict[str, bytes] = {}
+        # Each two tokens that make a third, as one number, with the token they make. An unused
+        # number, higher than all tokens, stands for none.
+        self._none = none = max(self._bytes) + 1
+        merges = sorted(
+            (ranks[token[:i]] * (none + 1) + ranks[token[i:]], rank)
+            for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+        self._merges = np.array([*merges, (np.iinfo(np.int64).max, none)], np.int64).T.copy()
+        self._letters = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._forget()
 
     def _forget(self) -> None:
@@ -175,14 +191,70 @@ class Encoder:
         out.extend(reversed(tokens))
         return to
 
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as 32-bit numbers in the machine's byte order."""
-        pieces, known = self._split(text), self._pieces
+    def _made_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The tokens that ``left`` and ``right`` merge into."""
+        pairs, made = self._merges
+        pair = left.astype(np.int64) * (self._none + 1) + right
+        at = np.searchsorted(pairs, pair)
+        return np.where(pairs[at] == pair, made[at], self._none).astype(np.int32)
+
+    def _encode_equally_long(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of pieces that all have the same length."""
+        size = len(pieces[0])
+        # A column on either side stays without a token, so that every token has two neighbours.
+        tokens = np.full((len(pieces), size + 2), self._none, np.int32)
+        tokens[:, 1:-1] = self._letters[np.frombuffer(b"".join(pieces), np.uint8).reshape(-1, size)]
+        made = self._made_of(tokens[:, :-1], tokens[:, 1:])
+        encoded, left, columns = tokens.copy(), np.arange(len(pieces)), np.arange(size + 2)
+        while len(left):
+            at = made.argmin(axis=1)  # the first of equal ones
+            lowest = made[np.arange(len(left)), at]
+            more = lowest < self._none
+            encoded[left[~more]] = tokens[~more]
+            left, tokens, made, at, lowest = left[more], tokens[more], made[more], at[more], lowest[more]
+            rows = np.arange(len(left))
+            kept = np.minimum(columns + (columns > at[:, None]), size + 1)
+            tokens = np.take_along_axis(tokens, kept, axis=1)
+            made = np.take_along_axis(made, np.minimum(kept[:, :-1], size), axis=1)
+            tokens[rows, at] = lowest
+            made[rows, at - 1] = self._made_of(tokens[rows, at - 1], lowest)
+            made[rows, at] = self._made_of(lowest, tokens[rows, at + 1])
+        ends = 4 * (encoded != self._none).sum(axis=1)
+        data, width = encoded[:, 1:].tobytes(), 4 * (size + 1)
+        return [data[at : at + end] for at, end in zip(range(0, len(data), width), ends.tolist())]
+
+    def _learn(self, pieces: Iterable[str]) -> None:
+        alike: dict[int, list[tuple[str, bytes]]] = defaultdict(list)
+        for piece in pieces:
+            data = piece.encode()
+            if len(data) > _SHORT or data in self._ranks:
+                self._pieces[piece] = array("i", self.encode_piece(data)).tobytes()
+            else:
+                alike[len(data)].append((piece, data))
+        for group in alike.values():
+            names, data = zip(*group)
+            self._pieces.update(zip(names, self._encode_equally_long(data)))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text as 32-bit numbers in the machine's byte order."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(self._split(text))
+            size += len(text)
+            if size >= _BATCH:
+                yield from self._encode_split(waiting)
+                waiting, size = [], 0
+        yield from self._encode_split(waiting)
+
+    def _encode_split(self, texts: list[list[str]]) -> list[bytes]:
+        known = self._pieces
         if len(known) > _CACHE_PIECES:
             known.clear()
-        for piece in set(pieces).difference(known):
-            known[piece] = array("i", self.encode_piece(piece.encode())).tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+        self._learn(set().union(*texts).difference(known))
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
+
+    def encode(self, text: str) -> bytes:
+        return next(self.encode_all([text]))
 
 
 class Decoder:
@@ -259,7 +331,7 @@ def encode_texts(docs: DataFrame, text: str, ranks_path: str, name: str = "ids")
         encoder = _encoder(ranks_path)
 
         def change(texts: pa.Array) -> pa.Array:
-            encoded = [encoder.encode(t.as_py() or "") for t in texts]
+            encoded = list(encoder.encode_all(t.as_py() or "" for t in texts))
             ends = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "i4")))
 

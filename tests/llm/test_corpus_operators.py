@@ -148,6 +148,18 @@ def test_bpe_equals_tiktoken():
     assert decoder.decode(half) == "�"
 
 
+def test_short_new_pieces_are_merged_side_by_side(monkeypatch):
+    ranks = byte_bpe.read_ranks(RANKS)
+    encoder, alone = byte_bpe.Encoder(ranks), []
+    one_by_one = encoder.encode_piece
+    monkeypatch.setattr(encoder, "encode_piece", lambda piece: alone.append(piece) or one_by_one(piece))
+    public = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choice("aeinorsth漢") for _ in range(rng.randrange(1, 45))) for _ in range(50)) for _ in range(100)]
+    assert [np.frombuffer(ids, "i4").tolist() for ids in encoder.encode_all(texts)] == [public.encode_ordinary(t) for t in texts]
+    assert all(piece in ranks or len(piece) > byte_bpe._SHORT for piece in alone)
+
+
 def test_encode_and_decode_a_table(odd):
     back = byte_bpe.decode_ids(byte_bpe.encode_texts(odd, "text", RANKS, "tokens"), "tokens", RANKS, "text")
     texts = lambda df: sorted(r[0] or "" for r in df.select("text").collect())
