@@ -8,12 +8,15 @@ groups are kept for the next length.
 A relation is kept as blocks of positions in ascending order with the phrase that starts there.
 A position is left free between pieces, so no phrase crosses them. Words and phrases are named by
 64-bit hashes.
+
+Most words and pairs of words are rare. They are only counted, under short keys that are added up in
+each task and packed before they are moved; no relation holds them.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -44,6 +47,9 @@ _RELATION = "steps binary, codes binary, names binary"
 _KEY_BITS = 40
 _MAP_BITS = 26
 _MAP_PART = 1 << 15
+#: Counts that a task adds up before it hands them on, and bits of the number of parts it hands on.
+_HELD = 1 << 20
+_PART_BITS = 9
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -81,34 +87,56 @@ def _words_of(text: np.ndarray, language: int) -> tuple[np.ndarray, np.ndarray,
     return placed, starts, ends
 
 
-def word_occurrences(docs: DataFrame, language: str, text: str) -> DataFrame:
-    """Blocks of the relation of single words, each of one language ``lang``, with the ``words`` it
-    holds as ``array<struct<word, name, n>>``."""
-    schema = f"{_RELATION}, lang string, words array<struct<word:string,name:bigint,n:bigint>>"
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Texts put together to blocks of one language each, in lower case."""
+    waiting: dict[str, list[bytes]] = defaultdict(list)
+    size: Counter[str] = Counter()
+    for batch in batches:
+        for language, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
+            waiting[name := language.as_py()].append(text.as_py())
+            size[name] += len(waiting[name][-1]) + 1
+            if size[name] >= _BLOCK or size.total() >= 8 * _BLOCK:
+                fullest = max(size, key=size.__getitem__)
+                del size[fullest]
+                yield fullest, b"\n".join(waiting.pop(fullest)).lower()
+        pa.default_memory_pool().release_unused()
+    for language, texts in waiting.items():
+        yield language, b"\n".join(texts).lower()
+
+
+def _named_words(language: str, whole: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return _words_of(np.frombuffer(whole, np.uint8), xxhash.xxh64_intdigest(language.encode()))
+
 
-    def block(language: str, texts: list[bytes]) -> pa.RecordBatch:
-        whole = b"\n".join(texts).lower()
-        placed, starts, ends = _words_of(np.frombuffer(whole, np.uint8), xxhash.xxh64_intdigest(language.encode()))
-        names, first, n = np.unique(placed[placed != 0], return_index=True, return_counts=True)
-        words = pa.array([whole[a:b] for a, b in zip(starts[first], ends[first])], pa.binary()).cast(pa.string())
-        return _block(placed, {"lang": pa.array([language]), "words": _one_list([words, names.view(np.int64), n], ["word", "name", "n"])})
+def _candidate_words(texts: DataFrame, least: int) -> DataFrame:
+    """``name``, cut to ``_KEY_BITS`` bits, of all words that may occur ``least`` times in a language."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for block in _by_language(batches):
+            placed = _named_words(*block)[0]
+            yield _short_keys(placed[placed != 0])
+
+    return _sums(texts, counts, least, _KEY_BITS)
+
+
+def word_occurrences(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Blocks of the relation of single words marked in ``frequent``, each of one language ``lang``, with
+    the ``words`` it holds as ``array<struct<word, name, n>>`` and ``total``, the number of all words."""
+    schema = f"{_RELATION}, lang string, total bigint, words array<struct<word:string,name:bigint,n:bigint>>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str, list[bytes]] = defaultdict(list)
-        size: Counter[str] = Counter()
-        for batch in batches:
-            for language, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
-                waiting[name := language.as_py()].append(text.as_py())
-                size[name] += len(waiting[name][-1]) + 1
-                if size[name] >= _BLOCK or size.total() >= 8 * _BLOCK:
-                    fullest = max(size, key=size.__getitem__)
-                    del size[fullest]
-                    yield block(fullest, waiting.pop(fullest))
-            pa.default_memory_pool().release_unused()
-        yield from (block(*rest) for rest in waiting.items())
-
-    known = docs.where(F.col(text).isNotNull())
-    return known.select(F.coalesce(F.col(language), F.lit(UNKNOWN)), F.col(text)).mapInArrow(run, schema)
+        for language, whole in _by_language(batches):
+            placed, starts, ends = _named_words(language, whole)
+            own = placed[placed != 0]
+            at = np.flatnonzero(_marked(frequent, own))
+            names, first, n = np.unique(own[at], return_index=True, return_counts=True)
+            words = pa.array([whole[a:b] for a, b in zip(starts[at[first]], ends[at[first]])], pa.binary()).cast(pa.string())
+            placed[~_marked(frequent, placed)] = 0
+            yield _block(placed, {
+                "lang": pa.array([language]), "total": pa.array([len(own)]),
+                "words": _one_list([words, names.view(np.int64), n], ["word", "name", "n"])})
+
+    return texts.mapInArrow(run, schema)
 
 
 def _one_list(columns: list, names: list[str]) -> pa.ListArray:
@@ -162,15 +190,78 @@ def _bitmap(names: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _short_keys(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, n = np.unique(names & np.uint64((1 << _KEY_BITS) - 1), return_counts=True)
+    return keys, n.astype(np.uint64)
+
+
+def _added(counts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Each name once, in ascending order, with the sum of its counts and one of its other values."""
+    names, n, *more = (np.concatenate(column) for column in zip(*counts))
+    if not len(names):
+        return names, n, *more
+    order = np.argsort(names, kind="stable")
+    names = names[order]
+    first = np.concatenate([[0], np.flatnonzero(names[1:] != names[:-1]) + 1])
+    return names[first], np.add.reduceat(n[order], first), *(m[order[first]] for m in more)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: those of small numbers shrink to nothing when moved."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+def _sums(
+    blocks: DataFrame, counts: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, ...]]], least: int, bits: int = 64,
+    more: tuple[str, ...] = (),
+) -> DataFrame:
+    """``(name, n, *more)`` of the names of ``bits`` bits that ``counts`` finds ``least`` times in all ``blocks``."""
+    columns = ["name", "n", *more]
+
+    def parts(added: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        part = added[0] >> np.uint64(bits - _PART_BITS)
+        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+        spans = [slice(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
+        packed = [[_packed(np.diff(added[0][s], prepend=np.uint64(0))) for s in spans], *([_packed(c[s]) for s in spans] for c in added[1:])]
+        numbers = pa.array([int(part[s.start]) for s in spans], pa.int32())
+        return pa.RecordBatch.from_arrays([numbers, *(pa.array(p, pa.binary()) for p in packed)], names=["part", *columns])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for some in counts(batches):
+            held.append(some)
+            size += len(some[0])
+            if size >= _HELD:
+                held = [_added(held)]
+                size = len(held[0][0])
+                if size >= _HELD // 2:
+                    yield parts(held[0])
+                    held, size = [], 0
+        if held:
+            yield parts(_added(held))
+
+    def add(part: pa.Table) -> pa.Table:
+        rows = zip(*(part.column(c).to_pylist() for c in columns))
+        added = _added([(np.cumsum(_unpacked(names), dtype=np.uint64), *map(_unpacked, others)) for names, *others in rows])
+        often = added[1] >= least
+        return pa.table({name: column[often].view(np.int64) for name, column in zip(columns, added)})
+
+    packed = blocks.mapInArrow(pack, "part int, " + ", ".join(f"{c} binary" for c in columns))
+    return packed.groupBy("part").applyInArrow(add, ", ".join(f"{c} bigint" for c in columns))
+
+
 def _candidate_groups(relation: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
     """``name``, cut to ``_KEY_BITS`` bits, of all groups of longer phrases that may occur ``least`` times."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for _, _, longer in _merged(batches, frequent):
-            names, n = np.unique(longer[longer != 0] & np.uint64((1 << _KEY_BITS) - 1), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n.astype(np.int32))], names=["name", "n"])
+            yield _short_keys(longer[longer != 0])
 
-    return relation.select("steps", "codes", "names").mapInArrow(run, "name bigint, n int").groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return _sums(relation.select("steps", "codes", "names"), counts, least, _KEY_BITS)
 
 
 def _longer_occurrences(relation: DataFrame, shorter: np.ndarray, frequent: np.ndarray) -> DataFrame:
@@ -189,16 +280,13 @@ def _groups(relation: DataFrame, shorter: np.ndarray, frequent: np.ndarray, leas
     """``(name, first, last, n)``: which two phrases make each longer one marked in ``frequent``, and how
     often, if that is ``least`` times."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for first, last, longer in _merged(batches, shorter):
-            longer = np.where(_marked(frequent, longer), longer, np.uint64(0))
-            names, at, n = np.unique(longer, return_index=True, return_counts=True)
-            some = names != 0
-            columns = names[some], first[at[some]], last[at[some]], n[some]
-            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["name", "first", "last", "n"])
+            found = np.flatnonzero(_marked(frequent, longer) & (longer != 0))
+            names, at, n = np.unique(longer[found], return_index=True, return_counts=True)
+            yield names, n.astype(np.uint64), first[found[at]], last[found[at]]
 
-    counted = relation.select("steps", "codes", "names").mapInArrow(run, "name bigint, first bigint, last bigint, n bigint")
-    return counted.groupBy("name", "first", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return _sums(relation.select("steps", "codes", "names"), counts, least, more=("first", "last"))
 
 
 def frequent_phrases(docs: DataFrame, language: str = "lang", text: str = "text", longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -210,12 +298,12 @@ def frequent_phrases(docs: DataFrame, language: str = "lang", text: str = "text"
     most frequent phrase that is one word longer and contains it (null if none is frequent). Null
     and empty texts hold no words; a null language is ``und``.
     """
-    relation = saved_table(word_occurrences(docs, language, text), "word-occurrences")
-    words = saved_table(
-        relation.select("lang", F.inline("words")).groupBy("name", "lang", "word").agg(F.sum("n").alias("n")), "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    known = words.where(F.col("n") >= least).select(
-        "name", "lang", F.array("word").alias("words"), F.array("n").alias("starts"), F.array("n").alias("ends"))
+    texts = docs.where(F.col(text).isNotNull()).select(F.coalesce(F.col(language), F.lit(UNKNOWN)), F.col(text))
+    relation = saved_table(word_occurrences(texts, _bitmap(_candidate_words(texts, least))), "word-occurrences")
+    totals = relation.groupBy("lang").agg(F.sum("total").alias("n")).where("n > 0")
+    words = relation.select("lang", F.inline("words")).groupBy("name", "lang", "word").agg(F.sum("n").alias("n"))
+    known = saved_table(words.where(F.col("n") >= least).select(
+        "name", "lang", F.array("word").alias("words"), F.array("n").alias("starts"), F.array("n").alias("ends")), "words")
     found = []
     marked = _bitmap(known)
     for length in range(2, longest + 1):

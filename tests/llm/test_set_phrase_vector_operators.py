@@ -135,6 +135,14 @@ def test_collocations_match_a_plain_count(spark):
     assert collocations.top_collocations(table(spark, [])).collect() == []
 
 
+def test_rare_words_are_counted_but_not_kept(spark):
+    texts = spark.createDataFrame([("en", f"To be rare{i}") for i in range(6)], "lang string, text string").coalesce(1)
+    frequent = collocations._bitmap(collocations._candidate_words(texts, 6))
+    [block] = collocations.word_occurrences(texts, frequent).collect()
+    assert sorted((w.word, w.n) for w in block.words) == [("be", 6), ("to", 6)]
+    assert block.total == 18 and len(block.names) == 16
+
+
 @pytest.mark.parametrize("spread", [1, 300, 1 << 40])
 def test_scatter_is_exact(spread):
     x = np.random.default_rng(1).integers(-spread, spread, (333, 5))
