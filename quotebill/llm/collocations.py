@@ -5,7 +5,7 @@ by piece of text and position. Merging it with itself at adjacent positions give
 occurrences of longer phrases; these are grouped and counted, and only occurrences of frequent
 groups are kept for the next length.
 
-A relation is kept as blocks of positions in ascending order with the phrase that starts there.
+A relation is kept as blocks of positions, each with the phrase that starts there, if there is one.
 A position is left free between pieces, so no phrase crosses them. Words and phrases are named by
 64-bit hashes.
 
@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .staging import saved_table
+from .staging import arrow_batches, saved_table
 
 #: Most words of a phrase, and fewest occurrences of one worth looking at.
 LONGEST = 5
@@ -41,14 +41,17 @@ _KIND[list(b" \t")] = 1
 _KIND[list(PIECE_ENDS)] = 2
 #: Bytes of text in a block, and its columns.
 _BLOCK = 1 << 19
-_RELATION = "steps binary, codes binary, names binary"
+_RELATION = "places binary, codes binary, names binary"
+#: Bytes that a Python worker gets at a time: some blocks, however large a file's part is.
+_BATCH = "4m"
 #: Groups are counted under so many keys at first. Those that may be frequent are marked in a bitmap
 #: of a fixed number of bits; a chance hit costs time only, as exact counts follow.
-_KEY_BITS = 40
+_KEY_BITS = 34
 _MAP_BITS = 26
 _MAP_PART = 1 << 15
-#: Counts that a task adds up before it hands them on, and bits of the number of parts it hands on.
+#: Counts, and words with theirs, that a task adds up before it hands them on, and bits of the number of parts it hands on.
 _HELD = 1 << 20
+_HELD_WORDS = 1 << 18
 _PART_BITS = 9
 
 
@@ -121,20 +124,35 @@ def _candidate_words(texts: DataFrame, least: int) -> DataFrame:
 
 def word_occurrences(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Blocks of the relation of single words marked in ``frequent``, each of one language ``lang``, with
-    the ``words`` it holds as ``array<struct<word, name, n>>`` and ``total``, the number of all words."""
+    ``total``, the number of all words. The last of some blocks of a language has the ``words`` that all
+    of these hold, as ``array<struct<word, name, n>>``."""
     schema = f"{_RELATION}, lang string, total bigint, words array<struct<word:string,name:bigint,n:bigint>>"
 
+    def row(language: str, placed: np.ndarray, total: int, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        names, n, words = found
+        words = pa.array(words.tolist(), pa.binary()).cast(pa.string())
+        return _block(placed, {
+            "lang": pa.array([language]), "total": pa.array([total]),
+            "words": _one_list([words, names.view(np.int64), n], ["word", "name", "n"])})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: dict[str, tuple[np.ndarray, int, tuple[np.ndarray, ...]]] = {}
         for language, whole in _by_language(batches):
             placed, starts, ends = _named_words(language, whole)
             own = placed[placed != 0]
             at = np.flatnonzero(_marked(frequent, own))
             names, first, n = np.unique(own[at], return_index=True, return_counts=True)
-            words = pa.array([whole[a:b] for a, b in zip(starts[at[first]], ends[at[first]])], pa.binary()).cast(pa.string())
+            found = names, n, np.array([whole[a:b] for a, b in zip(starts[at[first]], ends[at[first]])], object)
             placed[~_marked(frequent, placed)] = 0
-            yield _block(placed, {
-                "lang": pa.array([language]), "total": pa.array([len(own)]),
-                "words": _one_list([words, names.view(np.int64), n], ["word", "name", "n"])})
+            if language in last:
+                before, total, earlier = last[language]
+                yield row(language, before, total, tuple(column[:0] for column in earlier))
+                found = _added([earlier, found])
+            last[language] = placed, len(own), found
+            if sum(len(names) for _, _, (names, *_) in last.values()) >= _HELD_WORDS:
+                yield from (row(name, *block) for name, block in last.items())
+                last.clear()
+        yield from (row(name, *block) for name, block in last.items())
 
     return texts.mapInArrow(run, schema)
 
@@ -146,18 +164,17 @@ def _one_list(columns: list, names: list[str]) -> pa.ListArray:
 
 
 def _block(phrases: np.ndarray, more: dict[str, pa.Array]) -> pa.RecordBatch:
-    """A row of a relation: steps between positions that have a phrase, and these phrases as
+    """A row of a relation: a bit for each position, set where a phrase starts, and these phrases as
     numbers of the different ``names``. Spark moves them as they are, far faster than lists."""
-    at = np.flatnonzero(phrases)
-    names, codes = np.unique(phrases[at], return_inverse=True)
-    parts = np.diff(at, prepend=0).astype("<u4"), codes.astype("<u2" if len(names) <= 1 << 16 else "<u4"), names
-    return pa.RecordBatch.from_pydict({**{k: pa.array([p.tobytes()], pa.binary()) for k, p in zip(("steps", "codes", "names"), parts)}, **more})
+    names, codes = np.unique(phrases[phrases != 0], return_inverse=True)
+    parts = np.packbits(phrases != 0), codes.astype("<u2" if len(names) <= 1 << 16 else "<u4"), names
+    return pa.RecordBatch.from_pydict({**{k: pa.array([p.tobytes()], pa.binary()) for k, p in zip(("places", "codes", "names"), parts)}, **more})
 
 
-def _phrases(steps: bytes, codes: bytes, names: bytes) -> np.ndarray:
-    """What ``_block`` was given, without 0s at the end."""
-    at = np.cumsum(np.frombuffer(steps, "<u4"), dtype=np.int64)
-    found = np.zeros(at[-1] + 1 if len(at) else 0, np.uint64)
+def _phrases(places: bytes, codes: bytes, names: bytes) -> np.ndarray:
+    """What ``_block`` was given, with up to seven more 0s at the end."""
+    at = np.flatnonzero(np.unpackbits(np.frombuffer(places, np.uint8)))
+    found = np.zeros(8 * len(places), np.uint64)
     if len(at):
         found[at] = np.frombuffer(names, np.uint64)[np.frombuffer(codes, f"<u{len(codes) // len(at)}")]
     return found
@@ -261,7 +278,7 @@ def _candidate_groups(relation: DataFrame, frequent: np.ndarray, least: int) ->
         for _, _, longer in _merged(batches, frequent):
             yield _short_keys(longer[longer != 0])
 
-    return _sums(relation.select("steps", "codes", "names"), counts, least, _KEY_BITS)
+    return _sums(relation.select("places", "codes", "names"), counts, least, _KEY_BITS)
 
 
 def _longer_occurrences(relation: DataFrame, shorter: np.ndarray, frequent: np.ndarray) -> DataFrame:
@@ -273,7 +290,7 @@ def _longer_occurrences(relation: DataFrame, shorter: np.ndarray, frequent: np.n
             if longer.any():
                 yield _block(longer, {})
 
-    return relation.select("steps", "codes", "names").mapInArrow(run, _RELATION)
+    return relation.select("places", "codes", "names").mapInArrow(run, _RELATION)
 
 
 def _groups(relation: DataFrame, shorter: np.ndarray, frequent: np.ndarray, least: int) -> DataFrame:
@@ -286,7 +303,7 @@ def _groups(relation: DataFrame, shorter: np.ndarray, frequent: np.ndarray, leas
             names, at, n = np.unique(longer[found], return_index=True, return_counts=True)
             yield names, n.astype(np.uint64), first[found[at]], last[found[at]]
 
-    return _sums(relation.select("steps", "codes", "names"), counts, least, more=("first", "last"))
+    return _sums(relation.select("places", "codes", "names"), counts, least, more=("first", "last"))
 
 
 def frequent_phrases(docs: DataFrame, language: str = "lang", text: str = "text", longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -298,27 +315,28 @@ def frequent_phrases(docs: DataFrame, language: str = "lang", text: str = "text"
     most frequent phrase that is one word longer and contains it (null if none is frequent). Null
     and empty texts hold no words; a null language is ``und``.
     """
-    texts = docs.where(F.col(text).isNotNull()).select(F.coalesce(F.col(language), F.lit(UNKNOWN)), F.col(text))
-    relation = saved_table(word_occurrences(texts, _bitmap(_candidate_words(texts, least))), "word-occurrences")
-    totals = relation.groupBy("lang").agg(F.sum("total").alias("n")).where("n > 0")
-    words = relation.select("lang", F.inline("words")).groupBy("name", "lang", "word").agg(F.sum("n").alias("n"))
-    known = saved_table(words.where(F.col("n") >= least).select(
-        "name", "lang", F.array("word").alias("words"), F.array("n").alias("starts"), F.array("n").alias("ends")), "words")
-    found = []
-    marked = _bitmap(known)
-    for length in range(2, longest + 1):
-        candidates = _bitmap(_candidate_groups(relation, marked, least))
-        groups = saved_table(_groups(relation, marked, candidates, least), f"phrases-{length}")
-        if length < longest:
-            relation = saved_table(_longer_occurrences(relation, marked, _bitmap(groups)), f"occurrences-{length}")
-        within = groups.select(F.explode(F.array_distinct(F.array("first", "last"))).alias("part"), "n").groupBy("part").agg(F.max("n").alias("longer"))
-        found.append(known.join(within, known.name == within.part, "left").drop("part"))
-        first = known.select(F.col("name").alias("first"), "lang", F.col("words").alias("head"), "starts")
-        last = known.select(F.col("name").alias("last"), F.element_at("words", -1).alias("tail"), "ends")
-        known = saved_table(groups.join(first, "first").join(last, "last").select(
-            "name", "lang", F.array_append("head", F.col("tail")).alias("words"),
-            F.array_append("starts", F.col("n")).alias("starts"), F.array_append("ends", F.col("n")).alias("ends")), f"known-{length}")
+    with arrow_batches(docs.sparkSession, _BATCH):
+        texts = docs.where(F.col(text).isNotNull()).select(F.coalesce(F.col(language), F.lit(UNKNOWN)), F.col(text))
+        relation = saved_table(word_occurrences(texts, _bitmap(_candidate_words(texts, least))), "word-occurrences", "zstd")
+        totals = relation.groupBy("lang").agg(F.sum("total").alias("n")).where("n > 0")
+        words = relation.select("lang", F.inline("words")).groupBy("name", "lang", "word").agg(F.sum("n").alias("n"))
+        known = saved_table(words.where(F.col("n") >= least).select(
+            "name", "lang", F.array("word").alias("words"), F.array("n").alias("starts"), F.array("n").alias("ends")), "words")
+        found = []
         marked = _bitmap(known)
+        for length in range(2, longest + 1):
+            candidates = _bitmap(_candidate_groups(relation, marked, least))
+            groups = saved_table(_groups(relation, marked, candidates, least), f"phrases-{length}")
+            if length < longest:
+                relation = saved_table(_longer_occurrences(relation, marked, _bitmap(groups)), f"occurrences-{length}", "zstd")
+            within = groups.select(F.explode(F.array_distinct(F.array("first", "last"))).alias("part"), "n").groupBy("part").agg(F.max("n").alias("longer"))
+            found.append(known.join(within, known.name == within.part, "left").drop("part"))
+            first = known.select(F.col("name").alias("first"), "lang", F.col("words").alias("head"), "starts")
+            last = known.select(F.col("name").alias("last"), F.element_at("words", -1).alias("tail"), "ends")
+            known = saved_table(groups.join(first, "first").join(last, "last").select(
+                "name", "lang", F.array_append("head", F.col("tail")).alias("words"),
+                F.array_append("starts", F.col("n")).alias("starts"), F.array_append("ends", F.col("n")).alias("ends")), f"known-{length}")
+            marked = _bitmap(known)
     found.append(known.withColumn("longer", F.lit(None).cast("bigint")))
     return reduce(DataFrame.unionByName, found), totals
 

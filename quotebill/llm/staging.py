@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.workdir import shared_root
@@ -19,15 +20,31 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def saved_table(df: DataFrame, label: str) -> DataFrame:
+def saved_table(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back. Unlike a checkpoint
     the result has a measured size, from which the planner decides whether a join may
     broadcast it."""
     path = os.path.join(shared_root(df.sparkSession), f"{label}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, size: str) -> Iterator[None]:
+    """Jobs run within this hand rows to Python in batches of about ``size`` bytes. Spark holds a batch several
+    times over outside its heap and Python once more, so wide rows need smaller ones than is usual."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 _WORKER_MEMORY: dict[tuple, object] = {}
 
 

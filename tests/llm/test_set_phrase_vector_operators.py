@@ -143,6 +143,54 @@ def test_rare_words_are_counted_but_not_kept(spark):
     assert block.total == 18 and len(block.names) == 16
 
 
+@pytest.mark.parametrize("held", [1, 1 << 18])
+def test_words_are_added_up_over_blocks(spark, monkeypatch, held):
+    def each_text(batches):
+        for batch in batches:
+            for lang, text in zip(*batch.columns):
+                yield lang.as_py(), text.as_py().encode()
+
+    monkeypatch.setattr(collocations, "_by_language", each_text)
+    monkeypatch.setattr(collocations, "_HELD_WORDS", held)
+    texts = spark.createDataFrame([(lang, "to be or not to be") for lang in ["en", "fr"] * 50], "lang string, text string").coalesce(1)
+    blocks = collocations.word_occurrences(texts, np.full((1 << collocations._MAP_BITS) // 8, 255, np.uint8)).collect()
+    assert len(blocks) > 20 and sum(b.total for b in blocks) == 600
+    words = [(b.lang, w.word, w.n) for b in blocks for w in b.words]
+    for lang in ("en", "fr"):
+        assert sum(n for at, word, n in words if (at, word) == (lang, "be")) == 100
+    assert len(words) == (8 if held > 1 else 4 * len(blocks))
+
+
+def test_phrases_of_a_block_take_little_more_than_their_codes():
+    phrases = np.random.default_rng(4).integers(0, 300, 80_001).astype(np.uint64)
+    for have in (phrases, phrases * (phrases > 290), phrases[:5], phrases[:0], phrases[:5] * np.uint64(0)):
+        places, codes, names = (column[0].as_py() for column in collocations._block(have, {}).columns)
+        back = collocations._phrases(places, codes, names)
+        assert (back[: len(have)] == have).all() and not back[len(have) :].any()
+        assert len(places) + len(codes) <= len(have) / 8 + 1 + 2 * np.count_nonzero(have)
+
+
+def test_python_gets_few_blocks_at_a_time(spark, monkeypatch):
+    # Texts made up for the test.
+    texts = [(i, " ".join(f"w{j % 5000}" for j in range(i, i + 60_000)), "en") for i in range(24)]
+    merged, key = collocations._merged, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def watched(batches, frequent):
+        def small():
+            for batch in batches:
+                assert batch.nbytes < 1 << 20
+                yield batch
+
+        return merged(small(), frequent)
+
+    monkeypatch.setattr(collocations, "_merged", watched)
+    monkeypatch.setattr(collocations, "_BATCH", "256k")
+    before = spark.conf.get(key)
+    phrases, _ = collocations.frequent_phrases(table(spark, texts).coalesce(1), longest=2)
+    assert phrases.where("size(words) = 2").count() == 5000
+    assert spark.conf.get(key) == before
+
+
 @pytest.mark.parametrize("spread", [1, 300, 1 << 40])
 def test_scatter_is_exact(spread):
     x = np.random.default_rng(1).integers(-spread, spread, (333, 5))
