@@ -15,7 +15,7 @@ from ..sources.tables import read_table
 from . import (byte_bpe, collocations, jaccard_join, language_id, line_dedup, order_minhash, packing, search, sharding,
                simhash, toxicity, whitening)
 from .neighbours import with_next
-from .staging import saved_table
+from .staging import PYTHON_BATCH, arrow_batches, saved_table
 
 SHARDS = 40
 #: A document is toxic from this score on.
@@ -59,7 +59,8 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def pack_texts(docs: DataFrame) -> DataFrame:
     """Place of the tokens of ``docs`` (``doc_id``, ``text``) in training sequences."""
     pieces = packing.token_pieces(docs, "doc_id", "text", tokenizer_file("word_bpe_49k.json"))
-    return packing.pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
+    with arrow_batches(docs.sparkSession, PYTHON_BATCH):  # packing runs the encoder
+        return packing.pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

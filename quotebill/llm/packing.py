@@ -20,7 +20,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,48 +34,92 @@ from .staging import checkpointed, kept_in_worker
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 #: New words after which a worker forgets those it hasn't met since the last time.
-_CACHE_WORDS = 1 << 18
+_CACHE_WORDS = 1 << 17
+#: Bytes of the longest words that are encoded together with others.
+_LONG_WORD = 256
 
 
 class WordEncoder:
     """Token ids by a ``tokenizers`` file that drops white space and never joins words.
 
-    Each different word is encoded once and remembered as little-endian bytes, several
-    times faster than encoding texts; the ids are those of the whole text.
+    Arrow parts texts into words, and each different word is encoded once and remembered as
+    little-endian bytes. New words are encoded together by ``tiktoken``, several times faster
+    than one by one, from the same merges in the same order. The ids are those of the whole text.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
-            split = json.load(f)["pre_tokenizer"]["pretokenizers"][0]
-        tokenizer = Tokenizer.from_file(path)
-        self._normalize, self._tokenize = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize
-        self._pieces = regex.compile(split["pattern"]["Regex"]).findall
+            rules = json.load(f)
+        split, model = rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"], rules["model"]
+        self._tokenize = Tokenizer.from_file(path).model.tokenize
+        # White space parts words whether or not it is made blanks first; line ends are to stay.
+        rules["normalizer"]["normalizers"] = [n for n in rules["normalizer"]["normalizers"] if n["type"] != "Replace"]
+        self._normalize = Tokenizer.from_str(json.dumps(rules)).normalizer.normalize_str
+        self._pieces = regex.compile("\r|" + split.replace(r"\s", r"\p{White_Space}")).findall
         self._visible = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._merge, self._ids = self._merger(model["vocab"], model["merges"], model["end_of_word_suffix"])
+        self._between = model["vocab"][self._visible("\r")[0][0] + model["end_of_word_suffix"]]
         self._words: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
-        self._known: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> bytes:
-        ids = self._known.get(piece)
-        if ids is None:
-            shown = piece if piece.isascii() and piece.isprintable() else self._visible(piece)[0][0]
-            ids = self._known[piece] = np.array([t.id for t in self._tokenize(shown)], "<u4").tobytes()
-        return ids
-
-    def encode(self, text: bytes | None) -> bytes:
-        """Ids of a UTF-8 text as little-endian unsigned 32-bit numbers."""
-        words = (text or b"").lower().split()
+    def _merger(self, vocabulary: dict[str, int], merges: list[list[str]], suffix: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+        """An encoding of pieces that each end with a line end, and the id of each of its tokens."""
+        letters = "".join(map(chr, [*range(0x800), *range(0x800, 0xD800, 64), *range(0xE000, 0x110000, 64)]))  # all bytes of UTF-8
+        byte = dict(zip(self._visible(letters)[0][0], letters.encode()))
+        # The end of a piece belongs to its last letter before anything is merged.
+        tokens = [*(c + suffix for c in byte), *byte, *(a + b for a, b in merges)]
+        ranks, ids = {b"\n": len(tokens)}, np.zeros(len(tokens) + 1, "<u4")
+        for rank, token in enumerate(tokens):
+            own = token.removesuffix(suffix)
+            if byte.keys() >= set(own) and token != "\u010a":
+                ranks[bytes(map(byte.__getitem__, own)) + b"\n" * (own != token)] = rank
+                ids[rank] = vocabulary[token]
+        return tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={}), ids
+
+    def _encode_long(self, word: str) -> bytes:
+        """Ids of a word for which merging in turn would take too long."""
+        pieces = self._pieces(self._normalize(word))
+        return np.array([t.id for p in pieces for t in self._tokenize(self._visible(p)[0][0])], "<u4").tobytes()
+
+    def _learn(self, words: list[bytes]) -> None:
+        known = self._words
+        known.update((w, self._encode_long(w.decode())) for w in words if len(w) > _LONG_WORD)
+        words = [w for w in words if len(w) <= _LONG_WORD]
+        if not words:
+            return
+        text = b"\r".join(words).decode()
+        pieces = self._pieces((text if text.isascii() else self._normalize(text)) + "\r")
+        ids = self._ids[self._merge.encode_to_numpy("\n".join(pieces) + "\n", disallowed_special=())]
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * np.flatnonzero(ids == self._between)).tolist()):
+            known[word] = data[start:end]
+            start = end + 4
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers; a null text has none."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self._words) > _CACHE_WORDS:
             self._older, self._words = self._words, {}
-            self._known.clear()
-        known = self._words
-        for word in set(words).difference(known):
-            ids = self._older.get(word)
-            if ids is None:
-                shown = word.decode()
-                ids = b"".join(map(self._piece, self._pieces(shown if shown.isascii() else self._normalize(shown))))
-            known[word] = ids
-        return b"".join(map(known.__getitem__, words))
+        known, older = self._words, self._older
+        new = []
+        for word in words:
+            if word not in known:
+                if word in older:
+                    known[word] = older[word]
+                else:
+                    new.append(word)
+        self._learn(new)
+        ids = pa.array(list(map(known.__getitem__, words)), pa.large_binary()).take(coded.indices)
+        # The ids of all words lie side by side; a text's are those from its first word to the next text's.
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64, len(ids) + 1)[split.offsets.to_numpy()].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
+
+    def encode(self, text: bytes | None) -> bytes:
+        """Ids of one UTF-8 text."""
+        return self.encode_all(pa.array([text], pa.binary()).cast(pa.string()))[0]
 
 
 def token_pieces(
@@ -88,10 +134,10 @@ def token_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_in_worker(WordEncoder, tokenizer)  # later tasks find its words
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part, rows = batch.slice(at, 256), []
-                for i, doc in enumerate(part.column(1).cast(pa.binary())):
-                    ids = encoder.encode(doc.as_py()) + last
+            for at in range(0, batch.num_rows, 1024):
+                part, rows = batch.slice(at, 1024), []
+                for i, ids in enumerate(encoder.encode_all(part.column(1))):
+                    ids += last
                     for k in range(0, len(ids), 4 * longest):
                         cut = ids[k : k + 4 * longest]
                         rows.append((i, k // (4 * longest), k // 4, len(cut) // 4, cut))

@@ -29,6 +29,10 @@ def saved_table(df: DataFrame, label: str, compression: str | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of long texts that a Python worker gets at a time.
+PYTHON_BATCH = "4m"
+
+
 @contextmanager
 def arrow_batches(spark: SparkSession, size: str) -> Iterator[None]:
     """Jobs run within this hand rows to Python in batches of about ``size`` bytes. Spark holds a batch several

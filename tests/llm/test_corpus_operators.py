@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -403,6 +404,28 @@ def test_forgotten_words_are_encoded_alike(monkeypatch):
     assert [encoder.encode(t) for t in texts] == expected
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    rng = random.Random(12)
+    signs = ["abcdethein", "'s't!?.,-", "0129", "ÉöÖßİΣς", "e\u0301\u0327", "漢字カ", "\u00a0\u0085\u3000", "\x00\x1c\x1f", "😀🏽", " \n\t\r", "</w>"]
+    # Made-up texts of odd characters, and words too long to be merged with others.
+    texts = ["".join(rng.choice(rng.choice(signs)) for _ in range(rng.randrange(60))) for _ in range(2000)] + [None, "aé" * 400 + " b"]
+    tokenizer = Tokenizer.from_file(WORDS)
+    tokenizer.encode_special_tokens = True
+    expected = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    encoder, calls = packing.WordEncoder(WORDS), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: calls.append(len(words)) or learn(words))
+    assert encoder.encode_all(pa.array(texts)[1:]) == expected[1:] and len(calls) == 1
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    key, pack, seen = "spark.sql.execution.arrow.maxBytesPerBatch", packing.pack, []
+    before = spark.conf.get(key)
+    monkeypatch.setattr(packing, "pack", lambda pieces: seen.append(spark.conf.get(key)) or pack(pieces))
+    assert jobs.pack_texts(table(spark, ODD)).count() == len(ODD) + 4  # one text has 20,001 tokens
+    assert seen == ["4m"] and spark.conf.get(key) == before
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(10)
     rows = []
