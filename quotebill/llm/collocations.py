@@ -232,6 +232,22 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
+def _packed_names(names: np.ndarray) -> bytes:
+    return _packed(np.diff(names, prepend=np.uint64(0)))
+
+
+def _unpacked_names(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data), dtype=np.uint64)
+
+
+def _parts(names: np.ndarray, bits: int) -> tuple[list[int], list[slice]]:
+    """The parts that ascending ``names`` of ``bits`` bits fall in, by their first bits, and where each part is."""
+    part = names >> np.uint64(bits - _PART_BITS)
+    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+    spans = [slice(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
+    return [int(part[s.start]) for s in spans], spans
+
+
 def _sums(
     blocks: DataFrame, counts: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, ...]]], least: int, bits: int = 64,
     more: tuple[str, ...] = (),
@@ -240,12 +256,9 @@ def _sums(
     columns = ["name", "n", *more]
 
     def parts(added: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-        part = added[0] >> np.uint64(bits - _PART_BITS)
-        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
-        spans = [slice(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
-        packed = [[_packed(np.diff(added[0][s], prepend=np.uint64(0))) for s in spans], *([_packed(c[s]) for s in spans] for c in added[1:])]
-        numbers = pa.array([int(part[s.start]) for s in spans], pa.int32())
-        return pa.RecordBatch.from_arrays([numbers, *(pa.array(p, pa.binary()) for p in packed)], names=["part", *columns])
+        numbers, spans = _parts(added[0], bits)
+        packed = [[_packed_names(added[0][s]) for s in spans], *([_packed(c[s]) for s in spans] for c in added[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *(pa.array(p, pa.binary()) for p in packed)], names=["part", *columns])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -263,7 +276,7 @@ def _sums(
 
     def add(part: pa.Table) -> pa.Table:
         rows = zip(*(part.column(c).to_pylist() for c in columns))
-        added = _added([(np.cumsum(_unpacked(names), dtype=np.uint64), *map(_unpacked, others)) for names, *others in rows])
+        added = _added([(_unpacked_names(names), *map(_unpacked, others)) for names, *others in rows])
         often = added[1] >= least
         return pa.table({name: column[often].view(np.int64) for name, column in zip(columns, added)})
 
@@ -271,6 +284,43 @@ def _sums(
     return packed.groupBy("part").applyInArrow(add, ", ".join(f"{c} bigint" for c in columns))
 
 
+def _frequent_words(relation: DataFrame, least: int) -> DataFrame:
+    """``(name, lang, word, n)`` of all words that occur ``least`` times in a language. Nearly every task
+    meets the frequent words, so they are handed on as packed parts, not as rows."""
+
+    def parts(language: str, added: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        names, n, words = added
+        numbers, spans = _parts(names, 64)
+        packed = [_packed_names(names[s]) for s in spans], [_packed(n[s]) for s in spans], ["\n".join(words[s]).encode() for s in spans]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([language] * len(spans), pa.string()), pa.array(numbers, pa.int32()), *(pa.array(p, pa.binary()) for p in packed)],
+            names=["lang", "part", "name", "n", "word"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, tuple[np.ndarray, ...]] = {}
+        for batch in batches:
+            for language, words in zip(batch.column(0).to_pylist(), batch.column(1)):
+                name, n, word = (words.values.field(c).to_numpy(zero_copy_only=False) for c in ("name", "n", "word"))
+                if len(name):
+                    found = name.view(np.uint64), n, word
+                    held[language] = _added([held[language], found] if language in held else [found])
+            if sum(len(names) for names, *_ in held.values()) >= _HELD_WORDS:
+                yield from (parts(*some) for some in held.items())
+                held.clear()
+        yield from (parts(*some) for some in held.items())
+
+    def add(part: pa.Table) -> pa.Table:
+        rows = zip(*(part.column(c).to_pylist() for c in ("name", "n", "word")))
+        names, n, words = _added([(_unpacked_names(a), _unpacked(b), np.array(c.decode().split("\n"), object)) for a, b, c in rows])
+        often = n >= least
+        return pa.table({
+            "name": names[often].view(np.int64), "lang": pa.array([part.column("lang")[0].as_py()] * int(often.sum()), pa.string()),
+            "word": pa.array(words[often], pa.string()), "n": n[often].view(np.int64)})
+
+    packed = relation.select("lang", "words").mapInArrow(pack, "lang string, part int, name binary, n binary, word binary")
+    return packed.groupBy("lang", "part").applyInArrow(add, "name bigint, lang string, word string, n bigint")
+
+
 def _candidate_groups(relation: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
     """``name``, cut to ``_KEY_BITS`` bits, of all groups of longer phrases that may occur ``least`` times."""
 
@@ -319,8 +369,7 @@ def frequent_phrases(docs: DataFrame, language: str = "lang", text: str = "text"
         texts = docs.where(F.col(text).isNotNull()).select(F.coalesce(F.col(language), F.lit(UNKNOWN)), F.col(text))
         relation = saved_table(word_occurrences(texts, _bitmap(_candidate_words(texts, least))), "word-occurrences", "zstd")
         totals = relation.groupBy("lang").agg(F.sum("total").alias("n")).where("n > 0")
-        words = relation.select("lang", F.inline("words")).groupBy("name", "lang", "word").agg(F.sum("n").alias("n"))
-        known = saved_table(words.where(F.col("n") >= least).select(
+        known = saved_table(_frequent_words(relation, least).select(
             "name", "lang", F.array("word").alias("words"), F.array("n").alias("starts"), F.array("n").alias("ends")), "words")
         found = []
         marked = _bitmap(known)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotebill.llm import collocations, jaccard_join, whitening
 
@@ -161,6 +162,18 @@ def test_words_are_added_up_over_blocks(spark, monkeypatch, held):
     assert len(words) == (8 if held > 1 else 4 * len(blocks))
 
 
+def test_frequent_words_are_added_up_without_a_row_for_each(spark):
+    # Made-up words; every task meets all of them.
+    texts = spark.range(40).select(F.when(F.col("id") % 2 == 0, "en").otherwise("fr").alias("lang"), F.concat_ws(
+        " ", F.transform(F.sequence(F.lit(1), F.lit(3000)), lambda i: F.concat(F.lit("é"), i.cast("string")))).alias("text")).repartition(4)
+    blocks = collocations.word_occurrences(texts, np.full((1 << collocations._MAP_BITS) // 8, 255, np.uint8))
+    words = collocations._frequent_words(blocks, 20)
+    assert sorted(map(tuple, words.select("lang", "word", "n").collect())) == sorted(
+        (lang, f"é{i}", 20) for lang in ("en", "fr") for i in range(1, 3001))
+    assert collocations._frequent_words(blocks, 21).isEmpty()
+    assert "Generate" not in words._jdf.queryExecution().toString()
+
+
 def test_phrases_of_a_block_take_little_more_than_their_codes():
     phrases = np.random.default_rng(4).integers(0, 300, 80_001).astype(np.uint64)
     for have in (phrases, phrases * (phrases > 290), phrases[:5], phrases[:0], phrases[:5] * np.uint64(0)):
