@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quotebill.llm import byte_bpe, jobs, language_id, line_dedup, order_minhash, packing, quote_threads, search, sharding, simhash, toxicity
 from quotebill.llm.components import connected_components
 from quotebill.llm.neighbours import with_next
@@ -426,6 +427,15 @@ def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
     assert seen == ["4m"] and spark.conf.get(key) == before
 
 
+def test_pipeline_stages_score_texts_in_small_batches(spark, monkeypatch):
+    key, save, seen = "spark.sql.execution.arrow.maxBytesPerBatch", corpus_pipeline.saved_table, []
+    before = spark.conf.get(key)
+    monkeypatch.setattr(corpus_pipeline, "saved_table", lambda df, label: seen.append(spark.conf.get(key)) or save(df, label))
+    docs = table(spark, [(i, "the cat sat on the mat") for i in range(20)])
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 20
+    assert seen == ["4m"] and spark.conf.get(key) == before
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(10)
     rows = []
